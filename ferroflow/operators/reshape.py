@@ -77,15 +77,17 @@ def pivot_years(
     value_col: str,
     year_col: str = "year",
     prefix: str = "y",
+    extra: dict | None = None,
 ) -> DataFrame:
     """One row per ``ids`` with one column per year, the inverse of :func:`unpivot_years`.
 
     The year list is fixed up front, so Spark needs no extra pass to discover pivot values, and the
     pivot is a single hash aggregation with map-side partial aggregation. Each id group must hold at
-    most one row per year.
+    most one row per year. ``extra`` adds named aggregates per id group.
     """
     years = list(years)
     aggs = [
         F.max(F.when(F.col(year_col) == y, F.col(value_col))).alias(f"{prefix}{y}") for y in years
     ]
-    return df.groupBy(*ids).agg(*aggs)
+    more = [agg.alias(name) for name, agg in (extra or {}).items()]
+    return df.groupBy(*ids).agg(*more, *aggs)

@@ -54,18 +54,20 @@ def in_horizon(col: str, settings: Settings) -> F.Column:
 # ---------------------------------------------------------------- silver
 
 
-def clean_indicators(indicator_sheet: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """One numeric row per distinct sheet row and horizon year whose cell reads as a number.
+def indicator_rows(indicator_sheet: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Non-junk indicator-sheet rows with the columns cleaning needs, before de-duplication.
 
-    Junk labels are dropped on the raw location before de-duplication, so the filter reaches the
-    Parquet scan; only horizon year columns are read.
+    The junk-label filter is written as plain predicates on the raw location so that it reaches the
+    Parquet scan, and only horizon year columns are selected, so no other year column is read.
     """
     years = [f"y{y}" for y in settings.horizon_years]
-    rows = distinct_rows(
-        indicator_sheet.where(labels.keeps_indicator_label("location")).select(
-            "workbook_id", "row_no", *C.SHEET_LABELS, *years
-        )
+    return indicator_sheet.where(labels.keeps_indicator_label("location")).select(
+        "workbook_id", "row_no", *C.SHEET_LABELS, *years
     )
+
+
+def clean_indicator_rows(rows: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Clean distinct sheet rows: cut the country, unpivot horizon years, keep readable numbers."""
     rows = rows.withColumn("country", labels.country_of("location")).where(labels.keeps_country("country"))
     long = unpivot_years(
         rows,
@@ -82,6 +84,11 @@ def clean_indicators(indicator_sheet: DataFrame, settings: Settings = DEFAULT) -
     )
 
 
+def clean_indicators(indicator_sheet: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """One numeric row per distinct sheet row and horizon year whose cell reads as a number."""
+    return clean_indicator_rows(distinct_rows(indicator_rows(indicator_sheet, settings)), settings)
+
+
 def _parameter_rows(parameter_sheet: DataFrame) -> DataFrame:
     bound = bind_by_position(parameter_sheet)
     return distinct_rows(bound.where(labels.keeps_parameter_label("location")).drop("loaded_at"))
@@ -128,17 +135,22 @@ def parameter_quarantine(parameter_sheet: DataFrame) -> DataFrame:
     )
 
 
-def clean_eaf_ratios(indicator_sheet: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Furnace-share series as percent and ratio per sheet row and horizon year."""
+def clean_eaf_ratios(
+    indicator_sheet: DataFrame, settings: Settings = DEFAULT, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Furnace-share series as percent and ratio per sheet row and horizon year.
+
+    ``keep`` carries further sheet label columns (such as the indicator) into the output.
+    """
     years = [f"y{y}" for y in settings.horizon_years]
     rows = distinct_rows(
         indicator_sheet.where(
             labels.keeps_parameter_label("location") & labels.matches_keywords("indicator", settings.eaf_keywords)
-        ).select("workbook_id", "row_no", "location", *years)
+        ).select("workbook_id", "row_no", "location", *keep, *years)
     )
     long = unpivot_years(
         rows.withColumn("country", labels.country_of("location")),
-        ["workbook_id", "row_no", "country"],
+        ["workbook_id", "row_no", "country", *keep],
         settings.horizon_years,
     )
     return (
@@ -146,7 +158,7 @@ def clean_eaf_ratios(indicator_sheet: DataFrame, settings: Settings = DEFAULT) -
         .where(F.col("eaf_ratio_pct").isNotNull())
         .select(
             "workbook_id", "row_no", "country", "year", "eaf_ratio_pct",
-            cells.share_to_ratio("eaf_ratio_pct").alias("eaf_ratio"),
+            cells.share_to_ratio("eaf_ratio_pct").alias("eaf_ratio"), *keep,
         )
     )
 
@@ -424,6 +436,29 @@ class ForecastModel:
     def steel_dashboard(self) -> DataFrame:
         return dashboard(self.dashboard_groups, self.regions, self.settings)
 
+    def with_tables(self, **tables: DataFrame) -> "ForecastModel":
+        """A copy whose named tables are replaced, for example by their stored versions.
+
+        Tables downstream of a replaced one are then built from it, which is how a publish run
+        reads each layer back from storage instead of recomputing it.
+        """
+        copy = ForecastModel(self.indicator_sheet, self.parameter_sheet, self.overrides, self.settings)
+        for name, value in self.__dict__.items():
+            if name not in ("indicator_sheet", "parameter_sheet", "overrides", "settings", "spark"):
+                copy.__dict__[name] = value
+        copy.__dict__.update(tables)
+        return copy
+
+    def for_workbooks(self, workbook_ids: DataFrame) -> "ForecastModel":
+        """The same model restricted to the given workbooks (a DataFrame of ``workbook_id``)."""
+        ids = workbook_ids.select("workbook_id").distinct()
+        return ForecastModel(
+            self.indicator_sheet.join(ids, "workbook_id", "left_semi"),
+            self.parameter_sheet.join(ids, "workbook_id", "left_semi"),
+            self.overrides.join(ids, "workbook_id", "left_semi"),
+            self.settings,
+        )
+
     def tables(self) -> dict[str, tuple[str, DataFrame]]:
         """The nine published tables by name, with their layer."""
         return {

@@ -21,6 +21,10 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.folder, name)
 
+    def table_undeclared(self, name: str) -> DataFrame:
+        """The table with the schema its files carry, for jobs that check headers themselves."""
+        return read_table(self.spark, self.folder, name, declared=False)
+
     @property
     def workbooks(self) -> DataFrame:
         return self.table("workbooks")

@@ -2,6 +2,7 @@
 
 from ferroflow.sources.store import (
     BUCKET_COL,
+    MARK_COL,
     new_scratch,
     read_state,
     read_stored,
@@ -9,6 +10,7 @@ from ferroflow.sources.store import (
     shared_root,
     table_dir,
     table_exists,
+    upsert_rows,
     with_bucket,
     write_state,
     write_table,
@@ -25,6 +27,7 @@ from ferroflow.sources.tables import (
 
 __all__ = [
     "BUCKET_COL",
+    "MARK_COL",
     "SCHEMAS",
     "HeaderError",
     "bind_by_position",
@@ -38,6 +41,7 @@ __all__ = [
     "shared_root",
     "table_dir",
     "table_exists",
+    "upsert_rows",
     "table_path",
     "with_bucket",
     "write_state",

@@ -14,11 +14,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Stored forecast tables are partitioned by a hash bucket of the workbook, so that an incremental
-# run rewrites only the buckets of changed workbooks instead of whole tables or one folder per
-# workbook.
-BUCKET_COL = "wb_bucket"
-DEFAULT_BUCKETS = 64
+# Stored forecast tables are partitioned by blocks of consecutive workbook ids. Workbook ids grow
+# with upload time, so an incremental run, which mostly sees new workbooks, rewrites few blocks
+# instead of whole tables, and no table gets one folder per workbook. Correctness never depends on
+# that ordering, only the amount rewritten does.
+BUCKET_COL = "wb_block"
+DEFAULT_BLOCK = 1000
+# Storage-only marker: each rewritten block carries one marker row, so a block whose new content is
+# empty still replaces the old one. Readers drop marker rows.
+MARK_COL = "_block_marker"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -43,14 +47,20 @@ def table_dir(root: str, layer: str, name: str) -> str:
     return f"{root.rstrip('/')}/{layer}/{name}"
 
 
-def with_bucket(df: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    return df.withColumn(BUCKET_COL, F.pmod(F.xxhash64("workbook_id"), F.lit(buckets)).cast("int"))
+def with_bucket(df: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Add the storage block of each row's workbook and an empty marker column."""
+    return df.withColumns(
+        {
+            BUCKET_COL: F.floor(F.col("workbook_id") / F.lit(block)).cast("bigint"),
+            MARK_COL: F.lit(None).cast("boolean"),
+        }
+    )
 
 
-def write_table(df: DataFrame, root: str, layer: str, name: str, buckets: int = DEFAULT_BUCKETS) -> str:
-    """Store ``df`` in full, replacing earlier contents; partitioned by workbook bucket."""
+def write_table(df: DataFrame, root: str, layer: str, name: str, block: int = DEFAULT_BLOCK) -> str:
+    """Store ``df`` in full, replacing earlier contents; partitioned by workbook block."""
     path = table_dir(root, layer, name)
-    out = with_bucket(df, buckets) if "workbook_id" in df.columns else df
+    out = with_bucket(df, block) if "workbook_id" in df.columns else df
     writer = out.write.mode("overwrite")
     if BUCKET_COL in out.columns:
         writer = writer.partitionBy(BUCKET_COL)
@@ -75,8 +85,10 @@ def read_stored(spark: SparkSession, root: str, layer: str, name: str, schema: s
     path = table_dir(root, layer, name)
     reader = spark.read
     if schema is not None:
-        reader = reader.schema(f"{schema}, {BUCKET_COL} int")
+        reader = reader.schema(f"{schema}, {MARK_COL} boolean, {BUCKET_COL} bigint")
     df = reader.parquet(path)
+    if MARK_COL in df.columns:
+        df = df.where(F.col(MARK_COL).isNull()).drop(MARK_COL)
     return df.drop(BUCKET_COL) if BUCKET_COL in df.columns else df
 
 
@@ -102,3 +114,55 @@ def read_state(spark: SparkSession, path: str) -> dict | None:
         return None
     row = spark.read.parquet(path).first()
     return json.loads(row["state"]) if row else None
+
+
+def _key_match(left: DataFrame, right: DataFrame, keys) -> F.Column:
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & left[k].eqNullSafe(right[k])
+    return cond
+
+
+def upsert_rows(
+    spark: SparkSession,
+    new_rows: DataFrame,
+    root: str,
+    layer: str,
+    name: str,
+    keys,
+    staging: str,
+    replaced: DataFrame | None = None,
+    block: int = DEFAULT_BLOCK,
+) -> None:
+    """Replace the stored rows of the ``replaced`` keys (default: those in ``new_rows``).
+
+    Keys match NULL-safely and must include ``workbook_id``. Only the blocks holding those keys are
+    rewritten: their new contents are first written in full to ``staging`` and then swapped in by
+    dynamic partition overwrite, so the live table is never read and overwritten by one job.
+    Running the same replacement again, after a stop or not, leaves the same table.
+    """
+    replaced = (replaced if replaced is not None else new_rows).select(*keys).distinct()
+    fresh = with_bucket(new_rows, block)
+    marks = (
+        with_bucket(replaced.select("workbook_id"), block)
+        .select(BUCKET_COL)
+        .distinct()
+        .withColumn(MARK_COL, F.lit(True))
+    )
+    exists = table_exists(spark, root, layer, name)
+    if exists:
+        live = spark.read.parquet(table_dir(root, layer, name))
+        old = live.where(F.col(MARK_COL).isNull()).join(marks.select(BUCKET_COL), BUCKET_COL, "left_semi")
+        kept = old.join(replaced, _key_match(old, replaced, keys), "left_anti")
+        columns = live.columns
+        content = kept.unionByName(fresh.select(*columns))
+    else:
+        columns = fresh.columns
+        content = fresh
+    content = content.unionByName(marks, allowMissingColumns=True).select(*columns)
+    content.write.mode("overwrite").partitionBy(BUCKET_COL).parquet(staging)
+    staged = spark.read.parquet(staging).select(*columns)
+    if exists:
+        replace_buckets(staged, root, layer, name)
+    else:
+        staged.write.mode("overwrite").partitionBy(BUCKET_COL).parquet(table_dir(root, layer, name))

@@ -1,0 +1,17 @@
+"""Structured Streaming jobs over landing folders of delivered rows."""
+
+from ferroflow.streaming.jobs import (
+    read_deliveries,
+    stream_cell_quality,
+    stream_clean_indicators,
+    stream_dashboard_refresh,
+    stream_override_apply,
+)
+
+__all__ = [
+    "read_deliveries",
+    "stream_cell_quality",
+    "stream_clean_indicators",
+    "stream_dashboard_refresh",
+    "stream_override_apply",
+]
