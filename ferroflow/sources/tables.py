@@ -103,6 +103,11 @@ def bind_by_position(
     return df.select(*bound, *[F.col(k) for k in keep])
 
 
+# A null character never occurs in sheet text; naming it as the CSV "null value" leaves only
+# empty unquoted fields as NULL, while a quoted empty field stays empty text.
+NO_TEXT = "\u0000"
+
+
 def read_csv_sheet(spark: SparkSession, path: str) -> DataFrame:
     """Read indicator-sheet CSV exports with every field as text and no type inference.
 
@@ -116,8 +121,9 @@ def read_csv_sheet(spark: SparkSession, path: str) -> DataFrame:
         .option("header", True)
         .option("multiLine", True)
         .option("escape", '"')
-        .option("nullValue", None)
-        .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("nullValue", NO_TEXT)
         .option("mode", "FAILFAST")
         .csv(path)
     )
