@@ -1,15 +1,2 @@
--- Furnace shares: rows whose indicator mentions eaf or arc furnace, cells read as plain numbers.
-SELECT workbook_id, row_no, country, year, eaf_ratio_pct,
-       CAST(CAST(eaf_ratio_pct AS DECIMAL(30,6)) * 0.01 AS DECIMAL(18,8)) AS eaf_ratio
-FROM (
-  SELECT workbook_id, row_no, trim(split_part(location, ':', 1), ' ') AS country, year,
-         CASE WHEN cell NOT IN ('#REF!', '#NAME?', '#ERROR!', '', 'NULL', 'n/a', '#N/A')
-                   AND regexp_full_match(trim(cell, ' '), '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
-              THEN TRY_CAST(trim(cell, ' ') AS DECIMAL(18,6)) END AS eaf_ratio_pct
-  FROM sheet_cells
-  WHERE year BETWEEN 2003 AND 2033
-    AND location IS NOT NULL
-    AND location NOT IN ('', 'Total - World', 'WSA and file calculation match', repeat('|', 43))
-    AND (contains(lower(indicator), 'eaf') OR contains(lower(indicator), 'arc furnace'))
-)
-WHERE eaf_ratio_pct IS NOT NULL
+-- Furnace shares as percent and ratio per sheet row and year 2003-2033.
+SELECT workbook_id, row_no, country, year, eaf_ratio_pct, eaf_ratio FROM eaf_ratio_rows
