@@ -8,7 +8,7 @@ from ferroflow.operators.combine import (
     map_to_group,
     merge_by_priority,
 )
-from ferroflow.operators.dedup import collapse_copies, distinct_rows, latest_per_key
+from ferroflow.operators.dedup import collapse_copies, first_copies, latest_per_key
 from ferroflow.operators.reshape import pivot_years, unpivot_positions, unpivot_years, year_columns
 from ferroflow.operators.series import change, growth, previous, ratio
 
@@ -16,7 +16,7 @@ __all__ = [
     "all_not_null",
     "change",
     "collapse_copies",
-    "distinct_rows",
+    "first_copies",
     "exclude_keys",
     "growth",
     "key_set",

@@ -1,24 +1,35 @@
 """Reduce at-least-once deliveries and re-entered logs to one row per key.
 
-All reductions are hash aggregations, so Spark combines copies map-side before the shuffle; no
-group is ever collected into a list, which keeps a hot key from landing whole in one task's memory.
+Copies of a sheet row reduce to the earliest delivered one with a ``row_number`` window that Spark
+limits per partition before the shuffle; logs reduce with ``max`` over structs. No group is ever
+collected into a list, so a hot key never has to fit in one task's memory.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+SHEET_KEY = ("workbook_id", "row_no")
 
-def distinct_rows(df: DataFrame, keys: Sequence[str] = ("workbook_id", "row_no")) -> DataFrame:
-    """One row per key, for deliveries whose copies are equal apart from the delivery time.
 
-    Filter and project before calling this: filters on non-key columns cannot move below the
-    de-duplicating aggregate.
+def first_copies(
+    df: DataFrame,
+    keys: Sequence[str] = SHEET_KEY,
+    time_col: str = "loaded_at",
+    keep_time: bool = False,
+) -> DataFrame:
+    """The earliest delivered copy of each key; later copies, whatever they hold, are ignored.
+
+    A ``row_number() == 1`` window, which Spark plans with a per-partition group limit before the
+    shuffle. Rows delivered at the same time are copies of each other, so any of them will do.
+    Apply label filters after this, on the copy that counts.
     """
-    return df.dropDuplicates(list(keys))
+    order = Window.partitionBy(*keys).orderBy(F.col(time_col).asc())
+    out = df.withColumn("_copy", F.row_number().over(order)).where(F.col("_copy") == 1).drop("_copy")
+    return out if keep_time else out.drop(time_col)
 
 
 def collapse_copies(
@@ -28,13 +39,10 @@ def collapse_copies(
     first_col: str = "first_loaded_at",
     count_col: str = "copies",
 ) -> DataFrame:
-    """One row per key with its earliest delivery time and the number of delivered copies."""
-    others = [c for c in df.columns if c not in keys and c != time_col]
-    return df.groupBy(*keys).agg(
-        *[F.any_value(F.col(f"`{c}`")).alias(c) for c in others],
-        F.min(time_col).alias(first_col),
-        F.count(F.lit(1)).alias(count_col),
-    )
+    """One row per key: the earliest copy, its delivery time and the number of delivered copies."""
+    group = Window.partitionBy(*keys)
+    counted = df.withColumn(count_col, F.count(F.lit(1)).over(group))
+    return first_copies(counted, keys, time_col, keep_time=True).withColumnRenamed(time_col, first_col)
 
 
 def latest_per_key(

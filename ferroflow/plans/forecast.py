@@ -20,7 +20,7 @@ from ferroflow import config as C
 from ferroflow.config import DEC, DEFAULT, FRAC, Settings
 from ferroflow.functions import cells, labels
 from ferroflow.operators import (
-    distinct_rows,
+    first_copies,
     lookup_table,
     map_to_group,
     merge_by_priority,
@@ -55,15 +55,17 @@ def in_horizon(col: str, settings: Settings) -> F.Column:
 
 
 def indicator_rows(indicator_sheet: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Non-junk indicator-sheet rows with the columns cleaning needs, before de-duplication.
+    """The columns cleaning needs, with the delivery time: labels and horizon year columns only.
 
-    The junk-label filter is written as plain predicates on the raw location so that it reaches the
-    Parquet scan, and only horizon year columns are selected, so no other year column is read.
+    Only horizon year columns are selected, so no other year column is read from the files.
     """
     years = [f"y{y}" for y in settings.horizon_years]
-    return indicator_sheet.where(labels.keeps_indicator_label("location")).select(
-        "workbook_id", "row_no", *C.SHEET_LABELS, *years
-    )
+    return indicator_sheet.select("workbook_id", "row_no", *C.SHEET_LABELS, *years, "loaded_at")
+
+
+def keep_indicator_rows(rows: DataFrame) -> DataFrame:
+    """Drop sheet rows whose raw location is a junk label."""
+    return rows.where(labels.keeps_indicator_label("location"))
 
 
 def clean_indicator_rows(rows: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
@@ -85,13 +87,14 @@ def clean_indicator_rows(rows: DataFrame, settings: Settings = DEFAULT) -> DataF
 
 
 def clean_indicators(indicator_sheet: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """One numeric row per distinct sheet row and horizon year whose cell reads as a number."""
-    return clean_indicator_rows(distinct_rows(indicator_rows(indicator_sheet, settings)), settings)
+    """One numeric row per sheet row (its earliest copy) and horizon year whose cell is a number."""
+    rows = keep_indicator_rows(first_copies(indicator_rows(indicator_sheet, settings)))
+    return clean_indicator_rows(rows, settings)
 
 
 def _parameter_rows(parameter_sheet: DataFrame) -> DataFrame:
-    bound = bind_by_position(parameter_sheet)
-    return distinct_rows(bound.where(labels.keeps_parameter_label("location")).drop("loaded_at"))
+    rows = first_copies(bind_by_position(parameter_sheet))
+    return rows.where(labels.keeps_parameter_label("location"))
 
 
 def clean_parameters(parameter_sheet: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
@@ -143,11 +146,12 @@ def clean_eaf_ratios(
     ``keep`` carries further sheet label columns (such as the indicator) into the output.
     """
     years = [f"y{y}" for y in settings.horizon_years]
-    rows = distinct_rows(
-        indicator_sheet.where(
-            labels.keeps_parameter_label("location") & labels.matches_keywords("indicator", settings.eaf_keywords)
-        ).select("workbook_id", "row_no", "location", *keep, *years)
-    )
+    rows = first_copies(
+        indicator_sheet.select(
+            "workbook_id", "row_no", "location", "indicator", *[k for k in keep if k != "indicator"], *years,
+            "loaded_at",
+        )
+    ).where(labels.keeps_parameter_label("location") & labels.matches_keywords("indicator", settings.eaf_keywords))
     long = unpivot_years(
         rows.withColumn("country", labels.country_of("location")),
         ["workbook_id", "row_no", "country", *keep],

@@ -37,10 +37,10 @@ READS: dict[str, tuple[str, ...]] = {
     "cell_quality_profile": ("classify_cells",),
     "error_token_census": ("classify_cells",),
     "top_unparsed_texts": ("classify_cells",),
-    "country_label_map": (),
+    "country_label_map": ("sheet_rows",),
     "junk_row_report": ("sheet_rows",),
     "eaf_keyword_audit": ("sheet_rows", "eaf_ratio_rows"),
-    "indicator_catalog": ("clean_indicators",),
+    "indicator_catalog": ("sheet_rows", "clean_indicators"),
     "series_coverage": ("clean_indicators",),
     "delivery_summary": (),
     "ingest_indicator_sheets": ("sheet_rows",),

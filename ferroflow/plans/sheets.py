@@ -1,7 +1,7 @@
 """Jobs over the raw indicator sheet: reshaping, cell classification and data-quality reports.
 
-All of them read each distinct sheet row once (copies of a sheet row are equal apart from their
-delivery time) and are hash aggregations keyed by workbook, so a hot country never forms one group.
+All of them read each sheet row once, as its earliest delivered copy, and aggregate by workbook or
+label with map-side partial aggregation, so a hot country never forms one unsplit group.
 """
 
 from __future__ import annotations
@@ -11,25 +11,32 @@ from pyspark.sql import functions as F
 
 from ferroflow.config import DEFAULT, SHEET_YEARS, Settings
 from ferroflow.functions import cells, labels
-from ferroflow.operators import distinct_rows, unpivot_positions, unpivot_years
+from ferroflow.operators import first_copies, unpivot_positions, unpivot_years
 
 KINDS = ("missing", "token", "number", "range", "other")
 HOURS = 3600 * 1_000_000
 
 
+def unpivot_rows(rows: DataFrame) -> DataFrame:
+    """One row per given sheet row and year 1995-2033 with the raw cell text, NULLs included."""
+    return unpivot_years(rows, ["workbook_id", "row_no", "location", "indicator"], SHEET_YEARS)
+
+
 def unpivot_sheet(indicator_sheet: DataFrame) -> DataFrame:
-    """One row per distinct sheet row and year 1995-2033 with the raw cell text, NULLs included."""
-    rows = distinct_rows(
-        indicator_sheet.select("workbook_id", "row_no", "location", "indicator", *[f"y{y}" for y in SHEET_YEARS])
+    """:func:`unpivot_rows` over the earliest copy of every sheet row."""
+    rows = first_copies(
+        indicator_sheet.select(
+            "workbook_id", "row_no", "location", "indicator", *[f"y{y}" for y in SHEET_YEARS], "loaded_at"
+        )
     )
-    return unpivot_years(rows, ["workbook_id", "row_no", "location", "indicator"], SHEET_YEARS)
+    return unpivot_rows(rows)
 
 
 def unpivot_by_position(sheet: DataFrame, first_year: int = SHEET_YEARS[0], count: int = len(SHEET_YEARS)) -> DataFrame:
     """The same rows as :func:`unpivot_sheet` for exports whose headers are missing or renamed.
 
     Column 1 is the location, column 2 the indicator and columns 7 onwards the years in order;
-    ``workbook_id`` and ``row_no`` are found by name.
+    ``workbook_id``, ``row_no`` and ``loaded_at`` are found by name.
     """
     names = sheet.columns
     sheet_cols = [c for c in names if c not in ("workbook_id", "row_no", "loaded_at")]
@@ -39,14 +46,23 @@ def unpivot_by_position(sheet: DataFrame, first_year: int = SHEET_YEARS[0], coun
         F.col(f"`{sheet_cols[0]}`").alias("location"),
         F.col(f"`{sheet_cols[1]}`").alias("indicator"),
         *[F.col(f"`{c}`") for c in sheet_cols[6 : 6 + count]],
+        "loaded_at",
     )
-    rows = distinct_rows(renamed)
+    rows = first_copies(renamed)
     return unpivot_positions(rows, ["workbook_id", "row_no", "location", "indicator"], 5, first_year, count)
 
 
 def classify_cells(indicator_sheet: DataFrame) -> DataFrame:
-    """Every year cell of every distinct sheet row as missing, token, number, range or other."""
-    long = unpivot_sheet(indicator_sheet)
+    """Every year cell of every sheet row (earliest copy) as missing, token, number, range or other."""
+    return _classify(unpivot_sheet(indicator_sheet))
+
+
+def classify_rows(rows: DataFrame) -> DataFrame:
+    """:func:`classify_cells` for sheet rows that are already one per key."""
+    return _classify(unpivot_rows(rows))
+
+
+def _classify(long: DataFrame) -> DataFrame:
     kind = cells.cell_kind("cell")
     return long.select(
         "workbook_id", "row_no", "year", "cell", kind.alias("kind"),
@@ -89,8 +105,9 @@ def top_unparsed_texts(classified: DataFrame, top: int = 20) -> DataFrame:
 
 def country_label_map(indicator_sheet: DataFrame) -> DataFrame:
     """Every raw location label with its cleaned country, use counts and junk verdict."""
-    per_label = indicator_sheet.groupBy("location").agg(
-        F.count_distinct("workbook_id", "row_no").alias("rows"),
+    rows = first_copies(indicator_sheet.select("workbook_id", "row_no", "location", "loaded_at"))
+    per_label = rows.groupBy("location").agg(
+        F.count(F.lit(1)).alias("rows"),
         F.count_distinct("workbook_id").alias("workbooks"),
     )
     return per_label.select(
@@ -104,10 +121,9 @@ def country_label_map(indicator_sheet: DataFrame) -> DataFrame:
 
 def junk_row_report(indicator_sheet: DataFrame) -> DataFrame:
     """Distinct sheet rows dropped for their location, per workbook and first junk rule broken."""
-    ruled = indicator_sheet.select(
-        "workbook_id", "row_no", labels.indicator_junk_rule("location").alias("rule")
-    ).where(F.col("rule").isNotNull())
-    return ruled.groupBy("workbook_id", "rule").agg(F.count_distinct("row_no").alias("rows"))
+    rows = first_copies(indicator_sheet.select("workbook_id", "row_no", "location", "loaded_at"))
+    ruled = rows.select("workbook_id", labels.indicator_junk_rule("location").alias("rule"))
+    return ruled.where(F.col("rule").isNotNull()).groupBy("workbook_id", "rule").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def eaf_keyword_audit(indicator_sheet: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
@@ -116,11 +132,9 @@ def eaf_keyword_audit(indicator_sheet: DataFrame, settings: Settings = DEFAULT)
     Per sheet row the share cells are read with array expressions, so the rows are never unpivoted.
     """
     years = [f"y{y}" for y in settings.horizon_years]
-    rows = distinct_rows(
-        indicator_sheet.where(
-            labels.keeps_parameter_label("location") & labels.matches_keywords("indicator", settings.eaf_keywords)
-        ).select("workbook_id", "row_no", "indicator", *years)
-    )
+    rows = first_copies(
+        indicator_sheet.select("workbook_id", "row_no", "location", "indicator", *years, "loaded_at")
+    ).where(labels.keeps_parameter_label("location") & labels.matches_keywords("indicator", settings.eaf_keywords))
     shares = F.filter(F.array(*[cells.parse_share(c) for c in years]), lambda x: x.isNotNull())
     per_row = rows.select(
         "workbook_id",
@@ -140,8 +154,9 @@ def eaf_keyword_audit(indicator_sheet: DataFrame, settings: Settings = DEFAULT)
 
 def indicator_catalog(indicator_sheet: DataFrame, indicators: DataFrame) -> DataFrame:
     """Every indicator name with its sheet rows, workbooks, countries, usable values and years."""
-    sheet = indicator_sheet.groupBy("indicator").agg(
-        F.count_distinct("workbook_id", "row_no").alias("sheet_rows"),
+    rows = first_copies(indicator_sheet.select("workbook_id", "row_no", "indicator", "loaded_at"))
+    sheet = rows.groupBy("indicator").agg(
+        F.count(F.lit(1)).alias("sheet_rows"),
         F.count_distinct("workbook_id").alias("workbooks"),
     )
     clean = indicators.groupBy(F.col("indicator").alias("_ind")).agg(

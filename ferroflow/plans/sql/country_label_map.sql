@@ -6,6 +6,6 @@ SELECT location, trim(split_part(location, ':', 1), ' ') AS country,
         OR trim(split_part(location, ':', 1), ' ') IN ('', 'Total - World')) AS junk,
        rows, workbooks
 FROM (
-  SELECT location, count(DISTINCT (workbook_id, row_no)) AS rows, count(DISTINCT workbook_id) AS workbooks
-  FROM indicator_sheet GROUP BY location
+  SELECT location, count(*) AS rows, count(DISTINCT workbook_id) AS workbooks
+  FROM sheet_rows GROUP BY location
 )

@@ -2,8 +2,8 @@
 SELECT s.indicator, s.sheet_rows, s.workbooks, COALESCE(c.countries, 0) AS countries,
        COALESCE(c.n, 0) AS "values", c.first_year, c.last_year
 FROM (
-  SELECT indicator, count(DISTINCT (workbook_id, row_no)) AS sheet_rows, count(DISTINCT workbook_id) AS workbooks
-  FROM indicator_sheet GROUP BY indicator
+  SELECT indicator, count(*) AS sheet_rows, count(DISTINCT workbook_id) AS workbooks
+  FROM sheet_rows GROUP BY indicator
 ) s
 LEFT JOIN (
   SELECT indicator, count(DISTINCT country) AS countries, count(*) AS n, min(year) AS first_year, max(year) AS last_year

@@ -1,10 +1,13 @@
 """Streaming jobs that keep the forecast tables current while sheet rows are still arriving.
 
 Sources are folders that deliveries land in, read with the declared schemas in arrival order.
-Progress lives in each query's checkpoint folder, so a stopped job restarts where it left off:
-file sinks and per-batch replacements are idempotent for a replayed batch. A sheet row delivered
-again, however late, is recognised through the streaming de-duplication state keyed by workbook
-and row number.
+Progress lives in each query's checkpoint folder, so a stopped job restarts where it left off, and
+every batch writes idempotently (a replayed batch rewrites exactly what it wrote before).
+
+The earliest delivered copy of a sheet row is the one that counts. Each batch keeps the earliest
+copy of every sheet row it holds and drops rows whose key an earlier batch already saw; seen keys
+are kept beside the output, partitioned by workbook block and batch, so a batch only reads the
+blocks it touches.
 """
 
 from __future__ import annotations
@@ -14,28 +17,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ferroflow.config import DEFAULT, Settings
+from ferroflow.operators import first_copies
 from ferroflow.plans import sheets
-from ferroflow.plans.forecast import KEY, ForecastModel, clean_indicator_rows, crude_forecast, indicator_rows
-from ferroflow.sources.store import read_stored, table_exists, upsert_rows, write_table
+from ferroflow.plans.forecast import (
+    KEY,
+    ForecastModel,
+    clean_indicator_rows,
+    crude_forecast,
+    indicator_rows,
+    keep_indicator_rows,
+)
+from ferroflow.sources.store import BUCKET_COL, DEFAULT_BLOCK, read_stored, table_exists, upsert_rows, write_table
 from ferroflow.sources.tables import SCHEMAS
 
-# Streaming de-duplication keeps one key per sheet row for good; a RocksDB store keeps that state
-# off the JVM heap and checkpoints it incrementally.
-STATE_CONF = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-}
-
-
-def _configure(spark: SparkSession) -> None:
-    for key, value in STATE_CONF.items():
-        if spark.conf.get(key, None) != value:
-            try:
-                spark.conf.set(key, value)
-            except Exception:
-                pass
-
+SHEET_KEY = ["workbook_id", "row_no"]
 
 def read_deliveries(spark: SparkSession, name: str, path: str, files_per_batch: int | None = None) -> DataFrame:
     """A streaming read of one delivered table's landing folder with its declared schema."""
@@ -49,6 +44,47 @@ def _start(writer, trigger_once: bool):
     return (writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="1 minute")).start()
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a folder exists (partition-overwrite writes leave no success marker at its root)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+SEEN_SCHEMA = f"workbook_id bigint, row_no int, {BUCKET_COL} bigint, batch_id int"
+
+
+def _write_batch(df: DataFrame, path: str, partitions: list[str]) -> None:
+    """Write one batch's rows, replacing only the partitions this batch writes."""
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partitions)
+        .parquet(path)
+    )
+
+
+def new_sheet_rows(batch: DataFrame, seen: str, batch_id: int, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Earliest copy of each sheet row in ``batch`` that no earlier batch has seen.
+
+    Records this batch's keys under ``seen`` and returns the rows, cached for the batch.
+    """
+    spark = batch.sparkSession
+    first = first_copies(batch).withColumn(BUCKET_COL, F.floor(F.col("workbook_id") / F.lit(block)))
+    blocks = [r[0] for r in first.select(BUCKET_COL).distinct().collect()]
+    if blocks and _exists(spark, seen):
+        earlier = (
+            spark.read.schema(SEEN_SCHEMA).parquet(seen)
+            .where(F.col(BUCKET_COL).isin(blocks) & (F.col("batch_id") < batch_id))
+            .select(*SHEET_KEY)
+        )
+        first = first.join(earlier, SHEET_KEY, "left_anti")
+    first = first.persist()
+    keys = first.select(*SHEET_KEY, BUCKET_COL).withColumn("batch_id", F.lit(batch_id))
+    _write_batch(keys, seen, [BUCKET_COL, "batch_id"])
+    return first.drop(BUCKET_COL)
+
+
 def stream_clean_indicators(
     spark: SparkSession,
     landing: str,
@@ -60,14 +96,23 @@ def stream_clean_indicators(
 ) -> StreamingQuery:
     """Clean indicator-sheet rows as they land and append them to the series table at ``output``.
 
-    Junk rows are dropped before the de-duplication state, so only kept sheet rows hold state. The
-    Parquet file sink commits each batch exactly once through its own log in ``output``.
+    Each batch's cleaned rows go to their own ``batch_id`` partition; read the table with
+    ``read_stream_output``.
     """
-    _configure(spark)
-    rows = indicator_rows(read_deliveries(spark, "indicator_sheet", landing, files_per_batch), settings)
-    cleaned = clean_indicator_rows(rows.dropDuplicates(["workbook_id", "row_no"]), settings)
-    writer = cleaned.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
-    return _start(writer.option("path", output), trigger_once)
+    src = indicator_rows(read_deliveries(spark, "indicator_sheet", landing, files_per_batch), settings)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        rows = new_sheet_rows(batch, f"{checkpoint}/seen", batch_id)
+        cleaned = clean_indicator_rows(keep_indicator_rows(rows), settings).withColumn("batch_id", F.lit(batch_id))
+        _write_batch(cleaned, output, ["batch_id"])
+        rows.unpersist()
+
+    writer = src.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
+    return _start(writer, trigger_once)
+
+
+def read_stream_output(spark: SparkSession, output: str) -> DataFrame:
+    return spark.read.parquet(output).drop("batch_id")
 
 
 def stream_cell_quality(
@@ -77,24 +122,40 @@ def stream_cell_quality(
     checkpoint: str,
     files_per_batch: int | None = None,
     trigger_once: bool = True,
+    block: int = DEFAULT_BLOCK,
 ) -> StreamingQuery:
     """Keep per-workbook, per-year counts of cell kinds current in the stored ``cell_quality`` table.
 
-    The streaming aggregation holds the running counts; each batch emits the changed groups in
-    full and replaces exactly those stored rows, so replaying a batch changes nothing.
+    Each batch stores the counts of its new sheet rows as a delta partition, then recomputes the
+    totals of the workbooks it touched from their deltas and replaces those rows in place.
     """
-    _configure(spark)
     src = read_deliveries(spark, "indicator_sheet", landing, files_per_batch)
-    classified = sheets.classify_cells(src)
-    counts = sheets.cell_quality_profile(classified)
+    deltas = f"{checkpoint}/deltas"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        rows = new_sheet_rows(batch, f"{checkpoint}/seen", batch_id, block)
+        counts = sheets.cell_quality_profile(sheets.classify_rows(rows))
+        counts = counts.withColumns(
+            {BUCKET_COL: F.floor(F.col("workbook_id") / F.lit(block)), "batch_id": F.lit(batch_id)}
+        )
+        _write_batch(counts, deltas, [BUCKET_COL, "batch_id"])
+        rows.unpersist()
+        touched = session.read.parquet(deltas).where(F.col("batch_id") == batch_id).select("workbook_id").distinct()
+        blocks = [r[0] for r in touched.withColumn(BUCKET_COL, F.floor(F.col("workbook_id") / F.lit(block))).select(BUCKET_COL).distinct().collect()]
+        history = (
+            session.read.parquet(deltas)
+            .where(F.col(BUCKET_COL).isin(blocks) & (F.col("batch_id") <= batch_id))
+            .join(touched, "workbook_id", "left_semi")
+        )
+        names = ["cells", *sheets.KINDS]
+        totals = history.groupBy("workbook_id", "year").agg(*[F.sum(n).cast("bigint").alias(n) for n in names])
         upsert_rows(
-            batch.sparkSession, batch, root, "marts", "cell_quality", ["workbook_id", "year"],
-            f"{checkpoint}/staging/{batch_id}",
+            session, totals, root, "marts", "cell_quality", ["workbook_id"], f"{checkpoint}/staging/{batch_id}",
+            replaced=touched, block=block,
         )
 
-    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(apply)
+    writer = src.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
     return _start(writer, trigger_once)
 
 
@@ -113,7 +174,6 @@ def stream_dashboard_refresh(
     landing folders. A touched workbook is recomputed from everything that has landed for it so
     far, so rows arriving late for a workbook already shown are folded in.
     """
-    _configure(spark)
     touched = None
     for name in ("indicator_sheet", "parameter_sheet", "steel_overrides"):
         ids = read_deliveries(spark, name, landings[name], files_per_batch).select("workbook_id")
@@ -157,7 +217,6 @@ def stream_override_apply(
     as their merge; each batch recomputes the keys its overrides touch from every override landed
     so far for those keys and replaces just those keys' rows.
     """
-    _configure(spark)
     modeled = read_stored(spark, root, "gold", "modeled_forecast")
     fallback = read_stored(spark, root, "gold", "fallback_forecast")
     if not table_exists(spark, root, "gold", "crude_forecast"):
