@@ -58,11 +58,12 @@ def publish_forecast_tables(model: ForecastModel, root: str) -> DataFrame:
     Returns one row per stored model table with its layer and stored row count.
     """
     spark = model.spark
+    schemas = {n: getattr(model, n).schema for n in (*LAYERS, *QUARANTINES)}
     for step in STEPS:
         for name in step:
             write_table(getattr(model, name), root, _layer(name), name)
-        model = model.with_tables(**{n: read_stored(spark, root, _layer(n), n) for n in step})
-    rows = [(LAYERS[n], n, read_stored(spark, root, LAYERS[n], n).count()) for n in LAYERS]
+        model = model.with_tables(**{n: read_stored(spark, root, _layer(n), n, schemas[n]) for n in step})
+    rows = [(LAYERS[n], n, read_stored(spark, root, LAYERS[n], n, schemas[n]).count()) for n in LAYERS]
     return spark.createDataFrame(rows, SUMMARY_SCHEMA)
 
 
@@ -92,7 +93,7 @@ def publish_roundtrip(model: ForecastModel, root: str) -> DataFrame:
     summary = {r["table_name"]: r["rows"] for r in publish_forecast_tables(model, root).collect()}
     out = []
     for name, layer in LAYERS.items():
-        stored = read_stored(spark, root, layer, name)
+        stored = read_stored(spark, root, layer, name, getattr(model, name).schema)
         out.append((name, summary[name], stored.count(), stored_equals(getattr(model, name), stored)))
     return spark.createDataFrame(out, "table_name string, rows_written bigint, rows_read bigint, same boolean")
 
@@ -143,7 +144,7 @@ def refresh_changed_workbooks(model: ForecastModel, root: str, settings: Setting
                 )
     if newest is not None:
         write_state(spark, state_path, {"watermark": newest})
-    return read_stored(spark, root, "marts", "steel_dashboard")
+    return read_stored(spark, root, "marts", "steel_dashboard", model.steel_dashboard.schema)
 
 
 def refresh_tables(spark: SparkSession, folder: str, root: str) -> DataFrame:

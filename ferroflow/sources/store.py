@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 # Stored forecast tables are partitioned by blocks of consecutive workbook ids. Workbook ids grow
 # with upload time, so an incremental run, which mostly sees new workbooks, rewrites few blocks
@@ -80,12 +81,27 @@ def replace_buckets(df: DataFrame, root: str, layer: str, name: str) -> str:
     return path
 
 
-def read_stored(spark: SparkSession, root: str, layer: str, name: str, schema: str | None = None) -> DataFrame:
-    """Read a stored table back without its storage-only bucket column."""
+def stored_schema(schema: StructType) -> StructType:
+    """Schema of a stored table: the rows' own columns plus the storage-only columns."""
+    names = schema.fieldNames()
+    extra = [StructField(MARK_COL, BooleanType()), StructField(BUCKET_COL, LongType())]
+    if "workbook_id" not in names:
+        return schema
+    return StructType([f for f in schema.fields if f.name not in (MARK_COL, BUCKET_COL)] + extra)
+
+
+def read_stored(
+    spark: SparkSession, root: str, layer: str, name: str, schema: StructType | None = None
+) -> DataFrame:
+    """Read a stored table back without its storage-only columns.
+
+    Pass the rows' ``schema`` when known: it is then not inferred from the files, and a table that
+    holds no rows still reads back as an empty table.
+    """
     path = table_dir(root, layer, name)
     reader = spark.read
     if schema is not None:
-        reader = reader.schema(f"{schema}, {MARK_COL} boolean, {BUCKET_COL} bigint")
+        reader = reader.schema(stored_schema(schema))
     df = reader.parquet(path)
     if MARK_COL in df.columns:
         df = df.where(F.col(MARK_COL).isNull()).drop(MARK_COL)
@@ -151,7 +167,7 @@ def upsert_rows(
     )
     exists = table_exists(spark, root, layer, name)
     if exists:
-        live = spark.read.parquet(table_dir(root, layer, name))
+        live = spark.read.schema(stored_schema(new_rows.schema)).parquet(table_dir(root, layer, name))
         old = live.where(F.col(MARK_COL).isNull()).join(marks.select(BUCKET_COL), BUCKET_COL, "left_semi")
         kept = old.join(replaced, _key_match(old, replaced, keys), "left_anti")
         columns = live.columns
@@ -161,7 +177,8 @@ def upsert_rows(
         content = fresh
     content = content.unionByName(marks, allowMissingColumns=True).select(*columns)
     content.write.mode("overwrite").partitionBy(BUCKET_COL).parquet(staging)
-    staged = spark.read.parquet(staging).select(*columns)
+    # An explicit schema lets an empty replacement (nothing changed) read back as no rows.
+    staged = spark.read.schema(content.schema).parquet(staging).select(*columns)
     if exists:
         replace_buckets(staged, root, layer, name)
     else:

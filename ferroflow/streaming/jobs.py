@@ -140,19 +140,22 @@ def stream_cell_quality(
             {BUCKET_COL: F.floor(F.col("workbook_id") / F.lit(block)), "batch_id": F.lit(batch_id)}
         )
         _write_batch(counts, deltas, [BUCKET_COL, "batch_id"])
+        touched = rows.select("workbook_id", F.floor(F.col("workbook_id") / F.lit(block)).alias(BUCKET_COL)).distinct()
+        blocks = [r[0] for r in touched.select(BUCKET_COL).distinct().collect()]
         rows.unpersist()
-        touched = session.read.parquet(deltas).where(F.col("batch_id") == batch_id).select("workbook_id").distinct()
-        blocks = [r[0] for r in touched.withColumn(BUCKET_COL, F.floor(F.col("workbook_id") / F.lit(block))).select(BUCKET_COL).distinct().collect()]
+        if not blocks:
+            return
         history = (
-            session.read.parquet(deltas)
+            session.read.schema(counts.schema)
+            .parquet(deltas)
             .where(F.col(BUCKET_COL).isin(blocks) & (F.col("batch_id") <= batch_id))
-            .join(touched, "workbook_id", "left_semi")
+            .join(touched.select("workbook_id"), "workbook_id", "left_semi")
         )
         names = ["cells", *sheets.KINDS]
         totals = history.groupBy("workbook_id", "year").agg(*[F.sum(n).cast("bigint").alias(n) for n in names])
         upsert_rows(
             session, totals, root, "marts", "cell_quality", ["workbook_id"], f"{checkpoint}/staging/{batch_id}",
-            replaced=touched, block=block,
+            replaced=touched.select("workbook_id"), block=block,
         )
 
     writer = src.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
