@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -29,17 +29,21 @@ def merge_by_priority(tiers: Sequence[DataFrame], keys: Sequence[str]) -> DataFr
     """Per key, every row of the first tier that holds the key; rows of later tiers are dropped.
 
     Repeated rows inside a tier all stay, and rows with a NULL key part match nothing, so they are
-    always kept. Each tier is only anti-joined against the distinct keys of the tiers before it, so
-    the largest tier is never grouped or sorted by key.
+    always kept. One pass: the tiers are unioned with their rank and a single window per key keeps
+    the best rank, so each tier's lineage is computed once and shuffled once. A key's group holds
+    only the rows of one key (for forecasts, one workbook, country and year).
     """
     if not tiers:
         raise ValueError("no tiers to merge")
-    merged = tiers[0]
-    seen = key_set(tiers[0], keys)
-    for tier in tiers[1:]:
-        merged = merged.unionByName(tier.join(seen, list(keys), "left_anti"))
-        seen = seen.unionByName(key_set(tier, keys)).distinct()
-    return merged
+    ranked = [t.withColumn("_tier", F.lit(i)) for i, t in enumerate(tiers)]
+    union = ranked[0]
+    for t in ranked[1:]:
+        union = union.unionByName(t)
+    has_null = F.lit(False)
+    for k in keys:
+        has_null = has_null | F.col(k).isNull()
+    best = F.min("_tier").over(Window.partitionBy(*keys))
+    return union.withColumn("_best", best).where(has_null | (F.col("_tier") == F.col("_best"))).drop("_tier", "_best")
 
 
 def lookup_table(spark: SparkSession, groups: dict, key: str, label: str) -> DataFrame:

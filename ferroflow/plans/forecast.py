@@ -138,22 +138,16 @@ def parameter_quarantine(parameter_sheet: DataFrame) -> DataFrame:
     )
 
 
-def clean_eaf_ratios(
-    indicator_sheet: DataFrame, settings: Settings = DEFAULT, keep: tuple[str, ...] = ()
-) -> DataFrame:
-    """Furnace-share series as percent and ratio per sheet row and horizon year.
+def eaf_ratio_rows(rows: DataFrame, settings: Settings = DEFAULT, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Furnace shares from sheet rows that are already one per key (see :func:`indicator_rows`).
 
     ``keep`` carries further sheet label columns (such as the indicator) into the output.
     """
-    years = [f"y{y}" for y in settings.horizon_years]
-    rows = first_copies(
-        indicator_sheet.select(
-            "workbook_id", "row_no", "location", "indicator", *[k for k in keep if k != "indicator"], *years,
-            "loaded_at",
-        )
-    ).where(labels.keeps_parameter_label("location") & labels.matches_keywords("indicator", settings.eaf_keywords))
+    kept = rows.where(
+        labels.keeps_parameter_label("location") & labels.matches_keywords("indicator", settings.eaf_keywords)
+    )
     long = unpivot_years(
-        rows.withColumn("country", labels.country_of("location")),
+        kept.withColumn("country", labels.country_of("location")),
         ["workbook_id", "row_no", "country", *keep],
         settings.horizon_years,
     )
@@ -167,6 +161,13 @@ def clean_eaf_ratios(
     )
 
 
+def clean_eaf_ratios(
+    indicator_sheet: DataFrame, settings: Settings = DEFAULT, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Furnace-share series as percent and ratio per sheet row (earliest copy) and horizon year."""
+    return eaf_ratio_rows(first_copies(indicator_rows(indicator_sheet, settings)), settings, keep)
+
+
 # ---------------------------------------------------------------- gold
 
 
@@ -233,6 +234,7 @@ def crude_forecast(
 
     Every key's rows come from the best tier holding it. The horizon filter is applied to each tier
     first: a tier row and the rows it hides share one year, so this changes nothing but the volume.
+    Tier rows with a NULL value still hold their key; they are dropped only at the end.
     """
     tiers = []
     for df, tier in ((manual, C.MANUAL_TIER), (modeled, C.MODELED_TIER), (fallback, C.FALLBACK_TIER)):
@@ -309,9 +311,13 @@ def dashboard_groups(crude: DataFrame, ratios: DataFrame, settings: Settings = D
         & in_horizon("year", settings)
         & F.col("crude_steel_tons_thousands").isNotNull()
     )
+    # Only fixed-width values are aggregated (the method as its tier number), so Spark can use
+    # hash aggregation with map-side combining.
+    tier = F.when(F.col("method") == C.MANUAL_TIER, 0).when(F.col("method") == C.MODELED_TIER, 1).otherwise(2)
     crude_keys = rows.groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("crude_rows"),
-        F.any_value(F.struct("crude_steel_tons_thousands", "method")).alias("v"),
+        F.any_value("crude_steel_tons_thousands").alias("crude"),
+        F.min(tier).alias("tier"),
     )
     share_keys = ratios.groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("ratio_rows"), F.any_value("eaf_ratio").alias("share")
@@ -329,10 +335,15 @@ def dashboard(groups: DataFrame, regions: DataFrame, settings: Settings = DEFAUL
     Growth compares with the previous output row of the same workbook and country by year, even
     across gaps; the window holds at most one row per year of one country.
     """
+    method = (
+        F.when(F.col("tier") == 0, F.lit(C.MANUAL_TIER))
+        .when(F.col("tier") == 1, F.lit(C.MODELED_TIER))
+        .otherwise(F.lit(C.FALLBACK_TIER))
+    )
     single = groups.where(F.col("split_rows") == 1).select(
         *KEY,
-        F.col("v.crude_steel_tons_thousands").alias("crude_steel_tons_thousands"),
-        F.col("v.method").alias("forecast_method"),
+        F.col("crude").alias("crude_steel_tons_thousands"),
+        method.alias("forecast_method"),
         F.coalesce(F.col("share"), F.lit(0).cast(FRAC)).alias("eaf_ratio"),
     )
     eaf = (F.col("crude_steel_tons_thousands") * F.col("eaf_ratio")).try_cast(DEC)
@@ -375,9 +386,15 @@ class ForecastModel:
         self.spark = indicator_sheet.sparkSession
 
     # silver
+    @cached_property
+    def sheet_rows(self) -> DataFrame:
+        """Earliest copy of every sheet row; the indicator and furnace-share tables both start here,
+        so Spark plans one identical de-duplicating exchange and reuses it."""
+        return first_copies(indicator_rows(self.indicator_sheet, self.settings))
+
     @cached_property
     def clean_indicators(self) -> DataFrame:
-        return clean_indicators(self.indicator_sheet, self.settings)
+        return clean_indicator_rows(keep_indicator_rows(self.sheet_rows), self.settings)
 
     @cached_property
     def clean_parameters(self) -> DataFrame:
@@ -389,7 +406,7 @@ class ForecastModel:
 
     @cached_property
     def clean_eaf_ratios(self) -> DataFrame:
-        return clean_eaf_ratios(self.indicator_sheet, self.settings)
+        return eaf_ratio_rows(self.sheet_rows, self.settings)
 
     # gold
     @cached_property
