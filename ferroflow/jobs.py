@@ -23,42 +23,57 @@ def _m(spark: SparkSession, folder: str):
 
 
 def clean_indicators(spark: SparkSession, folder: str) -> DataFrame:
+    """Numeric indicator series per sheet row and year 2003-2033, with cleaned country, sector and code."""
     return _m(spark, folder).clean_indicators
 
 
 def clean_parameters(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed parameters per parameter row, routed to the model or the fallback."""
     return _m(spark, folder).clean_parameters
 
 
 def clean_eaf_ratios(spark: SparkSession, folder: str) -> DataFrame:
+    """Electric-arc-furnace shares as percent and ratio per country and year."""
     return _m(spark, folder).clean_eaf_ratios
 
 
 def modeled_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Crude steel as slope times indicator plus intercept for modeled countries."""
     return _m(spark, folder).modeled_forecast
 
 
 def fallback_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """The fixed placeholder forecast for countries routed to the fallback."""
     return _m(spark, folder).fallback_forecast
 
 
 def fallback_by_flag(spark: SparkSession, folder: str) -> DataFrame:
+    """The placeholder forecast for countries the sheet itself flags as fallback."""
     return _m(spark, folder).fallback_by_flag
 
 
+def swip_index_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """A growth-indexed fallback forecast for flagged countries over the horizon."""
+    return _m(spark, folder).swip_index_forecast
+
+
 def crude_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Overrides, else modeled, else fallback rows per workbook, country and year."""
     return _m(spark, folder).crude_forecast
 
 
 def furnace_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Crude output split into basic-oxygen and electric-arc output."""
     return _m(spark, folder).furnace_split
 
 
 def raw_material_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Iron ore, coking coal and scrap demand from the furnace split."""
     return _m(spark, folder).raw_material_demand
 
 
 def steel_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per workbook, country and year with output, split, demand, region and growth."""
     return _m(spark, folder).steel_dashboard
 
 
@@ -66,18 +81,21 @@ def steel_dashboard(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_indicator_sheets(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze indicator sheet: one row per sheet row of a known workbook, header checked."""
     i = Inputs(spark, folder)
     bronze, _ = ingest.ingest_indicator_sheets(i.table_undeclared("indicator_sheet"), i.workbooks)
     return bronze
 
 
 def ingest_parameter_sheets(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze parameter sheet: seven columns by position, one row per sheet row."""
     i = Inputs(spark, folder)
     bronze, _ = ingest.ingest_parameter_sheets(i.table_undeclared("parameter_sheet"), i.workbooks)
     return bronze
 
 
 def validate_overrides(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct override with its first problem and whether a later entry replaced it."""
     i = Inputs(spark, folder)
     return ingest.validate_overrides(i.overrides, i.workbooks, DEFAULT.horizon)
 
@@ -86,47 +104,58 @@ def validate_overrides(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unpivot_years(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw cell text per sheet row and year 1995-2033."""
     return sheets.unpivot_sheet(Inputs(spark, folder).indicator_sheet)
 
 
 def classify_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Every year cell classified as missing, token, number, range or other."""
     return sheets.classify_cells(Inputs(spark, folder).indicator_sheet)
 
 
 def cell_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Cells of each kind per workbook and year."""
     return sheets.cell_quality_profile(classify_cells(spark, folder))
 
 
 def error_token_census(spark: SparkSession, folder: str) -> DataFrame:
+    """Spreadsheet error tokens per workbook and token."""
     return sheets.error_token_census(classify_cells(spark, folder))
 
 
 def top_unparsed_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty most frequent cell texts that no rule reads."""
     return sheets.top_unparsed_texts(classify_cells(spark, folder))
 
 
 def country_label_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw location label with its cleaned country, use counts and junk verdict."""
     return sheets.country_label_map(Inputs(spark, folder).indicator_sheet)
 
 
 def eaf_keyword_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Indicator names the furnace-share keywords pick up, with what they contribute."""
     return sheets.eaf_keyword_audit(Inputs(spark, folder).indicator_sheet)
 
 
 def junk_row_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Sheet rows dropped for their labels, per workbook and junk rule."""
     return sheets.junk_row_report(Inputs(spark, folder).indicator_sheet)
 
 
 def indicator_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Every indicator name with its sheet rows, workbooks, countries, values and years."""
     m = _m(spark, folder)
     return sheets.indicator_catalog(m.indicator_sheet, m.clean_indicators)
 
 
 def series_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last usable year, years covered and gaps per workbook series."""
     return sheets.series_coverage(_m(spark, folder).clean_indicators)
 
 
 def delivery_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered, distinct, repeated and late sheet rows per workbook."""
     i = Inputs(spark, folder)
     return sheets.delivery_summary(i.indicator_sheet, i.workbooks)
 
@@ -135,29 +164,35 @@ def delivery_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parameter_problems(spark: SparkSession, folder: str) -> DataFrame:
+    """Parameter cells a strict reading rejects, with workbook, row and column."""
     return _m(spark, folder).parameter_quarantine
 
 
 def parameter_routing_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows routed to model and fallback per workbook, and disagreements with the flag."""
     return reports.parameter_routing_summary(_m(spark, folder).clean_parameters)
 
 
 def country_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Countries with series but no parameters, or parameters but no series."""
     m = _m(spark, folder)
     return reports.country_coverage_gaps(m.clean_indicators, m.clean_parameters)
 
 
 def forecast_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Why a parameter row routed to the model produced no modeled forecast."""
     m = _m(spark, folder)
     return reports.forecast_gaps(m.clean_indicators, m.clean_parameters)
 
 
 def eaf_ratio_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Furnace shares that repeat for a key or fall outside 0 to 1."""
     i = Inputs(spark, folder)
     return reports.eaf_ratio_anomalies(_eaf_rows(i.indicator_sheet, DEFAULT, keep=("indicator",)))
 
 
 def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys with more than one crude, share, split or demand row."""
     m = _m(spark, folder)
     return reports.duplicate_key_report(
         m.crude_forecast, m.clean_eaf_ratios, m.furnace_split, m.raw_material_demand, DEFAULT.horizon
@@ -165,41 +200,50 @@ def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def missing_ratio_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast years split as all basic-oxygen output for lack of a furnace share."""
     m = _m(spark, folder)
     return reports.missing_ratio_report(m.crude_forecast, m.clean_eaf_ratios)
 
 
 def unmapped_countries(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard countries that fall into region Other."""
     return reports.unmapped_countries(steel_dashboard(spark, folder))
 
 
 def regional_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Output, split and demand totals per workbook, region and year."""
     return reports.regional_totals(steel_dashboard(spark, folder))
 
 
 def global_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """World output per workbook and year, method mix and growth."""
     return reports.global_totals(steel_dashboard(spark, folder))
 
 
 def top_producers(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten largest producers per workbook and year with their share."""
     return reports.top_producers(steel_dashboard(spark, folder))
 
 
 def growth_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard rows whose year-on-year growth exceeds 50 percent either way."""
     return reports.growth_outliers(steel_dashboard(spark, folder))
 
 
 def crude_by_year_wide(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per workbook and country with one crude-output column per year."""
     return reports.crude_by_year_wide(steel_dashboard(spark, folder), DEFAULT.horizon_years)
 
 
 def workbook_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One line per workbook with round, scenario, status and output mix."""
     i = Inputs(spark, folder)
     m = i.model()
     return reports.workbook_summary(i.workbooks, m.steel_dashboard, m.dashboard_quarantine, m.crude_forecast, i.overrides)
 
 
 def implied_cagr_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Stated growth rate against the growth implied by the dashboard forecast."""
     m = _m(spark, folder)
     return reports.implied_cagr_check(m.clean_parameters, m.steel_dashboard)
 
@@ -208,19 +252,23 @@ def implied_cagr_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_overrides(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest override entry per workbook, country and year."""
     return overrides.latest_overrides(Inputs(spark, folder).overrides)
 
 
 def override_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys holding more than one distinct override value."""
     return overrides.override_conflicts(Inputs(spark, folder).overrides)
 
 
 def crude_forecast_latest_overrides(spark: SparkSession, folder: str) -> DataFrame:
+    """Crude forecast in which only each key's latest override counts."""
     m = _m(spark, folder)
     return overrides.crude_forecast_latest_overrides(m.overrides, m.modeled_forecast, m.fallback_forecast)
 
 
 def override_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Overridden keys with the modeled or fallback rows the override displaced."""
     m = _m(spark, folder)
     return overrides.override_impact(m.crude_forecast, m.modeled_forecast, m.fallback_forecast)
 
@@ -229,15 +277,18 @@ def override_impact(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def select_current_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest final workbook per forecast round and scenario."""
     return rounds.select_current_workbooks(Inputs(spark, folder).workbooks)
 
 
 def current_round_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard rows of each round's current workbooks, labelled with round and scenario."""
     i = Inputs(spark, folder)
     return rounds.current_round_dashboard(i.model().steel_dashboard, rounds.select_current_workbooks(i.workbooks))
 
 
 def forecast_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Current forecast against the previous round's for the same scenario."""
     i = Inputs(spark, folder)
     current = rounds.select_current_workbooks(i.workbooks)
     rows = rounds.current_round_dashboard(i.model().steel_dashboard, current)
@@ -245,28 +296,34 @@ def forecast_revisions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scenario_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """Range of crude output across scenarios per round, country and year."""
     return rounds.scenario_spread(current_round_dashboard(spark, folder))
 
 
 def consensus_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact median crude output per round, country and year over final workbooks."""
     i = Inputs(spark, folder)
     return rounds.consensus_forecast(i.model().steel_dashboard, i.workbooks)
 
 
 def furnace_mix_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Electric-arc share of output per round, scenario, region and year."""
     return rounds.furnace_mix_by_region(current_round_dashboard(spark, folder))
 
 
 def global_material_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """World raw-material demand per round, scenario and year."""
     return rounds.global_material_demand(current_round_dashboard(spark, folder))
 
 
 def approx_series_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct series and countries per forecast round."""
     i = Inputs(spark, folder)
     return rounds.approx_series_counts(i.model().clean_indicators, i.workbooks)
 
 
 def approx_growth_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate growth percentiles per region and year over final workbooks."""
     i = Inputs(spark, folder)
     return rounds.approx_growth_quantiles(i.model().steel_dashboard, i.workbooks)
 
@@ -275,36 +332,44 @@ def approx_growth_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest reported steel output per country and year."""
     return history.latest_history(Inputs(spark, folder).history)
 
 
 def history_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Change between the first and latest report per country and year."""
     return history.history_revisions(Inputs(spark, folder).history)
 
 
 def history_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Year-on-year change and growth of the latest reported output."""
     return history.history_growth(latest_history(spark, folder))
 
 
 def fit_indicator_regressions(spark: SparkSession, folder: str) -> DataFrame:
+    """Least-squares line and correlation from each series to reported output."""
     i = Inputs(spark, folder)
     return history.fit_indicator_regressions(i.model().clean_indicators, history.latest_history(i.history))
 
 
 def select_best_indicator(spark: SparkSession, folder: str) -> DataFrame:
+    """The best-correlated series per workbook and country, as a parameter row."""
     return history.select_best_indicator(fit_indicator_regressions(spark, folder))
 
 
 def parameter_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed parameters against those refitted from the workbook's own data."""
     return history.parameter_drift(_m(spark, folder).clean_parameters, select_best_indicator(spark, folder))
 
 
 def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Bias and errors of dashboard forecasts against reported output per method."""
     i = Inputs(spark, folder)
     return history.forecast_backtest(i.model().steel_dashboard, history.latest_history(i.history))
 
 
 def forecast_vs_actual(spark: SparkSession, folder: str) -> DataFrame:
+    """Each forecast for a reported year with the latest reported output and its error."""
     i = Inputs(spark, folder)
     return history.forecast_vs_actual(i.model().steel_dashboard, history.latest_history(i.history))
 

@@ -218,6 +218,31 @@ def fallback_by_flag(parameters: DataFrame, settings: Settings = DEFAULT) -> Dat
     return placeholder_forecast(parameters, F.col("swip_flag") == C.FALLBACK_ROUTE, settings)
 
 
+def swip_index_forecast(parameters: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """A growth-indexed fallback for countries the sheet flags as ``SWIP``, instead of a flat value.
+
+    The sheets carry no separate index series, so the index is built from what the flagged row
+    states: the placeholder level in the placeholder year, compounded by the row's growth rate
+    (``cagr``) for every horizon year, ``level * (1 + cagr) ^ (year - base_year)``. A row without a
+    growth rate stays at the placeholder level. One row per flagged row with a country and year.
+    """
+    lo, hi = settings.horizon
+    chosen = parameters.where((F.col("swip_flag") == C.FALLBACK_ROUTE) & F.col("country").isNotNull())
+    years = chosen.select(
+        "workbook_id", "country", "cagr", F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("year")
+    )
+    rate = F.coalesce(F.col("cagr").cast("double"), F.lit(0.0))
+    level = F.lit(float(settings.fallback_value)) * F.pow(F.lit(1.0) + rate, F.col("year") - F.lit(settings.fallback_year))
+    return years.select(
+        "workbook_id",
+        "country",
+        "year",
+        level.try_cast(DEC).alias("crude_steel_tons_thousands"),
+        F.lit("SWIP_INDEX").alias("method"),
+        "cagr",
+    )
+
+
 def override_tier(overrides: DataFrame) -> DataFrame:
     """Analyst overrides with a value, exact repeats counted once."""
     return (
@@ -421,6 +446,10 @@ class ForecastModel:
     def fallback_by_flag(self) -> DataFrame:
         return fallback_by_flag(self.clean_parameters, self.settings)
 
+    @cached_property
+    def swip_index_forecast(self) -> DataFrame:
+        return swip_index_forecast(self.clean_parameters, self.settings)
+
     @cached_property
     def manual_tier(self) -> DataFrame:
         return override_tier(self.overrides)

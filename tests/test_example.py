@@ -126,3 +126,13 @@ def test_parts_add_up(model):
 
 def test_parameter_quarantine_is_empty_for_clean_tokens(model):
     assert model.parameter_quarantine.count() == 0
+
+
+def test_swip_index_forecast_compounds_the_stated_growth(model):
+    rows = {(r.country, r.year): r for r in model.swip_index_forecast.collect()}
+    # Germany and Peru are flagged; Peru states no growth rate and stays flat.
+    assert {c for c, _ in rows} == {"Germany", "Peru"}
+    assert len(rows) == 2 * 31
+    assert rows[("Peru", 2003)].crude_steel_tons_thousands == q(1000)
+    assert rows[("Germany", 2023)].crude_steel_tons_thousands == q(1000)
+    assert rows[("Germany", 2030)].crude_steel_tons_thousands == q(1000)
