@@ -197,6 +197,43 @@ def modeled_forecast(indicators: DataFrame, parameters: DataFrame) -> DataFrame:
     )
 
 
+def modeled_from_sheet_rows(rows: DataFrame, parameters: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """:func:`modeled_forecast` computed before the unpivot, from de-duplicated sheet rows.
+
+    Parameters are joined to whole sheet rows (one per series) rather than to their 31 year cells,
+    so the join shuffles about a thirtieth of the rows; the cells are unpivoted and parsed after.
+    The result equals ``modeled_forecast(clean_indicators(...), parameters)``.
+    """
+    params = parameters.where(
+        (F.col("primary_indicator") == C.MODEL_ROUTE)
+        & F.col("slope").isNotNull()
+        & F.col("intercept").isNotNull()
+    ).select("workbook_id", "country", F.col("indicator_used").alias("indicator"), "slope", "intercept")
+    years = [f"y{y}" for y in settings.horizon_years]
+    series = (
+        keep_indicator_rows(rows)
+        .withColumn("country", labels.country_of("location"))
+        .where(labels.keeps_country("country"))
+        .select("workbook_id", "country", "indicator", *years)
+    )
+    joined = series.join(params, ["workbook_id", "country", "indicator"], "inner")
+    long = unpivot_years(joined, ["workbook_id", "country", "slope", "intercept"], settings.horizon_years)
+    value = cells.parse_measure("cell")
+    return (
+        long.withColumn("value", value)
+        .where(F.col("value").isNotNull())
+        .select(
+            "workbook_id",
+            "country",
+            "year",
+            (F.col("slope") * F.col("value") + F.col("intercept")).try_cast(DEC).alias("crude_steel_tons_thousands"),
+            F.lit(C.MODEL_METHOD).alias("method"),
+            "slope",
+            "intercept",
+        )
+    )
+
+
 def placeholder_forecast(parameters: DataFrame, chosen: F.Column, settings: Settings = DEFAULT) -> DataFrame:
     """The fixed placeholder forecast for each chosen parameter row with a country."""
     return parameters.where(chosen & F.col("country").isNotNull()).select(
@@ -409,6 +446,8 @@ class ForecastModel:
         self.overrides = overrides
         self.settings = settings
         self.spark = indicator_sheet.sparkSession
+        # Tables supplied from storage rather than computed here (see ``with_tables``).
+        self._stored: frozenset[str] = frozenset()
 
     # silver
     @cached_property
@@ -436,7 +475,9 @@ class ForecastModel:
     # gold
     @cached_property
     def modeled_forecast(self) -> DataFrame:
-        return modeled_forecast(self.clean_indicators, self.clean_parameters)
+        if "clean_indicators" in self._stored:
+            return modeled_forecast(self.clean_indicators, self.clean_parameters)
+        return modeled_from_sheet_rows(self.sheet_rows, self.clean_parameters, self.settings)
 
     @cached_property
     def fallback_forecast(self) -> DataFrame:
@@ -494,9 +535,10 @@ class ForecastModel:
         """
         copy = ForecastModel(self.indicator_sheet, self.parameter_sheet, self.overrides, self.settings)
         for name, value in self.__dict__.items():
-            if name not in ("indicator_sheet", "parameter_sheet", "overrides", "settings", "spark"):
+            if name not in ("indicator_sheet", "parameter_sheet", "overrides", "settings", "spark", "_stored"):
                 copy.__dict__[name] = value
         copy.__dict__.update(tables)
+        copy._stored = self._stored | frozenset(tables)
         return copy
 
     def for_workbooks(self, workbook_ids: DataFrame) -> "ForecastModel":
