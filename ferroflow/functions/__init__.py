@@ -7,6 +7,7 @@ from ferroflow.functions.cells import (
     correlation_problem,
     grouped_problem,
     is_token,
+    null_tokens,
     parse_correlation,
     parse_grouped,
     parse_measure,
@@ -14,6 +15,7 @@ from ferroflow.functions.cells import (
     parse_share,
     percent_problem,
     share_to_ratio,
+    strict,
     trim_spaces,
 )
 from ferroflow.functions.labels import (
@@ -43,6 +45,7 @@ __all__ = [
     "keeps_parameter_label",
     "label_prefix",
     "matches_keywords",
+    "null_tokens",
     "parse_correlation",
     "parse_grouped",
     "parse_measure",
@@ -51,5 +54,6 @@ __all__ = [
     "percent_problem",
     "sector_of",
     "share_to_ratio",
+    "strict",
     "trim_spaces",
 ]

@@ -49,6 +49,12 @@ def is_token(c, tokens=BASE_TOKENS) -> Column:
     return _col(c).isin(*tokens)
 
 
+def null_tokens(c, tokens=BASE_TOKENS) -> Column:
+    """The cell unchanged, or NULL when it is one of the placeholder tokens."""
+    cell = _col(c)
+    return F.when(~cell.isin(*tokens), cell)
+
+
 def parse_measure(c) -> Column:
     """Read an indicator cell: delete spaces, commas, ``$`` and ``%``, then require a plain number.
 
@@ -74,16 +80,33 @@ def _percent_body(cell: Column) -> Column:
     return trim_spaces(F.replace(cell, F.lit("%"), F.lit("")))
 
 
-def _percent_value(cell: Column) -> Column:
+def _percent_value(cell: Column, bare: str = "fraction") -> Column:
     number = as_number(_percent_body(cell), _EXACT)
-    scaled = F.when(cell.contains("%"), number * F.lit(_PERCENT)).otherwise(number)
+    if bare == "percent":
+        scaled = number * F.lit(_PERCENT)
+    elif bare == "fraction":
+        scaled = F.when(cell.contains("%"), number * F.lit(_PERCENT)).otherwise(number)
+    else:
+        raise ValueError(f"bare must be 'fraction' or 'percent', not {bare!r}")
     return scaled.try_cast(FRAC)
 
 
-def parse_percent(c) -> Column:
-    """Read a growth-rate cell: ``1.5%`` is 0.015, ``0.031`` stays 0.031, negatives allowed."""
+def strict(value: Column, problem: Column, cell: Column, what: str) -> Column:
+    """``value``, but fail the job naming the cell when ``problem`` holds (for strict loads)."""
+    message = F.concat(F.lit(f"unreadable {what} cell: "), F.coalesce(cell, F.lit("NULL")))
+    return F.when(F.coalesce(problem, F.lit(False)), F.raise_error(message)).otherwise(value)
+
+
+def parse_percent(c, bare: str = "fraction", strict_mode: bool = False) -> Column:
+    """Read a growth-rate cell: ``1.5%`` is 0.015, negatives allowed.
+
+    A number without ``%`` is taken as a fraction (``0.031``) with ``bare="fraction"``, or as a
+    percent (``3`` is 0.03) with ``bare="percent"``. With ``strict_mode`` an unreadable cell fails
+    the job instead of becoming NULL.
+    """
     cell = _col(c)
-    return F.when(~is_token(cell), _percent_value(cell))
+    value = F.when(~is_token(cell), _percent_value(cell, bare))
+    return strict(value, percent_problem(cell), cell, "percent") if strict_mode else value
 
 
 def percent_problem(c) -> Column:
@@ -92,10 +115,11 @@ def percent_problem(c) -> Column:
     return cell.isNotNull() & ~is_token(cell) & ~_percent_body(cell).rlike(NUMBER_PATTERN)
 
 
-def parse_correlation(c) -> Column:
+def parse_correlation(c, bare: str = "fraction", strict_mode: bool = False) -> Column:
     """Read a correlation cell like a growth rate, except that any cell holding ``-`` is NULL."""
     cell = _col(c)
-    return F.when(~is_token(cell) & ~cell.contains("-"), _percent_value(cell))
+    value = F.when(~is_token(cell) & ~cell.contains("-"), _percent_value(cell, bare))
+    return strict(value, correlation_problem(cell), cell, "correlation") if strict_mode else value
 
 
 def correlation_problem(c) -> Column:
@@ -107,10 +131,11 @@ def _grouped_body(cell: Column) -> Column:
     return trim_spaces(F.replace(cell, F.lit(","), F.lit("")))
 
 
-def parse_grouped(c) -> Column:
+def parse_grouped(c, strict_mode: bool = False) -> Column:
     """Read a coefficient written with thousands commas, such as ``1,250.5`` or ``-250.5``."""
     cell = _col(c)
-    return F.when(~is_token(cell), as_number(_grouped_body(cell), DEC))
+    value = F.when(~is_token(cell), as_number(_grouped_body(cell), DEC))
+    return strict(value, grouped_problem(cell), cell, "coefficient") if strict_mode else value
 
 
 def grouped_problem(c) -> Column:

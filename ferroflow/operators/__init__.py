@@ -3,14 +3,18 @@
 from ferroflow.operators.combine import (
     all_not_null,
     exclude_keys,
+    join_facts,
+    join_with_default,
     key_set,
     lookup_table,
     map_to_group,
     merge_by_priority,
+    ordered,
+    union_all,
 )
 from ferroflow.operators.dedup import collapse_copies, first_copies, latest_per_key
 from ferroflow.operators.reshape import pivot_years, unpivot_positions, unpivot_years, year_columns
-from ferroflow.operators.series import change, growth, previous, ratio
+from ferroflow.operators.series import change, growth, previous, ratio, route_by_threshold
 
 __all__ = [
     "all_not_null",
@@ -19,14 +23,19 @@ __all__ = [
     "first_copies",
     "exclude_keys",
     "growth",
+    "join_facts",
+    "join_with_default",
     "key_set",
     "latest_per_key",
     "lookup_table",
     "map_to_group",
     "merge_by_priority",
+    "ordered",
     "pivot_years",
     "previous",
     "ratio",
+    "route_by_threshold",
+    "union_all",
     "unpivot_positions",
     "unpivot_years",
     "year_columns",

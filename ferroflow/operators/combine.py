@@ -66,3 +66,30 @@ def all_not_null(cols: Sequence[str]) -> Column:
     for c in cols:
         cond = cond & F.col(c).isNotNull()
     return cond
+
+
+def join_with_default(df: DataFrame, other: DataFrame, keys: Sequence[str], defaults: dict) -> DataFrame:
+    """Left equi-join that fills the joined columns with ``defaults`` where nothing matched."""
+    joined = df.join(other, list(keys), "left")
+    return joined.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()})
+
+
+def join_facts(base: DataFrame, others: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Chain left equi-joins of several fact tables onto ``base``; missing measures stay NULL."""
+    out = base
+    for other in others:
+        out = out.join(other, list(keys), "left")
+    return out
+
+
+def union_all(dfs: Sequence[DataFrame]) -> DataFrame:
+    """Bag union by column name."""
+    out = dfs[0]
+    for df in dfs[1:]:
+        out = out.unionByName(df)
+    return out
+
+
+def ordered(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Ascending presentation order with NULLs last; use only on final, small outputs."""
+    return df.orderBy(*[F.col(k).asc_nulls_last() for k in keys])

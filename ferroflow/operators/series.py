@@ -27,3 +27,9 @@ def growth(value: str, prev: Column) -> Column:
 def ratio(num: Column, den: Column) -> Column:
     """``num / den`` as a double when ``den`` is above 0, else NULL."""
     return F.when(den > 0, num.cast("double") / den.cast("double"))
+
+
+def route_by_threshold(value, threshold, above: str, below: str) -> Column:
+    """``above`` when ``value`` is at least ``threshold``, else ``below`` (also for NULL)."""
+    v = F.col(value) if isinstance(value, str) else value
+    return F.when(v >= F.lit(threshold), F.lit(above)).otherwise(F.lit(below))

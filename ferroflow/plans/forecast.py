@@ -11,6 +11,7 @@ Gold: ``modeled_forecast``, ``fallback_forecast``, ``crude_forecast``, ``furnace
 
 from __future__ import annotations
 
+from decimal import Decimal
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -21,12 +22,13 @@ from ferroflow.config import DEC, DEFAULT, FRAC, Settings
 from ferroflow.functions import cells, labels
 from ferroflow.operators import (
     first_copies,
+    join_with_default,
     lookup_table,
     map_to_group,
     merge_by_priority,
     unpivot_years,
 )
-from ferroflow.operators.series import change, growth, previous
+from ferroflow.operators.series import change, growth, previous, route_by_threshold
 from ferroflow.sources.tables import bind_by_position
 
 KEY = ["workbook_id", "country", "year"]
@@ -110,9 +112,9 @@ def clean_parameters(parameter_sheet: DataFrame, settings: Settings = DEFAULT) -
         cells.parse_grouped("slope").alias("slope"),
         cells.parse_grouped("intercept").alias("intercept"),
         cells.parse_percent("cagr").alias("cagr"),
-        F.when(corr >= F.lit(settings.correlation_threshold), F.lit(C.MODEL_ROUTE))
-        .otherwise(F.lit(C.FALLBACK_ROUTE))
-        .alias("primary_indicator"),
+        route_by_threshold(corr, settings.correlation_threshold, C.MODEL_ROUTE, C.FALLBACK_ROUTE).alias(
+            "primary_indicator"
+        ),
         F.col("swip").alias("swip_flag"),
     )
 
@@ -316,8 +318,8 @@ def furnace_split(crude: DataFrame, ratios: DataFrame) -> DataFrame:
     rounded and ``bof`` is the remainder, so the parts add up exactly.
     """
     shares = ratios.select("workbook_id", "country", "year", "eaf_ratio")
-    joined = crude.join(shares, KEY, "left").withColumn(
-        "eaf_ratio", F.coalesce(F.col("eaf_ratio"), F.lit(0).cast(FRAC))
+    joined = join_with_default(crude, shares, KEY, {"eaf_ratio": Decimal("0")}).withColumn(
+        "eaf_ratio", F.col("eaf_ratio").cast(FRAC)
     )
     eaf = (F.col("crude_steel_tons_thousands") * F.col("eaf_ratio")).try_cast(DEC)
     return (

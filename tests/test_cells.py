@@ -102,3 +102,13 @@ def test_parameter_labels_and_keywords(spark):
 
 def test_tokens_are_exact(spark):
     assert apply(spark, list(BASE_TOKENS) + [" n/a", "N/A"], cells.is_token) == [True] * len(BASE_TOKENS) + [False, False]
+
+
+def test_bare_percent_and_strict_modes(spark):
+    assert apply(spark, ["3", "1.5%", "0.5"], lambda c: cells.parse_percent(c, bare="percent")) == [
+        f8("0.03"), f8("0.015"), f8("0.005")]
+    assert apply(spark, ["#REF!", "n/a", "7"], cells.null_tokens) == [None, None, "7"]
+    ok = apply(spark, ["1,000", "#REF!", None], lambda c: cells.parse_grouped(c, strict_mode=True))
+    assert ok == [d(1000), None, None]
+    with pytest.raises(Exception, match="unreadable coefficient cell: #DIV/0!"):
+        apply(spark, ["1,000", "#DIV/0!"], lambda c: cells.parse_grouped(c, strict_mode=True))
