@@ -202,7 +202,7 @@ def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
 def missing_ratio_report(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast years split as all basic-oxygen output for lack of a furnace share."""
     m = _m(spark, folder)
-    return reports.missing_ratio_report(m.crude_forecast, m.clean_eaf_ratios)
+    return reports.missing_ratio_report(m.crude_forecast, m.clean_eaf_ratios, DEFAULT.horizon[0])
 
 
 def unmapped_countries(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,11 +14,12 @@ from ferroflow.operators.combine import (
 )
 from ferroflow.operators.dedup import collapse_copies, first_copies, latest_per_key
 from ferroflow.operators.reshape import pivot_years, unpivot_positions, unpivot_years, year_columns
-from ferroflow.operators.series import change, growth, previous, ratio, route_by_threshold
+from ferroflow.operators.series import change, distinct_years, growth, previous, ratio, route_by_threshold
 
 __all__ = [
     "all_not_null",
     "change",
+    "distinct_years",
     "collapse_copies",
     "first_copies",
     "exclude_keys",

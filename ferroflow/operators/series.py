@@ -33,3 +33,14 @@ def route_by_threshold(value, threshold, above: str, below: str) -> Column:
     """``above`` when ``value`` is at least ``threshold``, else ``below`` (also for NULL)."""
     v = F.col(value) if isinstance(value, str) else value
     return F.when(v >= F.lit(threshold), F.lit(above)).otherwise(F.lit(below))
+
+
+def distinct_years(year: Column, first_year: int) -> Column:
+    """Exact count of distinct years in a group whose years lie within 53 years of ``first_year``.
+
+    Each year sets one bit of a 64-bit mask combined with ``bit_or``, a fixed-width hash
+    aggregate, so no second distinct-aggregation stage is needed. (Powers of two up to 2^53 are
+    exact in a double.)
+    """
+    bit = F.pow(F.lit(2.0), year - F.lit(first_year)).cast("bigint")
+    return F.coalesce(F.bit_count(F.bit_or(bit)).cast("bigint"), F.lit(0).cast("bigint"))

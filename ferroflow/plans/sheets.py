@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ferroflow.config import DEFAULT, SHEET_YEARS, Settings
 from ferroflow.functions import cells, labels
-from ferroflow.operators import first_copies, unpivot_positions, unpivot_years
+from ferroflow.operators import distinct_years, first_copies, unpivot_positions, unpivot_years
 
 KINDS = ("missing", "token", "number", "range", "other")
 HOURS = 3600 * 1_000_000
@@ -177,12 +177,12 @@ def indicator_catalog(indicator_sheet: DataFrame, indicators: DataFrame) -> Data
     )
 
 
-def series_coverage(indicators: DataFrame) -> DataFrame:
+def series_coverage(indicators: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """First and last usable year, years covered and gaps per workbook series."""
     agg = indicators.groupBy("workbook_id", "country", "indicator", "sector").agg(
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),
-        F.count_distinct("year").alias("years"),
+        distinct_years(F.col("year"), settings.horizon[0]).alias("years"),
         F.count(F.lit(1)).alias("rows"),
     )
     return agg.select(
