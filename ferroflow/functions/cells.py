@@ -19,6 +19,7 @@ from ferroflow.config import (
     MEASURE_STRIP,
     NUMBER_PATTERN,
     RANGE_PATTERN,
+    ZERO_PATTERN,
     WIDE_TOKENS,
 )
 
@@ -39,9 +40,11 @@ def trim_spaces(c) -> Column:
 def as_number(text: Column, dtype: str = DEC) -> Column:
     """``text`` as a decimal when it is a plain number that fits ``dtype``; NULL otherwise.
 
-    Extra decimals round half away from zero.
+    Extra decimals round half away from zero. A zero with a large exponent (``0E38``) is zero:
+    Spark's cast rejects it as too wide, so that case is caught after a failed cast.
     """
-    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast(dtype))
+    zero = F.when(text.rlike(ZERO_PATTERN), F.lit(0).cast(dtype))
+    return F.when(text.rlike(NUMBER_PATTERN), F.coalesce(text.try_cast(dtype), zero))
 
 
 def is_token(c, tokens=BASE_TOKENS) -> Column:
