@@ -273,6 +273,13 @@ def override_impact(spark: SparkSession, folder: str) -> DataFrame:
     return overrides.override_impact(m.crude_forecast, m.modeled_forecast, m.fallback_forecast)
 
 
+def override_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Override entries, re-entries and rejections per analyst and forecast round."""
+    i = Inputs(spark, folder)
+    validated = ingest.validate_overrides(i.overrides, i.workbooks, DEFAULT.horizon)
+    return overrides.override_audit(validated, i.workbooks)
+
+
 # ---------------------------------------------------------------- rounds and scenarios
 
 

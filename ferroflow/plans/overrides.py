@@ -71,3 +71,22 @@ def override_impact(crude: DataFrame, modeled: DataFrame, fallback: DataFrame) -
         F.coalesce("replaced_fallback", zero).alias("replaced_fallback"),
         "model_low", "model_high",
     )
+
+
+def override_audit(validated: DataFrame, workbooks: DataFrame) -> DataFrame:
+    """Per analyst and forecast round: override entries, re-entered values and rejected entries.
+
+    Reads the output of ``validate_overrides``; entries of unknown workbooks count under a NULL
+    round. ``superseded`` entries were later re-entered for the same key; ``rejected`` entries have
+    a validation problem.
+    """
+    rounds = workbooks.select("workbook_id", "forecast_round")
+    rows = validated.join(rounds, "workbook_id", "left")
+    return rows.groupBy("entered_by", "forecast_round").agg(
+        F.count(F.lit(1)).alias("entries"),
+        F.count_distinct("workbook_id").alias("workbooks"),
+        F.count_if(F.col("superseded")).alias("superseded"),
+        F.count_if(F.col("problem").isNotNull()).alias("rejected"),
+        F.min("entered_at").alias("first_entered_at"),
+        F.max("entered_at").alias("last_entered_at"),
+    )

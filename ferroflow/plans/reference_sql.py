@@ -84,6 +84,7 @@ READS: dict[str, tuple[str, ...]] = {
         "crude_forecast", "furnace_split", "raw_material_demand", "steel_dashboard",
     ),
     "publish_roundtrip": ("publish_forecast_tables",),
+    "override_audit": ("validate_overrides",),
 }
 
 
