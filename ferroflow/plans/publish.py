@@ -37,8 +37,12 @@ LAYERS = {
     "steel_dashboard": "marts",
 }
 QUARANTINES = {"parameter_quarantine": "silver", "dashboard_quarantine": "marts"}
+# Working tables stored on the way: the earliest copy of every sheet row, which both the indicator
+# and the furnace-share tables are built from, so the sheet is de-duplicated once per publish.
+WORKING = {"sheet_rows": "bronze"}
 # Build order: each step only reads tables stored by earlier steps.
 STEPS = (
+    ("sheet_rows",),
     ("clean_indicators", "clean_parameters", "clean_eaf_ratios", "parameter_quarantine"),
     ("modeled_forecast", "fallback_forecast"),
     ("crude_forecast",),
@@ -49,7 +53,7 @@ SUMMARY_SCHEMA = "layer string, table_name string, rows bigint"
 
 
 def _layer(name: str) -> str:
-    return LAYERS.get(name) or QUARANTINES[name]
+    return LAYERS.get(name) or QUARANTINES.get(name) or WORKING[name]
 
 
 def publish_forecast_tables(model: ForecastModel, root: str) -> DataFrame:
@@ -58,7 +62,7 @@ def publish_forecast_tables(model: ForecastModel, root: str) -> DataFrame:
     Returns one row per stored model table with its layer and stored row count.
     """
     spark = model.spark
-    schemas = {n: getattr(model, n).schema for n in (*LAYERS, *QUARANTINES)}
+    schemas = {n: getattr(model, n).schema for n in (*LAYERS, *QUARANTINES, *WORKING)}
     for step in STEPS:
         for name in step:
             write_table(getattr(model, name), root, _layer(name), name)
