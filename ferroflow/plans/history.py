@@ -82,10 +82,8 @@ def fit_indicator_regressions(indicators: DataFrame, latest: DataFrame, min_poin
     points = indicators.select(
         "workbook_id", "row_no", "country", "indicator", "sector", "year", F.col("value").cast("double").alias("x")
     ).join(y, ["country", "year"], "inner")
-    agg = points.groupBy("workbook_id", "row_no").agg(
-        F.any_value("country").alias("country"),
-        F.any_value("indicator").alias("indicator"),
-        F.any_value("sector").alias("sector"),
+    # Country, indicator and sector belong to the sheet row, so grouping by them changes no group.
+    agg = points.groupBy("workbook_id", "row_no", "country", "indicator", "sector").agg(
         F.count(F.lit(1)).alias("points"),
         F.covar_pop("x", "y").alias("_cxy"),
         F.var_pop("x").alias("_vx"),
