@@ -162,6 +162,54 @@ def stream_cell_quality(
     return _start(writer, trigger_once)
 
 
+DASHBOARD_INPUTS = ("indicator_sheet", "parameter_sheet", "steel_overrides")
+
+
+def _block(col: str = "workbook_id", block: int = DEFAULT_BLOCK):
+    return F.floor(F.col(col) / F.lit(block)).cast("bigint")
+
+
+def _superset_schema(names) -> list[tuple[str, str]]:
+    """All columns of the named delivered tables, each once (shared names share a type)."""
+    seen: dict[str, str] = {}
+    for name in names:
+        for part in SCHEMAS[name].split(", "):
+            col, dtype = part.split(" ", 1)
+            seen.setdefault(col, dtype)
+    return list(seen.items())
+
+
+def _tagged_union(spark: SparkSession, landings: dict[str, str], names, files_per_batch: int | None) -> DataFrame:
+    """One stream of rows from several landing folders, tagged with their table, in one schema."""
+    columns = _superset_schema(names)
+    out = None
+    for name in names:
+        src = read_deliveries(spark, name, landings[name], files_per_batch)
+        own = set(src.columns)
+        row = src.select(
+            F.lit(name).alias("_table"),
+            *[F.col(c) if c in own else F.lit(None).cast(t).alias(c) for c, t in columns],
+        )
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
+def keep_batch(rows: DataFrame, bronze: str, batch_id: int, block: int = DEFAULT_BLOCK) -> None:
+    """Append one batch's delivered rows to a bronze store partitioned by workbook block and batch."""
+    out = rows.withColumns({BUCKET_COL: _block(block=block), "batch_id": F.lit(batch_id)})
+    _write_batch(out, bronze, [BUCKET_COL, "batch_id"])
+
+
+def read_blocks(spark: SparkSession, bronze: str, schema: str, blocks, upto_batch: int) -> DataFrame:
+    """Rows kept so far for the given workbook blocks only (partition pruning on the block)."""
+    full = f"{schema}, {BUCKET_COL} bigint, batch_id int"
+    if not blocks or not _exists(spark, bronze):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(full).parquet(bronze)
+    rows = rows.where(F.col(BUCKET_COL).isin(blocks) & (F.col("batch_id") <= upto_batch))
+    return rows.drop(BUCKET_COL, "batch_id")
+
+
 def stream_dashboard_refresh(
     spark: SparkSession,
     landings: dict[str, str],
@@ -170,31 +218,40 @@ def stream_dashboard_refresh(
     settings: Settings = DEFAULT,
     files_per_batch: int | None = None,
     trigger_once: bool = True,
+    block: int = DEFAULT_BLOCK,
 ) -> StreamingQuery:
     """Keep the stored dashboard current: each batch recomputes the workbooks it touched.
 
     ``landings`` maps ``indicator_sheet``, ``parameter_sheet`` and ``steel_overrides`` to their
-    landing folders. A touched workbook is recomputed from everything that has landed for it so
-    far, so rows arriving late for a workbook already shown are folded in.
+    landing folders, read as one tagged stream so batches are applied in order. Each batch's rows
+    are kept in a bronze store partitioned by workbook block; a touched workbook is recomputed from
+    everything kept for its block so far, so rows arriving late for a workbook already shown are
+    folded in, and a batch reads only the blocks it touches.
     """
-    touched = None
-    for name in ("indicator_sheet", "parameter_sheet", "steel_overrides"):
-        ids = read_deliveries(spark, name, landings[name], files_per_batch).select("workbook_id")
-        touched = ids if touched is None else touched.unionByName(ids)
+    stream = _tagged_union(spark, landings, DASHBOARD_INPUTS, files_per_batch)
+    bronze = {n: f"{checkpoint}/bronze/{n}" for n in DASHBOARD_INPUTS}
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        ids = batch.distinct()
-        landed = {n: session.read.schema(SCHEMAS[n]).parquet(p) for n, p in landings.items()}
+        batch = batch.persist()
+        for name in DASHBOARD_INPUTS:
+            cols = [c.split(" ", 1)[0] for c in SCHEMAS[name].split(", ")]
+            keep_batch(batch.where(F.col("_table") == name).select(*cols), bronze[name], batch_id, block)
+        touched = batch.select("workbook_id").distinct()
+        blocks = [r[0] for r in touched.select(_block(block=block).alias("b")).distinct().collect()]
+        batch.unpersist()
+        if not blocks:
+            return
+        landed = {n: read_blocks(session, bronze[n], SCHEMAS[n], blocks, batch_id) for n in DASHBOARD_INPUTS}
         model = ForecastModel(
             landed["indicator_sheet"], landed["parameter_sheet"], landed["steel_overrides"], settings
-        ).for_workbooks(ids)
+        ).for_workbooks(touched)
         upsert_rows(
             session, model.steel_dashboard, root, "marts", "steel_dashboard", ["workbook_id"],
-            f"{checkpoint}/staging/{batch_id}", replaced=ids,
+            f"{checkpoint}/staging/{batch_id}", replaced=touched, block=block,
         )
 
-    writer = touched.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
     return _start(writer, trigger_once)
 
 
@@ -213,30 +270,46 @@ def stream_override_apply(
     settings: Settings = DEFAULT,
     files_per_batch: int | None = None,
     trigger_once: bool = True,
+    block: int = DEFAULT_BLOCK,
 ) -> StreamingQuery:
     """Apply analyst overrides to the stored crude forecast as they are entered.
 
     Modeled and fallback tiers come from the stored gold tables. The stored crude forecast starts
-    as their merge; each batch recomputes the keys its overrides touch from every override landed
-    so far for those keys and replaces just those keys' rows.
+    as their merge; each batch keeps its override rows in a bronze store partitioned by workbook
+    block, recomputes the keys it touches from every override kept for those keys, and replaces
+    just those keys' rows. A batch reads only the workbook blocks it touches.
     """
-    modeled = read_stored(spark, root, "gold", "modeled_forecast")
-    fallback = read_stored(spark, root, "gold", "fallback_forecast")
+    stored = {
+        n: read_stored(spark, root, "gold", n) for n in ("modeled_forecast", "fallback_forecast")
+    }
     if not table_exists(spark, root, "gold", "crude_forecast"):
         empty = spark.createDataFrame([], SCHEMAS["steel_overrides"]).select(*KEY, "crude_steel_tons_thousands")
-        write_table(crude_forecast(empty, modeled, fallback, settings), root, "gold", "crude_forecast")
+        crude = crude_forecast(empty, stored["modeled_forecast"], stored["fallback_forecast"], settings)
+        write_table(crude, root, "gold", "crude_forecast", block)
     entered = read_deliveries(spark, "steel_overrides", landing, files_per_batch)
+    bronze = f"{checkpoint}/bronze/steel_overrides"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        keys = batch.select(*KEY).distinct()
-        landed = session.read.schema(SCHEMAS["steel_overrides"]).parquet(landing)
-        manual = _null_safe_semi(landed.dropDuplicates(), keys)
+        keep_batch(batch, bronze, batch_id, block)
+        keys = batch.select(*KEY).distinct().persist()
+        blocks = [r[0] for r in keys.select(_block(block=block).alias("b")).distinct().collect()]
+        if not blocks:
+            keys.unpersist()
+            return
+        kept = read_blocks(session, bronze, SCHEMAS["steel_overrides"], blocks, batch_id)
+        manual = _null_safe_semi(kept.dropDuplicates(), keys)
         manual = manual.where(F.col("crude_steel_tons_thousands").isNotNull()).select(*KEY, "crude_steel_tons_thousands")
-        rows = crude_forecast(manual, _null_safe_semi(modeled, keys), _null_safe_semi(fallback, keys), settings)
+        tiers = {}
+        for name, df in stored.items():
+            pruned = df.where(_block(block=block).isin(blocks)) if BUCKET_COL not in df.columns else df
+            tiers[name] = _null_safe_semi(pruned, keys)
+        rows = crude_forecast(manual, tiers["modeled_forecast"], tiers["fallback_forecast"], settings)
         upsert_rows(
-            session, rows, root, "gold", "crude_forecast", KEY, f"{checkpoint}/staging/{batch_id}", replaced=keys
+            session, rows, root, "gold", "crude_forecast", KEY, f"{checkpoint}/staging/{batch_id}",
+            replaced=keys, block=block,
         )
+        keys.unpersist()
 
     writer = entered.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
     return _start(writer, trigger_once)
