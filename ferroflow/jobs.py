@@ -389,3 +389,10 @@ def export_dashboard_by_round(spark: SparkSession, folder: str) -> DataFrame:
     from ferroflow.sources.store import new_scratch
 
     return rounds.export_dashboard_by_round(current_round_dashboard(spark, folder), new_scratch(spark, "dashboard-export"))
+
+
+def round_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Bias and errors of each round's current forecasts against reported output, per scenario."""
+    i = Inputs(spark, folder)
+    current = rounds.current_round_dashboard(i.model().steel_dashboard, rounds.select_current_workbooks(i.workbooks))
+    return history.round_accuracy(current, history.latest_history(i.history))

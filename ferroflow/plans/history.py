@@ -170,3 +170,22 @@ def forecast_backtest(dashboard: DataFrame, latest: DataFrame) -> DataFrame:
         F.avg(F.abs(err)).alias("mae"),
         F.avg(ape).alias("mape"),
     )
+
+
+def round_accuracy(current_rows: DataFrame, latest: DataFrame) -> DataFrame:
+    """Accuracy of each round's current forecasts for years already reported, per scenario.
+
+    ``current_rows`` are dashboard rows labelled with round and scenario; each is paired with the
+    latest reported output of its country and year. Errors are forecast minus reported.
+    """
+    actual = latest.select("country", "year", F.col("crude_steel_kt").alias("actual"))
+    pairs = current_rows.join(actual, ["country", "year"], "inner")
+    err = (F.col("crude_steel_tons_thousands") - F.col("actual")).cast("double")
+    ape = F.when(F.col("actual") > 0, F.abs(err) / F.col("actual").cast("double"))
+    return pairs.groupBy("forecast_round", "scenario").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("country").alias("countries"),
+        F.avg(err).alias("bias"),
+        F.avg(F.abs(err)).alias("mae"),
+        F.avg(ape).alias("mape"),
+    )

@@ -85,6 +85,7 @@ READS: dict[str, tuple[str, ...]] = {
     ),
     "publish_roundtrip": ("publish_forecast_tables",),
     "override_audit": ("validate_overrides",),
+    "round_accuracy": ("current_round_dashboard", "latest_history"),
 }
 
 
