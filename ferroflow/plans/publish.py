@@ -24,7 +24,6 @@ from ferroflow.sources.store import (
     write_table,
 )
 
-SILVER = ("clean_indicators", "clean_parameters", "clean_eaf_ratios")
 LAYERS = {
     "clean_indicators": "silver",
     "clean_parameters": "silver",
