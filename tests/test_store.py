@@ -123,3 +123,41 @@ def test_validate_overrides_first_problem_and_superseded(spark):
     assert ("Peru", 2025, "3.000000", 5, "unknown_workbook", False) in problems
     assert ("Peru", 2025, "1.000000", 1, None, True) in problems
     assert ("Peru", 2025, "2.000000", 1, None, False) in problems
+
+
+def test_refresh_survives_a_stop_midway(spark, data_dir, scratch, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from ferroflow.plans.forecast import ForecastModel
+
+    model = Inputs(spark, str(data_dir / "sf0.01")).model()
+    times = publish.delivery_times(model).select(F.unix_micros("t").alias("t"))
+    cut = int(times.approxQuantile("t", [0.6], 0.0)[0])
+    early = ForecastModel(
+        model.indicator_sheet.where(F.unix_micros("loaded_at") <= cut),
+        model.parameter_sheet.where(F.unix_micros("loaded_at") <= cut),
+        model.overrides.where(F.unix_micros("entered_at") <= cut),
+    )
+    root = f"{scratch}/stop"
+    publish.refresh_changed_workbooks(early, root)
+
+    # Stop the incremental run after four tables have been replaced.
+    real = publish.upsert_rows
+    calls = {"n": 0}
+
+    def stopping(*args, **kwargs):
+        if calls["n"] == 4:
+            raise RuntimeError("stopped")
+        calls["n"] += 1
+        return real(*args, **kwargs)
+
+    monkeypatch.setattr(publish, "upsert_rows", stopping)
+    with pytest.raises(RuntimeError, match="stopped"):
+        publish.refresh_changed_workbooks(model, root)
+    monkeypatch.setattr(publish, "upsert_rows", real)
+
+    stored = publish.refresh_changed_workbooks(model, root)
+    assert publish.stored_equals(model.steel_dashboard, stored)
+    for name, layer in publish.LAYERS.items():
+        table = read_stored(spark, root, layer, name, getattr(model, name).schema)
+        assert publish.stored_equals(getattr(model, name), table), name
