@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ferroflow.config import SUM_DEC
+from ferroflow.sources.store import shared_root
 from ferroflow.operators.series import ratio
 from ferroflow.plans.forecast import DASHBOARD_COLUMNS
 
@@ -94,26 +95,52 @@ def scenario_spread(current_rows: DataFrame) -> DataFrame:
     )
 
 
-def exact_median(df: DataFrame, groups: list[str], value: str) -> DataFrame:
+def exact_median(df: DataFrame, groups: list[str], value: str, buckets: int = 64, accuracy: int = 10000) -> DataFrame:
     """Exact median per group as a double, plus count, minimum and maximum.
 
-    Equal values are first combined per group (map-side), then a running count over the sorted
-    distinct values finds the middle positions. No group's values are gathered into one list.
+    A group may be very large, so its values are never ranked in one place: sketch-based quantile
+    edges split each group into ``buckets`` value ranges, per-bucket counts locate the one or two
+    buckets holding the middle positions, and only those buckets' distinct values are ranked. The
+    result is exact whatever the sketch's error, which only changes bucket sizes. Group columns
+    must not be NULL. The narrow input (groups and value) is checkpointed once to the shared
+    checkpoint folder, so the several passes read it instead of recomputing its lineage.
     """
-    counted = df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_c"))
-    by_value = Window.partitionBy(*groups).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*groups)
-    ranked = counted.withColumn("_cum", F.sum("_c").over(by_value)).withColumn("_n", F.sum("_c").over(whole))
-    lo_pos = F.floor((F.col("_n") + 1) / 2)
-    hi_pos = F.floor(F.col("_n") / 2) + 1
-    agg = ranked.groupBy(*groups).agg(
-        F.max("_n").alias("n"),
-        F.min(F.when(F.col("_cum") >= lo_pos, F.col(value))).alias("_lo"),
-        F.min(F.when(F.col("_cum") >= hi_pos, F.col(value))).alias("_hi"),
-        F.min(value).alias("low"),
-        F.max(value).alias("high"),
+    v = F.col(value)
+    shared_root(df.sparkSession)
+    df = df.select(*groups, value).checkpoint(eager=True)
+    stats = df.groupBy(*groups).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min(v).alias("low"),
+        F.max(v).alias("high"),
+        F.percentile_approx(v, [i / buckets for i in range(1, buckets)], accuracy).alias("_edges"),
     )
-    return agg.withColumn("median", ((F.col("_lo") + F.col("_hi")) / 2).cast("double")).drop("_lo", "_hi")
+    # Bucket of a value: how many edges lie strictly below it (edges are non-decreasing).
+    rows = df.select(*groups, value).join(stats.select(*groups, "_edges"), groups)
+    rows = rows.withColumn("_b", F.size(F.filter("_edges", lambda e: e < v))).drop("_edges")
+    counted = rows.groupBy(*groups, "_b", value).agg(F.count(F.lit(1)).alias("_c"))
+    per_bucket = counted.groupBy(*groups, "_b").agg(F.sum("_c").alias("_in"))
+    running = Window.partitionBy(*groups).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+    per_bucket = per_bucket.withColumn("_before", F.sum("_in").over(running) - F.col("_in"))
+    lo_pos = F.floor((F.col("n") + 1) / 2)
+    hi_pos = F.floor(F.col("n") / 2) + 1
+
+    def holds(pos: F.Column) -> F.Column:
+        return (F.col("_before") < pos) & (pos <= F.col("_before") + F.col("_in"))
+
+    targets = (
+        per_bucket.join(stats.select(*groups, "n"), groups)
+        .where(holds(lo_pos) | holds(hi_pos))
+        .select(*groups, "_b", "_before", "n")
+    )
+    band = counted.join(targets, [*groups, "_b"])
+    within = Window.partitionBy(*groups, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    band = band.withColumn("_pos", F.col("_before") + F.sum("_c").over(within))
+    middle = band.groupBy(*groups).agg(
+        F.min(F.when(F.col("_pos") >= lo_pos, v)).alias("_lo"),
+        F.min(F.when(F.col("_pos") >= hi_pos, v)).alias("_hi"),
+    )
+    out = stats.drop("_edges").join(middle, groups)
+    return out.withColumn("median", ((F.col("_lo") + F.col("_hi")) / 2).cast("double")).drop("_lo", "_hi")
 
 
 def consensus_forecast(dashboard: DataFrame, workbooks: DataFrame) -> DataFrame:

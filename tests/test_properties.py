@@ -100,3 +100,19 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
     base = ForecastModel(sheet, params, overrides).steel_dashboard.collect()
     shuffled = ForecastModel(sheet.repartition(7), params.repartition(3), overrides.repartition(5)).steel_dashboard
     assert sorted(base) == sorted(shuffled.collect())
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(-50, 50)), min_size=1, max_size=300))
+def test_exact_median_matches_sorting(spark, rows):
+    from statistics import median
+
+    from ferroflow.plans.rounds import exact_median
+
+    df = spark.createDataFrame(rows, "g string, v int")
+    got = {r.g: (r.n, r.median, r.low, r.high) for r in exact_median(df, ["g"], "v", buckets=4, accuracy=100).collect()}
+    groups = {}
+    for g, v in rows:
+        groups.setdefault(g, []).append(v)
+    want = {g: (len(vs), float(median(vs)), min(vs), max(vs)) for g, vs in groups.items()}
+    assert got == want
