@@ -12,7 +12,7 @@ which texts hang together, so a group of thousands of near copies costs a few li
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -76,22 +76,28 @@ def branches(node: Column) -> Column:
 
 
 def leaves(signed: DataFrame) -> DataFrame:
-    """node, id for every small node that at least two texts reach."""
+    """node, id for every small node that at least two texts reach.
+
+    A crowded node that keeps at least half of the node above it is made of texts much alike, which more
+    branching would not part. It is dealt into parts of bounded size at once. Every tree deals differently,
+    so the parts hang together through the other trees.
+    """
     tokens = signed.select("id", "tokens")
-    at = tokens.select("id", F.explode(F.flatten(F.array(*[branches(F.lit(-tree)) for tree in range(1, TREES + 1)]))).alias("node"))
-    found = None
+    roots = F.flatten(F.array(*[branches(F.lit(-tree)) for tree in range(1, TREES + 1)]))
+    at = tokens.select("id", F.explode(roots).alias("node"), F.lit(None).cast("long").alias("above"))
+    found = []
     for depth in range(1, DEPTH + 1):
-        sizes = at.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
-        here = stored(at.join(sizes, "node"))
-        small = here.where(F.col("size") <= LEAF).select("node", "id")
-        found = small if found is None else found.union(small)
+        sizes = at.groupBy("node").agg(F.count("*").alias("size"), F.max("above").alias("was")).where("size > 1")
+        here = stored(at.join(sizes, "node").select("node", "id", "size", "was"))
+        found.append(here.where(F.col("size") <= LEAF).select("node", "id"))
         crowded = here.where(F.col("size") > LEAF)
         if crowded.isEmpty():
-            return found
-        if depth < DEPTH:
-            at = crowded.join(tokens, "id").select("id", F.explode(branches(F.col("node"))).alias("node"))
-    part = F.pmod(F.xxhash64("node", "id"), F.ceil(2 * F.col("size") / LEAF))
-    return found.union(crowded.select(F.xxhash64("node", part).alias("node"), "id"))
+            break
+        alike = F.coalesce(2 * F.col("size") >= F.col("was"), F.lit(False)) | F.lit(depth == DEPTH)
+        part = F.pmod(F.xxhash64("node", "id"), F.ceil(2 * F.col("size") / LEAF))
+        found.append(crowded.where(alike).select(F.xxhash64("node", part).alias("node"), "id"))
+        at = crowded.where(~alike).join(tokens, "id").select("id", F.explode(branches(F.col("node"))).alias("node"), F.col("size").alias("above"))
+    return reduce(DataFrame.union, found)
 
 
 def likely_pairs(ids: np.ndarray, sketches: np.ndarray) -> list[tuple[int, int]]:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferroflow.llm import language, mixture, nearcopies, nearest, tokens
+from ferroflow.llm import language, mixture, nearcopies, nearest, personal, repeats, tokens
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,3 +50,17 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near copies, and whether it is the one to keep."""
     return nearcopies.group_copies(documents(spark, folder))
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document an earlier document already has, and a digest of the others."""
+    left = repeats.remove_repeats(documents(spark, folder))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document: counts and a digest of what the exact rules find, and all spans."""
+    found = personal.find_personal(documents(spark, folder))
+    sure = F.filter("spans", lambda s: s["sure"])
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["sure"] & (s["kind"] == kind))).cast("long").alias(f"n_{personal.KINDS[kind]}")
+    return found.select("doc_id", *map(count, range(4)), F.sha2(personal.written(sure), 256).alias("base_sha256"), personal.written(F.col("spans")).alias("spans"))
