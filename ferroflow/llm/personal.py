@@ -97,7 +97,8 @@ def candidates(text: Column) -> Column:
     """All spans of a text in order; loose ones only where no certain span overlaps them."""
     none = F.array().cast(f"array<{SPAN}>")
     found = F.flatten(F.array(*[F.when(quick(text) & text.rlike(p), matches(text, p, kind, counts, sure)).otherwise(none) for p, kind, quick, counts, sure in RULES]))
-    return F.array_sort(found)
+    overlapped = lambda s: F.exists(found, lambda t: t["sure"] & (t["start"] < s["stop"]) & (s["start"] < t["stop"]))
+    return F.array_sort(F.when(F.exists(found, lambda s: ~s["sure"]), F.filter(found, lambda s: s["sure"] | ~overlapped(s))).otherwise(found))
 
 
 def votes(span: Column) -> list[Column]:

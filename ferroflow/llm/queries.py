@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferroflow.llm import language, mixture, nearcopies, nearest, personal, repeats, tokens
+from ferroflow.llm import language, mixture, nearcopies, nearest, personal, quality, repeats, tokens
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,3 +64,8 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     sure = F.filter("spans", lambda s: s["sure"])
     count = lambda kind: F.size(F.filter("spans", lambda s: s["sure"] & (s["kind"] == kind))).cast("long").alias(f"n_{personal.KINDS[kind]}")
     return found.select("doc_id", *map(count, range(4)), F.sha2(personal.written(sure), 256).alias("base_sha256"), personal.written(F.col("spans")).alias("spans"))
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How well a model of trusted text predicts every document, and whether it passes for good text."""
+    return quality.judge(documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
