@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder: ``spark.checkpoint.dir``, or what setCheckpointDir was given."""
+    """The session's checkpoint folder (``spark.checkpoint.dir``, or what setCheckpointDir was given).
+
+    Where neither is set, it is a folder in the warehouse, which all executors share too.
+    """
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
-    return folder.rstrip("/")
+    return (folder or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/ferroflow-scratch").rstrip("/")
 
 
 def stored(rows: DataFrame) -> DataFrame:
