@@ -536,9 +536,8 @@ class ForecastModel:
         reads each layer back from storage instead of recomputing it.
         """
         copy = ForecastModel(self.indicator_sheet, self.parameter_sheet, self.overrides, self.settings)
-        for name, value in self.__dict__.items():
-            if name not in ("indicator_sheet", "parameter_sheet", "overrides", "settings", "spark", "_stored"):
-                copy.__dict__[name] = value
+        # Only supplied tables move on: anything derived from the raw sheets must be derived anew.
+        copy.__dict__.update({name: self.__dict__[name] for name in self._stored})
         copy.__dict__.update(tables)
         copy._stored = self._stored | frozenset(tables)
         return copy

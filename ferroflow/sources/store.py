@@ -1,14 +1,13 @@
 """Where jobs keep their tables: a shared folder with one sub-folder per layer and table.
 
 The root is always an argument. ``shared_root`` finds the cluster's shared checkpoint folder
-(``spark.checkpoint.dir``) for jobs that need scratch or state space, and only when that setting is
-absent (local runs and tests) makes a private folder and registers it.
+(``spark.checkpoint.dir``) for jobs that need scratch or state space, or a folder in the warehouse
+where that setting is absent.
 """
 
 from __future__ import annotations
 
 import json
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,15 +26,16 @@ MARK_COL = "_block_marker"
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``, set to a private one only when unset."""
+    """The folder that the driver and all executors share, the same in every session.
+
+    It is the one named by ``spark.checkpoint.dir``, else what the session was told with
+    ``setCheckpointDir``, else a folder in the warehouse, which then also takes checkpoints.
+    """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
-    if not current:
-        current = sc.getConf().get("spark.checkpoint.dir", None)
+    current = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not current:
-        current = tempfile.mkdtemp(prefix="ferroflow-")
-        sc.setCheckpointDir(current)
-        current = sc.getCheckpointDir() or current
+        current = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/ferroflow"
+        sc.setCheckpointDir(f"{current}/checkpoints")
     return current.rstrip("/")
 
 
@@ -64,7 +64,8 @@ def write_table(df: DataFrame, root: str, layer: str, name: str, block: int = DE
     out = with_bucket(df, block) if "workbook_id" in df.columns else df
     writer = out.write.mode("overwrite")
     if BUCKET_COL in out.columns:
-        writer = writer.partitionBy(BUCKET_COL)
+        # Large blocks are split and small ones merged, so a block gets few files whatever the shuffle.
+        writer = out.hint("rebalance", BUCKET_COL).write.mode("overwrite").partitionBy(BUCKET_COL)
     writer.parquet(path)
     return path
 
@@ -139,6 +140,23 @@ def _key_match(left: DataFrame, right: DataFrame, keys) -> F.Column:
     return cond
 
 
+def _pending_path(root: str, layer: str, name: str) -> str:
+    return f"{root.rstrip('/')}/_pending/{layer}/{name}"
+
+
+def finish_swap(spark: SparkSession, root: str, layer: str, name: str, schema: StructType) -> None:
+    """Complete a replacement that stopped while blocks were being swapped in.
+
+    Its new blocks are complete in the staging folder noted before the swap began, while the live table
+    may lack some of them. Without such a note there is nothing to do.
+    """
+    note = _pending_path(root, layer, name)
+    pending = (read_state(spark, note) or {}).get("staging")
+    if pending:
+        replace_buckets(spark.read.schema(stored_schema(schema)).parquet(pending), root, layer, name)
+        write_state(spark, note, {"staging": None})
+
+
 def upsert_rows(
     spark: SparkSession,
     new_rows: DataFrame,
@@ -155,8 +173,11 @@ def upsert_rows(
     Keys match NULL-safely and must include ``workbook_id``. Only the blocks holding those keys are
     rewritten: their new contents are first written in full to ``staging`` and then swapped in by
     dynamic partition overwrite, so the live table is never read and overwritten by one job.
-    Running the same replacement again, after a stop or not, leaves the same table.
+    A swap deletes an old block before the new one is in place. So the staging folder is noted first, and
+    the next replacement finishes a swap that stopped before it reads the live table. Running the same
+    replacement again, after a stop at any point or not, leaves the same table.
     """
+    finish_swap(spark, root, layer, name, new_rows.schema)
     replaced = (replaced if replaced is not None else new_rows).select(*keys).distinct()
     fresh = with_bucket(new_rows, block)
     marks = (
@@ -176,10 +197,13 @@ def upsert_rows(
         columns = fresh.columns
         content = fresh
     content = content.unionByName(marks, allowMissingColumns=True).select(*columns)
-    content.write.mode("overwrite").partitionBy(BUCKET_COL).parquet(staging)
+    content.hint("rebalance", BUCKET_COL).write.mode("overwrite").partitionBy(BUCKET_COL).parquet(staging)
     # An explicit schema lets an empty replacement (nothing changed) read back as no rows.
     staged = spark.read.schema(content.schema).parquet(staging).select(*columns)
     if exists:
+        note = _pending_path(root, layer, name)
+        write_state(spark, note, {"staging": staging})
         replace_buckets(staged, root, layer, name)
+        write_state(spark, note, {"staging": None})
     else:
         staged.write.mode("overwrite").partitionBy(BUCKET_COL).parquet(table_dir(root, layer, name))

@@ -8,6 +8,7 @@ import pytest
 from ferroflow.config import SHEET_YEARS
 from ferroflow.plans import ingest, publish
 from ferroflow.plans.inputs import Inputs
+from ferroflow.sources import store
 from ferroflow.sources.store import read_stored, upsert_rows, write_table
 from ferroflow.sources.tables import SCHEMAS, HeaderError, bind_by_position, check_sheet_header, read_csv_sheet
 
@@ -71,6 +72,39 @@ def test_upsert_replaces_only_given_workbooks_and_is_repeatable(spark, scratch):
     assert got == [(1, 3, "z")]
 
 
+def test_stop_inside_a_swap_loses_no_rows(spark, scratch, monkeypatch):
+    """The old block is deleted and the new one not yet in place; two workbooks share the block."""
+    import shutil
+
+    schema = "workbook_id bigint, k int, v string"
+    first = spark.createDataFrame([(1, 1, "a"), (2, 1, "b"), (2001, 1, "c")], schema)
+    path = write_table(first, scratch, "gold", "t")
+    new, ids = spark.createDataFrame([(1, 3, "z")], schema), spark.createDataFrame([(1,)], "workbook_id bigint")
+    real = store.replace_buckets
+
+    def stopping(*args):
+        shutil.rmtree(f"{path}/{store.BUCKET_COL}=0")
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(store, "replace_buckets", stopping)
+    with pytest.raises(RuntimeError, match="stopped"):
+        upsert_rows(spark, new, scratch, "gold", "t", ["workbook_id"], f"{scratch}/staging/s", replaced=ids)
+    monkeypatch.setattr(store, "replace_buckets", real)
+    upsert_rows(spark, new, scratch, "gold", "t", ["workbook_id"], f"{scratch}/staging/s", replaced=ids)
+    got = sorted(tuple(r) for r in read_stored(spark, scratch, "gold", "t", first.schema).collect())
+    assert got == [(1, 3, "z"), (2, 1, "b"), (2001, 1, "c")]
+
+
+def test_publish_builds_each_layer_from_the_stored_one(spark, data_dir, scratch, monkeypatch):
+    inputs = {}
+    real = publish.write_table
+    monkeypatch.setattr(publish, "write_table", lambda df, root, layer, name: (inputs.update({name: df.inputFiles()}), real(df, root, layer, name))[1])
+    publish.publish_forecast_tables(Inputs(spark, str(data_dir / "sf0.001")).model(), scratch)
+    for name, layer in publish.LAYERS.items():
+        if layer != "silver":
+            assert not [f for f in inputs[name] if "indicator_sheet" in f or "parameter_sheet" in f], name
+
+
 def test_publish_roundtrip_and_refresh(spark, data_dir, scratch):
     model = Inputs(spark, str(data_dir / "sf0.001")).model()
     report = {r.table_name: r for r in publish.publish_roundtrip(model, f"{scratch}/pub").collect()}
