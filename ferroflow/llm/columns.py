@@ -1,4 +1,4 @@
-"""Reading text columns of Arrow batches, and small helpers for DataFrames with unknown extra columns."""
+"""Reading text columns of Arrow batches, and running Python over them."""
 
 from __future__ import annotations
 
@@ -9,7 +9,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PACKAGE_FOLDER = str(Path(__file__).resolve().parents[2])
@@ -26,11 +25,6 @@ def byte_rows(column: pa.Array) -> Iterator[np.ndarray]:
         yield content[start:end]
 
 
-def packed(docs: DataFrame, name: str = "kept_row") -> DataFrame:
-    """All columns of each row in one struct column, so that columns added later cannot clash with them."""
-    return docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias(name))
-
-
 def partitions(spark: SparkSession) -> int:
     """The number of partitions that the session shuffles into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
