@@ -1,8 +1,8 @@
 """Every job as a function of a Spark session and the folder holding the delivered tables.
 
-Each returns a lazy DataFrame over the whole folder; nothing runs until an action or a write. Jobs
-that store tables (publishing, refreshing, exporting) take their storage location from the
-shared checkpoint folder of the session, see ``ferroflow.sources.store.shared_root``.
+Each returns a DataFrame over the whole folder. Nothing runs until an action or a write, but for
+``consensus_forecast``, which stores its input first, and ``export_dashboard_by_round``, which writes files.
+``ferroflow.plans.stored`` has the jobs that also store their tables.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from ferroflow.config import DEFAULT
 from ferroflow.plans import history, ingest, overrides, reports, rounds, sheets
 from ferroflow.plans.forecast import clean_eaf_ratios as _eaf_rows
 from ferroflow.plans.inputs import Inputs
+from ferroflow.plans.publish import store_root
 
 
 def _m(spark: SparkSession, folder: str):
@@ -385,10 +386,8 @@ def forecast_vs_actual(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_dashboard_by_round(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the current dashboards partitioned by round and scenario into a fresh export folder."""
-    from ferroflow.sources.store import new_scratch
-
-    return rounds.export_dashboard_by_round(current_round_dashboard(spark, folder), new_scratch(spark, "dashboard-export"))
+    """Write the current dashboards to the folder's store, replacing the rounds and scenarios they hold."""
+    return rounds.export_dashboard_by_round(current_round_dashboard(spark, folder), f"{store_root(spark, folder)}/exports/dashboard_by_round")
 
 
 def round_accuracy(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,8 @@ than once, and a lost executor only re-runs the current layer.
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,13 +72,17 @@ def publish_forecast_tables(model: ForecastModel, root: str) -> DataFrame:
     return spark.createDataFrame(rows, SUMMARY_SCHEMA)
 
 
-def store_root(spark: SparkSession) -> str:
-    """Default location of the stored tables, inside the cluster's shared folder."""
-    return f"{shared_root(spark)}/forecast_store"
+def store_root(spark: SparkSession, folder: str) -> str:
+    """Where the tables built from a data folder are stored: the same place in every session.
+
+    It lies in the cluster's shared folder and is named after the data folder, with a digest of its whole path.
+    """
+    path = folder.rstrip("/")
+    return f"{shared_root(spark)}/forecast_store/{path.rsplit('/', 1)[-1]}-{sha256(path.encode()).hexdigest()[:12]}"
 
 
 def publish_forecast_tables_job(spark: SparkSession, folder: str) -> DataFrame:
-    return publish_forecast_tables(Inputs(spark, folder).model(), store_root(spark))
+    return publish_forecast_tables(Inputs(spark, folder).model(), store_root(spark, folder))
 
 
 def stored_equals(expected: DataFrame, stored: DataFrame) -> bool:

@@ -187,7 +187,7 @@ def export_dashboard_by_round(current_rows: DataFrame, path: str) -> DataFrame:
     partitions as they were. Returns the rows written per partition.
     """
     (
-        current_rows.repartition("forecast_round", "scenario")
+        current_rows.hint("rebalance", "forecast_round", "scenario")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("forecast_round", "scenario")
