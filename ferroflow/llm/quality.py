@@ -125,7 +125,8 @@ def judge(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     """
     trusted = labels.where("quality = 1 and coalesce(toxic, 0) = 0").select(F.col("doc_id").alias("trusted")).distinct()
     keyed = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"), F.col(language).alias("lang"))
-    costs = learn(keyed.join(trusted, F.col("doc_id") == F.col("trusted"), "left_semi"))
+    # Trusted documents grow with all others, so their keys are dealt out with the texts, not sent to every worker.
+    costs = learn(keyed.join(trusted.hint("shuffle_hash"), F.col("doc_id") == F.col("trusted"), "left_semi"))
     grade = F.least(F.floor(F.log2(F.greatest("n_bytes", F.lit(1)))), F.lit(14)).cast("int")
     scored = stored(score(keyed, costs, "text", "doc_id", "lang").withColumn("grade", grade))
     known = scored.where("bits is not null").join(trusted, F.col("doc_id") == F.col("trusted"), "left_semi")
