@@ -23,6 +23,8 @@ ORDER = 3
 GATHER = 1 << 22
 #: Quantiles of trusted documents that bound good ones, and how many such documents a group needs for its own.
 LOWEST, HIGHEST, LEAST_GROUP = 0.002, 0.998, 500
+#: How many tasks share the documents of one language and length class.
+SHARES = 32
 
 
 def codes(data: np.ndarray) -> np.ndarray:
@@ -133,11 +135,14 @@ def judge(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     ends = F.percentile_approx("bits", F.array(F.lit(LOWEST), F.lit(HIGHEST)), 10000)
     spread = lambda *by: known.groupBy(*by).agg(ends.alias("ends"), F.count("*").alias("n"))
     own = spread("lang", "grade").where(F.col("n") >= LEAST_GROUP).select("lang", "grade", F.col("ends").alias("own"))
+    # One language may hold most documents: they are dealt to several tasks, each with its copy of the bounds.
+    own = own.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    shared = scored.withColumn("share", F.pmod(F.xxhash64("doc_id", "bits"), F.lit(SHARES)).cast("int"))
     wide = spread("grade").select("grade", F.col("ends").alias("wide"))
     every = known.agg(ends.alias("ends")).first()["ends"] or [None, None]
     every = F.array(*[F.lit(x).cast("double") for x in every])
     # There are at most 15 length classes, so their bounds can go to every worker.
-    bounded = scored.join(own, ["lang", "grade"], "left").join(F.broadcast(wide), "grade", "left").withColumn("ends", F.coalesce("own", "wide", every))
+    bounded = shared.join(own, ["lang", "grade", "share"], "left").join(F.broadcast(wide), "grade", "left").withColumn("ends", F.coalesce("own", "wide", every))
     slack = 0.25 * (F.col("ends")[1] - F.col("ends")[0])
     lowest, highest = F.pow(2.0, F.col("ends")[0] - slack), F.pow(2.0, F.col("ends")[1] + slack)
     bounded = bounded.select("doc_id", F.pow(2.0, "bits").alias("perplexity"), lowest.alias("lowest"), highest.alias("highest"))
