@@ -20,6 +20,15 @@ def _m(spark: SparkSession, folder: str):
     return Inputs(spark, folder).model()
 
 
+def _dashboard_of(tables: Inputs, chosen: DataFrame) -> DataFrame:
+    """The dashboard of the chosen workbooks; the rows of all others are left out before anything is built."""
+    return tables.model().for_workbooks(chosen).steel_dashboard
+
+
+def _current_rows(tables: Inputs, current: DataFrame) -> DataFrame:
+    return rounds.current_round_dashboard(_dashboard_of(tables, current), current)
+
+
 # ---------------------------------------------------------------- the nine forecast tables
 
 
@@ -292,15 +301,14 @@ def select_current_workbooks(spark: SparkSession, folder: str) -> DataFrame:
 def current_round_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """Dashboard rows of each round's current workbooks, labelled with round and scenario."""
     i = Inputs(spark, folder)
-    return rounds.current_round_dashboard(i.model().steel_dashboard, rounds.select_current_workbooks(i.workbooks))
+    return _current_rows(i, rounds.select_current_workbooks(i.workbooks))
 
 
 def forecast_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """Current forecast against the previous round's for the same scenario."""
     i = Inputs(spark, folder)
     current = rounds.select_current_workbooks(i.workbooks)
-    rows = rounds.current_round_dashboard(i.model().steel_dashboard, current)
-    return rounds.forecast_revisions(rows, current)
+    return rounds.forecast_revisions(_current_rows(i, current), current)
 
 
 def scenario_spread(spark: SparkSession, folder: str) -> DataFrame:
@@ -311,7 +319,7 @@ def scenario_spread(spark: SparkSession, folder: str) -> DataFrame:
 def consensus_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Exact median crude output per round, country and year over final workbooks."""
     i = Inputs(spark, folder)
-    return rounds.consensus_forecast(i.model().steel_dashboard, i.workbooks)
+    return rounds.consensus_forecast(_dashboard_of(i, rounds.final_workbooks(i.workbooks)), i.workbooks)
 
 
 def furnace_mix_by_region(spark: SparkSession, folder: str) -> DataFrame:
@@ -333,7 +341,7 @@ def approx_series_counts(spark: SparkSession, folder: str) -> DataFrame:
 def approx_growth_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate growth percentiles per region and year over final workbooks."""
     i = Inputs(spark, folder)
-    return rounds.approx_growth_quantiles(i.model().steel_dashboard, i.workbooks)
+    return rounds.approx_growth_quantiles(_dashboard_of(i, rounds.final_workbooks(i.workbooks)), i.workbooks)
 
 
 # ---------------------------------------------------------------- reported output
@@ -393,5 +401,4 @@ def export_dashboard_by_round(spark: SparkSession, folder: str) -> DataFrame:
 def round_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Bias and errors of each round's current forecasts against reported output, per scenario."""
     i = Inputs(spark, folder)
-    current = rounds.current_round_dashboard(i.model().steel_dashboard, rounds.select_current_workbooks(i.workbooks))
-    return history.round_accuracy(current, history.latest_history(i.history))
+    return history.round_accuracy(_current_rows(i, rounds.select_current_workbooks(i.workbooks)), history.latest_history(i.history))
