@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from hashlib import sha256
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ferroflow.config import DEFAULT, Settings
@@ -57,19 +57,27 @@ def _layer(name: str) -> str:
     return LAYERS.get(name) or QUARANTINES.get(name) or WORKING[name]
 
 
+def store_layers(model: ForecastModel, root: str) -> dict[str, int]:
+    """Store all tables under ``root``, each built from those stored before; returns the rows written to each."""
+    spark, written = model.spark, {}
+    schemas = {n: getattr(model, n).schema for n in (*LAYERS, *QUARANTINES, *WORKING)}
+    for step in STEPS:
+        for name in step:
+            seen = Observation()
+            write_table(getattr(model, name), root, _layer(name), name, written=seen)
+            written[name] = seen.get["rows"]
+        model = model.with_tables(**{n: read_stored(spark, root, _layer(n), n, schemas[n]) for n in step})
+    return written
+
+
 def publish_forecast_tables(model: ForecastModel, root: str) -> DataFrame:
     """Store all nine tables and both quarantines under ``root``, replacing them in full.
 
     Returns one row per stored model table with its layer and stored row count.
     """
-    spark = model.spark
-    schemas = {n: getattr(model, n).schema for n in (*LAYERS, *QUARANTINES, *WORKING)}
-    for step in STEPS:
-        for name in step:
-            write_table(getattr(model, name), root, _layer(name), name)
-        model = model.with_tables(**{n: read_stored(spark, root, _layer(n), n, schemas[n]) for n in step})
-    rows = [(LAYERS[n], n, read_stored(spark, root, LAYERS[n], n, schemas[n]).count()) for n in LAYERS]
-    return spark.createDataFrame(rows, SUMMARY_SCHEMA)
+    store_layers(model, root)
+    rows = [(layer, n, read_stored(model.spark, root, layer, n, getattr(model, n).schema).count()) for n, layer in LAYERS.items()]
+    return model.spark.createDataFrame(rows, SUMMARY_SCHEMA)
 
 
 def store_root(spark: SparkSession, folder: str) -> str:
@@ -97,13 +105,16 @@ def stored_equals(expected: DataFrame, stored: DataFrame) -> bool:
 
 
 def publish_roundtrip(model: ForecastModel, root: str) -> DataFrame:
-    """Publish into ``root`` and compare every stored table with its query's own rows."""
+    """Publish into ``root`` and compare every stored table with its query's own rows.
+
+    ``rows_written`` is counted on the way into the files, ``rows_read`` when they are read back.
+    """
     spark = model.spark
-    summary = {r["table_name"]: r["rows"] for r in publish_forecast_tables(model, root).collect()}
+    written = store_layers(model, root)
     out = []
     for name, layer in LAYERS.items():
         stored = read_stored(spark, root, layer, name, getattr(model, name).schema)
-        out.append((name, summary[name], stored.count(), stored_equals(getattr(model, name), stored)))
+        out.append((name, written[name], stored.count(), stored_equals(getattr(model, name), stored)))
     return spark.createDataFrame(out, "table_name string, rows_written bigint, rows_read bigint, same boolean")
 
 
@@ -156,10 +167,6 @@ def refresh_changed_workbooks(model: ForecastModel, root: str, settings: Setting
     return read_stored(spark, root, "marts", "steel_dashboard", model.steel_dashboard.schema)
 
 
-def refresh_tables(spark: SparkSession, folder: str, root: str) -> DataFrame:
-    return refresh_changed_workbooks(Inputs(spark, folder).model(), root)
-
-
 __all__ = [
     "KEY",
     "LAYERS",
@@ -168,7 +175,6 @@ __all__ = [
     "publish_roundtrip",
     "publish_roundtrip_job",
     "refresh_changed_workbooks",
-    "refresh_tables",
     "stored_equals",
     "store_root",
 ]

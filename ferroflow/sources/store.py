@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
@@ -58,15 +58,32 @@ def with_bucket(df: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
     )
 
 
-def write_table(df: DataFrame, root: str, layer: str, name: str, block: int = DEFAULT_BLOCK) -> str:
-    """Store ``df`` in full, replacing earlier contents; partitioned by workbook block."""
+def block_range(keys: DataFrame, block: int = DEFAULT_BLOCK) -> tuple[int, int] | None:
+    """The first and last storage block of the workbooks in ``keys``, or None without any."""
+    first, last = keys.agg(F.min("workbook_id"), F.max("workbook_id")).first()
+    return None if first is None else (first // block, last // block)
+
+
+def in_blocks(stored: DataFrame, blocks: tuple[int, int]) -> DataFrame:
+    """Stored rows from the first to the last of ``blocks``; the folders of other blocks are not read."""
+    return stored.where(F.col(BUCKET_COL).between(*blocks))
+
+
+def write_table(
+    df: DataFrame, root: str, layer: str, name: str, block: int = DEFAULT_BLOCK, written: Observation | None = None
+) -> str:
+    """Store ``df`` in full, replacing earlier contents; partitioned by workbook block.
+
+    ``written`` is given the number of ``rows`` that the writing tasks took in.
+    """
     path = table_dir(root, layer, name)
-    out = with_bucket(df, block) if "workbook_id" in df.columns else df
+    blocked = "workbook_id" in df.columns
+    # Large blocks are split and small ones merged, so a block gets few files whatever the shuffle.
+    out = with_bucket(df, block).hint("rebalance", BUCKET_COL) if blocked else df
+    if written is not None:
+        out = out.observe(written, F.count(F.lit(1)).alias("rows"))
     writer = out.write.mode("overwrite")
-    if BUCKET_COL in out.columns:
-        # Large blocks are split and small ones merged, so a block gets few files whatever the shuffle.
-        writer = out.hint("rebalance", BUCKET_COL).write.mode("overwrite").partitionBy(BUCKET_COL)
-    writer.parquet(path)
+    (writer.partitionBy(BUCKET_COL) if blocked else writer).parquet(path)
     return path
 
 
@@ -92,18 +109,26 @@ def stored_schema(schema: StructType) -> StructType:
 
 
 def read_stored(
-    spark: SparkSession, root: str, layer: str, name: str, schema: StructType | None = None
+    spark: SparkSession,
+    root: str,
+    layer: str,
+    name: str,
+    schema: StructType | None = None,
+    blocks: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Read a stored table back without its storage-only columns.
 
     Pass the rows' ``schema`` when known: it is then not inferred from the files, and a table that
-    holds no rows still reads back as an empty table.
+    holds no rows still reads back as an empty table. With ``blocks`` only those from the first to the
+    last are read.
     """
     path = table_dir(root, layer, name)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(stored_schema(schema))
     df = reader.parquet(path)
+    if blocks is not None:
+        df = in_blocks(df, blocks)
     if MARK_COL in df.columns:
         df = df.where(F.col(MARK_COL).isNull()).drop(MARK_COL)
     return df.drop(BUCKET_COL) if BUCKET_COL in df.columns else df
@@ -170,8 +195,8 @@ def upsert_rows(
 ) -> None:
     """Replace the stored rows of the ``replaced`` keys (default: those in ``new_rows``).
 
-    Keys match NULL-safely and must include ``workbook_id``. Only the blocks holding those keys are
-    rewritten: their new contents are first written in full to ``staging`` and then swapped in by
+    Keys match NULL-safely and must include ``workbook_id``. ``replaced`` is read several times, so pass it
+    persisted or checkpointed if it is dear. Only the blocks holding those keys are read and rewritten: their new contents are first written in full to ``staging`` and then swapped in by
     dynamic partition overwrite, so the live table is never read and overwritten by one job.
     A swap deletes an old block before the new one is in place. So the staging folder is noted first, and
     the next replacement finishes a swap that stopped before it reads the live table. Running the same
@@ -187,9 +212,12 @@ def upsert_rows(
         .withColumn(MARK_COL, F.lit(True))
     )
     exists = table_exists(spark, root, layer, name)
+    blocks = block_range(replaced, block)
+    if exists and blocks is None:
+        return
     if exists:
         live = spark.read.schema(stored_schema(new_rows.schema)).parquet(table_dir(root, layer, name))
-        old = live.where(F.col(MARK_COL).isNull()).join(marks.select(BUCKET_COL), BUCKET_COL, "left_semi")
+        old = in_blocks(live, blocks).where(F.col(MARK_COL).isNull()).join(marks.select(BUCKET_COL), BUCKET_COL, "left_semi")
         kept = old.join(replaced, _key_match(old, replaced, keys), "left_anti")
         columns = live.columns
         content = kept.unionByName(fresh.select(*columns))

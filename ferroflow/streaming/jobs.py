@@ -27,7 +27,16 @@ from ferroflow.plans.forecast import (
     indicator_rows,
     keep_indicator_rows,
 )
-from ferroflow.sources.store import BUCKET_COL, DEFAULT_BLOCK, read_stored, table_exists, upsert_rows, write_table
+from ferroflow.sources.store import (
+    BUCKET_COL,
+    DEFAULT_BLOCK,
+    block_range,
+    in_blocks,
+    read_stored,
+    table_exists,
+    upsert_rows,
+    write_table,
+)
 from ferroflow.sources.tables import SCHEMAS
 
 SHEET_KEY = ["workbook_id", "row_no"]
@@ -67,22 +76,18 @@ def _write_batch(df: DataFrame, path: str, partitions: list[str]) -> None:
 def new_sheet_rows(batch: DataFrame, seen: str, batch_id: int, block: int = DEFAULT_BLOCK) -> DataFrame:
     """Earliest copy of each sheet row in ``batch`` that no earlier batch has seen.
 
-    Records this batch's keys under ``seen`` and returns the rows, cached for the batch.
+    Records this batch's keys under ``seen`` and returns the rows, persisted until the caller releases them.
     """
     spark = batch.sparkSession
-    first = first_copies(batch).withColumn(BUCKET_COL, F.floor(F.col("workbook_id") / F.lit(block)))
-    blocks = [r[0] for r in first.select(BUCKET_COL).distinct().collect()]
+    rows = first_copies(batch)
+    blocks = block_range(batch, block)
     if blocks and _exists(spark, seen):
-        earlier = (
-            spark.read.schema(SEEN_SCHEMA).parquet(seen)
-            .where(F.col(BUCKET_COL).isin(blocks) & (F.col("batch_id") < batch_id))
-            .select(*SHEET_KEY)
-        )
-        first = first.join(earlier, SHEET_KEY, "left_anti")
-    first = first.persist()
-    keys = first.select(*SHEET_KEY, BUCKET_COL).withColumn("batch_id", F.lit(batch_id))
+        earlier = in_blocks(spark.read.schema(SEEN_SCHEMA).parquet(seen), blocks).where(F.col("batch_id") < batch_id)
+        rows = rows.join(earlier.select(*SHEET_KEY), SHEET_KEY, "left_anti")
+    rows = rows.persist()
+    keys = rows.select(*SHEET_KEY, _block(block=block).alias(BUCKET_COL), F.lit(batch_id).alias("batch_id"))
     _write_batch(keys, seen, [BUCKET_COL, "batch_id"])
-    return first.drop(BUCKET_COL)
+    return rows
 
 
 def stream_clean_indicators(
@@ -140,23 +145,18 @@ def stream_cell_quality(
             {BUCKET_COL: F.floor(F.col("workbook_id") / F.lit(block)), "batch_id": F.lit(batch_id)}
         )
         _write_batch(counts, deltas, [BUCKET_COL, "batch_id"])
-        touched = rows.select("workbook_id", F.floor(F.col("workbook_id") / F.lit(block)).alias(BUCKET_COL)).distinct()
-        blocks = [r[0] for r in touched.select(BUCKET_COL).distinct().collect()]
+        touched = rows.select("workbook_id").distinct()
+        blocks = block_range(touched, block)
+        if blocks:
+            history = in_blocks(session.read.schema(counts.schema).parquet(deltas), blocks)
+            history = history.where(F.col("batch_id") <= batch_id).join(touched, "workbook_id", "left_semi")
+            names = ["cells", *sheets.KINDS]
+            totals = history.groupBy("workbook_id", "year").agg(*[F.sum(n).cast("bigint").alias(n) for n in names])
+            upsert_rows(
+                session, totals, root, "marts", "cell_quality", ["workbook_id"], f"{checkpoint}/staging/{batch_id}",
+                replaced=touched, block=block,
+            )
         rows.unpersist()
-        if not blocks:
-            return
-        history = (
-            session.read.schema(counts.schema)
-            .parquet(deltas)
-            .where(F.col(BUCKET_COL).isin(blocks) & (F.col("batch_id") <= batch_id))
-            .join(touched.select("workbook_id"), "workbook_id", "left_semi")
-        )
-        names = ["cells", *sheets.KINDS]
-        totals = history.groupBy("workbook_id", "year").agg(*[F.sum(n).cast("bigint").alias(n) for n in names])
-        upsert_rows(
-            session, totals, root, "marts", "cell_quality", ["workbook_id"], f"{checkpoint}/staging/{batch_id}",
-            replaced=touched.select("workbook_id"), block=block,
-        )
 
     writer = src.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
     return _start(writer, trigger_once)
@@ -200,14 +200,12 @@ def keep_batch(rows: DataFrame, bronze: str, batch_id: int, block: int = DEFAULT
     _write_batch(out, bronze, [BUCKET_COL, "batch_id"])
 
 
-def read_blocks(spark: SparkSession, bronze: str, schema: str, blocks, upto_batch: int) -> DataFrame:
-    """Rows kept so far for the given workbook blocks only (partition pruning on the block)."""
-    full = f"{schema}, {BUCKET_COL} bigint, batch_id int"
-    if not blocks or not _exists(spark, bronze):
+def read_blocks(spark: SparkSession, bronze: str, schema: str, blocks: tuple[int, int], upto_batch: int) -> DataFrame:
+    """Rows kept so far from the first to the last of the given workbook blocks."""
+    if not _exists(spark, bronze):
         return spark.createDataFrame([], schema)
-    rows = spark.read.schema(full).parquet(bronze)
-    rows = rows.where(F.col(BUCKET_COL).isin(blocks) & (F.col("batch_id") <= upto_batch))
-    return rows.drop(BUCKET_COL, "batch_id")
+    rows = in_blocks(spark.read.schema(f"{schema}, {BUCKET_COL} bigint, batch_id int").parquet(bronze), blocks)
+    return rows.where(F.col("batch_id") <= upto_batch).drop(BUCKET_COL, "batch_id")
 
 
 def stream_dashboard_refresh(
@@ -238,18 +236,15 @@ def stream_dashboard_refresh(
             cols = [c.split(" ", 1)[0] for c in SCHEMAS[name].split(", ")]
             keep_batch(batch.where(F.col("_table") == name).select(*cols), bronze[name], batch_id, block)
         touched = batch.select("workbook_id").distinct()
-        blocks = [r[0] for r in touched.select(_block(block=block).alias("b")).distinct().collect()]
+        blocks = block_range(touched, block)
+        if blocks:
+            landed = [read_blocks(session, bronze[n], SCHEMAS[n], blocks, batch_id) for n in DASHBOARD_INPUTS]
+            model = ForecastModel(*landed, settings).for_workbooks(touched)
+            upsert_rows(
+                session, model.steel_dashboard, root, "marts", "steel_dashboard", ["workbook_id"],
+                f"{checkpoint}/staging/{batch_id}", replaced=touched, block=block,
+            )
         batch.unpersist()
-        if not blocks:
-            return
-        landed = {n: read_blocks(session, bronze[n], SCHEMAS[n], blocks, batch_id) for n in DASHBOARD_INPUTS}
-        model = ForecastModel(
-            landed["indicator_sheet"], landed["parameter_sheet"], landed["steel_overrides"], settings
-        ).for_workbooks(touched)
-        upsert_rows(
-            session, model.steel_dashboard, root, "marts", "steel_dashboard", ["workbook_id"],
-            f"{checkpoint}/staging/{batch_id}", replaced=touched, block=block,
-        )
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
     return _start(writer, trigger_once)
@@ -277,14 +272,13 @@ def stream_override_apply(
     Modeled and fallback tiers come from the stored gold tables. The stored crude forecast starts
     as their merge; each batch keeps its override rows in a bronze store partitioned by workbook
     block, recomputes the keys it touches from every override kept for those keys, and replaces
-    just those keys' rows. A batch reads only the workbook blocks it touches.
+    just those keys' rows. A batch reads only from the first to the last workbook block it touches, so all
+    stored tables must have blocks of the same size ``block``.
     """
-    stored = {
-        n: read_stored(spark, root, "gold", n) for n in ("modeled_forecast", "fallback_forecast")
-    }
+    tiers = ("modeled_forecast", "fallback_forecast")
     if not table_exists(spark, root, "gold", "crude_forecast"):
         empty = spark.createDataFrame([], SCHEMAS["steel_overrides"]).select(*KEY, "crude_steel_tons_thousands")
-        crude = crude_forecast(empty, stored["modeled_forecast"], stored["fallback_forecast"], settings)
+        crude = crude_forecast(empty, *[read_stored(spark, root, "gold", n) for n in tiers], settings)
         write_table(crude, root, "gold", "crude_forecast", block)
     entered = read_deliveries(spark, "steel_overrides", landing, files_per_batch)
     bronze = f"{checkpoint}/bronze/steel_overrides"
@@ -293,22 +287,16 @@ def stream_override_apply(
         session = batch.sparkSession
         keep_batch(batch, bronze, batch_id, block)
         keys = batch.select(*KEY).distinct().persist()
-        blocks = [r[0] for r in keys.select(_block(block=block).alias("b")).distinct().collect()]
-        if not blocks:
-            keys.unpersist()
-            return
-        kept = read_blocks(session, bronze, SCHEMAS["steel_overrides"], blocks, batch_id)
-        manual = _null_safe_semi(kept.dropDuplicates(), keys)
-        manual = manual.where(F.col("crude_steel_tons_thousands").isNotNull()).select(*KEY, "crude_steel_tons_thousands")
-        tiers = {}
-        for name, df in stored.items():
-            pruned = df.where(_block(block=block).isin(blocks)) if BUCKET_COL not in df.columns else df
-            tiers[name] = _null_safe_semi(pruned, keys)
-        rows = crude_forecast(manual, tiers["modeled_forecast"], tiers["fallback_forecast"], settings)
-        upsert_rows(
-            session, rows, root, "gold", "crude_forecast", KEY, f"{checkpoint}/staging/{batch_id}",
-            replaced=keys, block=block,
-        )
+        blocks = block_range(keys, block)
+        if blocks:
+            kept = read_blocks(session, bronze, SCHEMAS["steel_overrides"], blocks, batch_id)
+            manual = _null_safe_semi(kept.dropDuplicates(), keys).where(F.col("crude_steel_tons_thousands").isNotNull())
+            below = [_null_safe_semi(read_stored(session, root, "gold", n, blocks=blocks), keys) for n in tiers]
+            rows = crude_forecast(manual.select(*KEY, "crude_steel_tons_thousands"), *below, settings)
+            upsert_rows(
+                session, rows, root, "gold", "crude_forecast", KEY, f"{checkpoint}/staging/{batch_id}",
+                replaced=keys, block=block,
+            )
         keys.unpersist()
 
     writer = entered.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)

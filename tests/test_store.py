@@ -72,6 +72,17 @@ def test_upsert_replaces_only_given_workbooks_and_is_repeatable(spark, scratch):
     assert got == [(1, 3, "z")]
 
 
+def test_other_blocks_are_not_read(spark, scratch):
+    schema = "workbook_id bigint, v string"
+    write_table(spark.createDataFrame([(1, "a"), (12, "b"), (25, "c"), (39, "d")], schema), scratch, "gold", "t", block=10)
+    ids = spark.createDataFrame([(12,), (25,)], "workbook_id bigint")
+    assert store.block_range(ids, 10) == (1, 2) and store.block_range(ids.limit(0), 10) is None
+    some = read_stored(spark, scratch, "gold", "t", blocks=(1, 2))
+    assert sorted(r.v for r in some.collect()) == ["b", "c"]
+    plan = some._jdf.queryExecution().executedPlan().toString()
+    assert f"{store.BUCKET_COL}" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
 def test_stop_inside_a_swap_loses_no_rows(spark, scratch, monkeypatch):
     """The old block is deleted and the new one not yet in place; two workbooks share the block."""
     import shutil
@@ -98,7 +109,7 @@ def test_stop_inside_a_swap_loses_no_rows(spark, scratch, monkeypatch):
 def test_publish_builds_each_layer_from_the_stored_one(spark, data_dir, scratch, monkeypatch):
     inputs = {}
     real = publish.write_table
-    monkeypatch.setattr(publish, "write_table", lambda df, root, layer, name: (inputs.update({name: df.inputFiles()}), real(df, root, layer, name))[1])
+    monkeypatch.setattr(publish, "write_table", lambda df, root, layer, name, **more: (inputs.update({name: df.inputFiles()}), real(df, root, layer, name, **more))[1])
     publish.publish_forecast_tables(Inputs(spark, str(data_dir / "sf0.001")).model(), scratch)
     for name, layer in publish.LAYERS.items():
         if layer != "silver":
