@@ -5,13 +5,14 @@ on a token as often as their sets overlap. Each of several independent trees sen
 named by one or two chosen tokens. Texts that meet in a small node are compared exhaustively by bit sketches;
 crowded nodes branch again by further tokens. Pairs that may be similar enough are confirmed on full sets.
 
-Equal sets are joined beforehand. Inside a node, links that others already imply are left out: what counts is
-which texts hang together, so a group of thousands of near copies costs a few links per text.
+Equal sets are joined beforehand. What counts is which texts hang together, so pairs are confirmed in two
+passes: first a few of the likeliest for each text, then every other likely pair whose texts the confirmed links
+do not join yet. So a group of thousands of near copies costs a few links per text, and no likely pair is left out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache, reduce
 
 import numpy as np
@@ -100,21 +101,27 @@ def leaves(signed: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, found)
 
 
-def likely_pairs(ids: np.ndarray, sketches: np.ndarray) -> list[tuple[int, int]]:
-    """Pairs of one node to confirm, from sketches in rows of bytes.
+def likenesses(sketches: np.ndarray) -> np.ndarray:
+    """Estimated similarity of all texts of a node with each other, from sketches in rows of bytes; 0 with themselves."""
+    bits = sketches.view(np.uint64)
+    differ = np.zeros((len(bits), len(bits)), np.uint16)
+    for word in bits.T:
+        differ += np.bitwise_count(word[:, None] ^ word[None, :])
+    likeness = 1 - 2 * differ.astype(np.float32) / TOKENS
+    np.fill_diagonal(likeness, 0)
+    return likeness
+
+
+def likely_pairs(ids: np.ndarray, sketches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of one node to confirm first.
 
     Texts that are surely similar are joined by a tree from the smallest id. Every other likely pair between
     different trees counts, up to each text's three likeliest.
     """
     order = np.argsort(ids, kind="stable")
-    ids, bits = ids[order], sketches[order].view(np.uint64)
-    differ = np.zeros((len(ids), len(ids)), np.uint16)
-    for word in bits.T:
-        differ += np.bitwise_count(word[:, None] ^ word[None, :])
-    likeness = 1 - 2 * differ.astype(np.float32) / TOKENS
-    np.fill_diagonal(likeness, 0)
+    ids, likeness = ids[order], likenesses(sketches[order])
     if likeness.max() < MAYBE:
-        return []
+        return ids[:0], ids[:0]
     pairs, tree = [], np.full(len(ids), -1)
     sure = likeness >= SURE
     for root in range(len(ids)):
@@ -128,44 +135,44 @@ def likely_pairs(ids: np.ndarray, sketches: np.ndarray) -> list[tuple[int, int]]
     for k in np.flatnonzero(likeness.max(axis=1) >= MAYBE):
         best = np.argsort(-likeness[k], kind="stable")[:3]
         pairs += [(min(a, b), max(a, b)) for a, b in ((int(ids[k]), int(ids[j])) for j in best if likeness[k, j] >= MAYBE)]
-    return pairs
+    one, other = np.unique(np.array(pairs, np.int64).reshape(-1, 2), axis=0).T
+    return one, other
+
 
+def open_pairs(ids: np.ndarray, sketches: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All likely pairs of one node whose texts are in different groups."""
+    if groups.min() == groups.max():
+        return ids[:0], ids[:0]
+    one, other = np.nonzero(np.triu((likenesses(sketches) >= MAYBE) & (groups[:, None] != groups[None, :])))
+    return np.minimum(ids[one], ids[other]), np.maximum(ids[one], ids[other])
 
-def candidates(signed: DataFrame) -> DataFrame:
-    """Distinct pairs (a, b) of texts to confirm."""
+
+def node_pairs(rows: DataFrame, choose: Callable[..., tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """Distinct pairs (a, b) that ``choose`` finds in each node; rows: node, sketch, and whole numbers that it takes."""
+    names = [c for c in rows.columns if c not in ("node", "sketch")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-        seen: set[tuple[int, int]] = set()
+        held: list[list[np.ndarray]] = []
 
-        def compare(final: bool) -> set[tuple[int, int]]:
-            nodes, ids, sketches = (np.concatenate(x) for x in zip(*held, strict=True))
+        def compare(final: bool) -> Iterator[pa.RecordBatch]:
+            nodes, sketches, *others = (np.concatenate(x) for x in zip(*held, strict=True))
             edges = np.flatnonzero(np.r_[True, nodes[1:] != nodes[:-1], True]).tolist()
-            held[:] = [] if final else [(nodes[edges[-2] :], ids[edges[-2] :], sketches[edges[-2] :])]
-            found = set()
-            for a, b in zip(edges[: -1 if final else -2], edges[1:], strict=False):
-                if b - a > 1:
-                    found.update(likely_pairs(ids[a:b], sketches[a:b]))
-            return found - seen
-
-        def table(found: set[tuple[int, int]]) -> pa.RecordBatch:
-            if len(seen) > 1 << 18:
-                seen.clear()
-            seen.update(found)
-            a, b = zip(*found, strict=True) if found else ((), ())
-            return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+            held[:] = [] if final else [[x[edges[-2] :] for x in (nodes, sketches, *others)]]
+            found = [choose(others[0][a:b], sketches[a:b], *(x[a:b] for x in others[1:])) for a, b in zip(edges[: -1 if final else -2], edges[1:], strict=False) if b - a > 1]
+            for a, b in found:
+                if len(a):
+                    yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
         for batch in batches:
             if len(batch):
-                sketches = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint8).reshape(len(batch), -1)
-                held.append((batch.column(0).to_numpy(), batch.column(1).to_numpy(), sketches))
-                yield table(compare(False))
+                sketches = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint8).reshape(len(batch), -1)
+                held.append([batch.column(0).to_numpy(), sketches, *(batch.column(k).to_numpy() for k in range(2, 2 + len(names)))])
+                yield from compare(False)
         if held:
-            yield table(compare(True))
+            yield from compare(True)
 
-    rows = leaves(signed).join(signed.select("id", "sketch"), "id").select("node", "id", "sketch")
-    rows = rows.repartition(partitions(signed.sparkSession), "node").sortWithinPartitions("node")
-    return map_batches(rows, run, "a long, b long").distinct()
+    dealt = rows.select("node", "sketch", *names).repartition(partitions(rows.sparkSession), "node").sortWithinPartitions("node")
+    return map_batches(dealt, run, "a long, b long").distinct()
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -186,6 +193,17 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return map_batches(both.select("a", "b", "text_a", "text_b"), run, "a long, b long")
 
 
+def similar_pairs(signed: DataFrame, texts: DataFrame) -> DataFrame:
+    """Confirmed pairs (a, b) that join all similar texts: those of the first pass, and what they leave open."""
+    nodes, sketches = stored(leaves(signed)), signed.select("id", "sketch")
+    first = stored(node_pairs(nodes.join(sketches, "id"), likely_pairs))
+    links = stored(confirmed(first, texts))
+    joined = components(links).select(F.col("key").alias("id"), "component_id")
+    grouped = sketches.join(joined, "id", "left").select("id", "sketch", F.coalesce("component_id", "id").alias("group"))
+    rest = node_pairs(nodes.join(grouped, "id"), open_pairs).join(first, ["a", "b"], "left_anti")
+    return links.union(confirmed(stored(rest), texts))
+
+
 def group_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """doc_id, n_shingles, component_id and kept for each document.
 
@@ -199,8 +217,7 @@ def group_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     signed = stored(signatures(rows))
     sets = stored(signed.where("n > 0 and id is not null").groupBy("same_1", "same_2").agg(F.min("id").alias("id")))
     firsts = signed.join(sets, ["same_1", "same_2", "id"], "left_semi").dropDuplicates(["id", "same_1"])
-    pairs = stored(candidates(firsts))
-    links = components(confirmed(pairs, rows))
+    links = components(similar_pairs(firsts, rows))
     groups = sets.join(links, F.col("id") == F.col("key"), "left").select("same_1", "same_2", F.coalesce("component_id", "id").alias("component_id"))
     joined = signed.select("id", "n", "same_1", "same_2").join(groups, ["same_1", "same_2"], "left")
     component = F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id"))

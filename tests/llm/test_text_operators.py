@@ -92,6 +92,21 @@ def test_crowded_nodes_keep_copies_together(spark, monkeypatch):
     assert {r.component_id for r in nearcopies.group_copies(documents(spark, data)).collect()} == {0}
 
 
+def template_pages(shared: int, own: int, pages: int) -> list[tuple]:
+    """Pages of one template that are no near copies, but for each page and the one half the pages later."""
+    rng = np.random.default_rng(4)
+    start = " ".join(f"t{k}" for k in range(shared))
+    ends = [[f"p{k}x{j}" for j in range(own)] for k in range(pages // 2)]
+    data = [(k, f"{start} {' '.join(end)}") for k, end in enumerate(ends)]
+    data += [(k + len(ends), f"{start} {' '.join(end[: own // 2])} {' '.join(f'q{k}x{j}' for j in range(own - own // 2))}") for k, end in enumerate(ends)]
+    return [(*data[k], *[None] * 5) for k in rng.permutation(pages)]
+
+
+def test_copies_among_pages_of_one_template(spark):
+    found = {r.doc_id: r.component_id for r in nearcopies.group_copies(documents(spark, template_pages(200, 42, 600))).collect()}
+    assert found == {k: k % 300 for k in range(600)}
+
+
 def test_mix_meets_targets_and_reruns_agree(spark):
     data = [(k, "w " * (1 + k % 9), None, "abc"[k % 3] if k % 7 else None, None, None, None) for k in range(900)]
     docs = documents(spark, data).withColumn("size", mixture.word_count("text"))
