@@ -2,8 +2,9 @@
 
 Every text gets minwise tokens: for many hash functions, the smallest hash of its shingles. Two texts agree
 on a token as often as their sets overlap. Each of several independent trees sends a text down the branches
-named by one or two chosen tokens. Texts that meet in a small node are compared exhaustively by bit sketches;
-crowded nodes branch again by further tokens. Pairs that may be similar enough are confirmed on full sets.
+named by one or two chosen tokens. Crowded nodes branch again by further tokens. All texts that meet in a last
+node are compared by bit sketches, part against part over many tasks where it stays crowded. Pairs that may be
+similar enough are confirmed on full sets.
 
 Equal sets are joined beforehand. What counts is which texts hang together, so pairs are confirmed in two
 passes: first a few of the likeliest for each text, then every other likely pair whose texts the confirmed links
@@ -14,6 +15,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import lru_cache, reduce
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +31,8 @@ from ferroflow.llm.words import LOWER, mix, run_hashes, word_bounds, word_hashes
 SHINGLE, SIMILAR = 5, 75
 #: Minwise tokens a text has, how many of them also serve to choose branches, and the independent trees.
 TOKENS, BRANCHING, TREES = 256, 64, 12
-#: Texts compared exhaustively in one node, and how often a crowded node branches before it is dealt into parts.
-LEAF, DEPTH = 1024, 4
+#: Texts that one task compares with each other at a time; a node with more of them is crowded.
+LEAF = 1024
 #: Sketches tell similarity to about 0.04. Pairs above SURE are taken to be links when choosing what to confirm.
 MAYBE, SURE = 0.6, 0.87
 FACTORS = mix(np.arange(1, TOKENS + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
@@ -77,28 +80,53 @@ def branches(node: Column) -> Column:
 
 
 def leaves(signed: DataFrame) -> DataFrame:
-    """node, id for every small node that at least two texts reach.
+    """node, id and size for every last node that at least two texts reach.
 
-    A crowded node that keeps at least half of the node above it is made of texts much alike, which more
-    branching would not part. It is dealt into parts of bounded size at once. Every tree deals differently,
-    so the parts hang together through the other trees.
+    Crowded nodes branch until they are small. One that keeps at least half of the node above it is made of
+    texts much alike, which more branching would not part, so it stays as it is.
     """
     tokens = signed.select("id", "tokens")
     roots = F.flatten(F.array(*[branches(F.lit(-tree)) for tree in range(1, TREES + 1)]))
     at = tokens.select("id", F.explode(roots).alias("node"), F.lit(None).cast("long").alias("above"))
     found = []
-    for depth in range(1, DEPTH + 1):
+    while True:
         sizes = at.groupBy("node").agg(F.count("*").alias("size"), F.max("above").alias("was")).where("size > 1")
         here = stored(at.join(sizes, "node").select("node", "id", "size", "was"))
-        found.append(here.where(F.col("size") <= LEAF).select("node", "id"))
-        crowded = here.where(F.col("size") > LEAF)
+        last = (F.col("size") <= LEAF) | F.coalesce(2 * F.col("size") >= F.col("was"), F.lit(False))
+        found.append(here.where(last).select("node", "id", "size"))
+        crowded = here.where(~last)
         if crowded.isEmpty():
-            break
-        alike = F.coalesce(2 * F.col("size") >= F.col("was"), F.lit(False)) | F.lit(depth == DEPTH)
-        part = F.pmod(F.xxhash64("node", "id"), F.ceil(2 * F.col("size") / LEAF))
-        found.append(crowded.where(alike).select(F.xxhash64("node", part).alias("node"), "id"))
-        at = crowded.where(~alike).join(tokens, "id").select("id", F.explode(branches(F.col("node"))).alias("node"), F.col("size").alias("above"))
-    return reduce(DataFrame.union, found)
+            return reduce(DataFrame.union, found)
+        at = crowded.join(tokens, "id").select("id", F.explode(branches(F.col("node"))).alias("node"), F.col("size").alias("above"))
+
+
+def dealt(nodes: DataFrame) -> DataFrame:
+    """The nodes (node, id) with crowded ones dealt into parts that are nodes of their own."""
+    part = F.pmod(F.xxhash64("node", "id"), F.ceil(2 * F.col("size") / LEAF))
+    return nodes.select(F.when(F.col("size") <= LEAF, F.col("node")).otherwise(F.xxhash64("node", part)).alias("node"), "id")
+
+
+def meetings(nodes: DataFrame, groups: DataFrame) -> DataFrame:
+    """node, id and part, so that any two texts of a node that are in different groups meet; groups: id, group.
+
+    A crowded node is dealt into parts, and every two parts meet in a node of their own. A large group has
+    parts for itself, which do not meet each other: its texts are joined already.
+    """
+    crowded = stored(nodes.where(F.col("size") > LEAF).join(groups, "id").select("node", "id", "group"))
+    sizes = crowded.groupBy("node", "group").agg(F.count("*").alias("n")).withColumn("large", F.col("n") > LEAF // 2)
+    sizes = sizes.withColumn("own", F.when(F.col("large"), F.col("group")).otherwise(0))
+    totals = sizes.groupBy("node", "large", "own").agg(F.ceil(2 * F.sum("n") / LEAF).alias("parts"))
+    placed = crowded.join(sizes.select("node", "group", "large", "own"), ["node", "group"]).join(totals, ["node", "large", "own"])
+    name = lambda k: F.xxhash64("large", "own", k)
+    placed = placed.select("node", "id", name(F.pmod(F.xxhash64("node", "id"), F.col("parts"))).alias("part"))
+    parts = totals.select("node", "large", "own", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("k")).select("node", "large", "own", name(F.col("k")).alias("part"))
+    one, other = parts.alias("one"), parts.alias("other")
+    joined = F.col("one.large") & F.col("other.large") & (F.col("one.own") == F.col("other.own"))
+    pairs = one.join(other, (F.col("one.node") == F.col("other.node")) & (F.col("one.part") <= F.col("other.part")) & ~joined)
+    both = F.array_distinct(F.array("one.part", "other.part"))
+    pairs = pairs.select(F.col("one.node").alias("node"), F.xxhash64("one.node", "one.part", "other.part").alias("meeting"), F.explode(both).alias("part"))
+    met = placed.join(pairs, ["node", "part"]).select(F.col("meeting").alias("node"), "id", "part")
+    return nodes.where(F.col("size") <= LEAF).select("node", "id", F.lit(0).cast("long").alias("part")).union(met)
 
 
 def likenesses(sketches: np.ndarray) -> np.ndarray:
@@ -139,16 +167,27 @@ def likely_pairs(ids: np.ndarray, sketches: np.ndarray) -> tuple[np.ndarray, np.
     return one, other
 
 
-def open_pairs(ids: np.ndarray, sketches: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All likely pairs of one node whose texts are in different groups."""
+def open_texts(ids: np.ndarray, sketches: np.ndarray, groups: np.ndarray, parts: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where to compare which texts on full sets: all that are in a likely pair of different groups.
+
+    If there are two parts, only pairs between them count. Few pairs meet each in a place of their own, the same
+    from every node; where pairs outnumber texts, all texts meet in one place, so rows do not grow with the pairs.
+    """
     if groups.min() == groups.max():
         return ids[:0], ids[:0]
-    one, other = np.nonzero(np.triu((likenesses(sketches) >= MAYBE) & (groups[:, None] != groups[None, :])))
-    return np.minimum(ids[one], ids[other]), np.maximum(ids[one], ids[other])
+    apart = groups[:, None] != groups[None, :]
+    if parts.min() != parts.max():
+        apart &= parts[:, None] != parts[None, :]
+    one, other = np.nonzero(np.triu((likenesses(sketches) >= MAYBE) & apart))
+    texts = np.unique(np.r_[one, other])
+    if len(one) > len(texts):
+        return nodes[texts], ids[texts]
+    low, high = (f(ids[one], ids[other]).view(np.uint64) for f in (np.minimum, np.maximum))
+    return np.tile(mix(mix(low) + high).view(np.int64), 2), np.r_[ids[one], ids[other]]
 
 
 def node_pairs(rows: DataFrame, choose: Callable[..., tuple[np.ndarray, np.ndarray]]) -> DataFrame:
-    """Distinct pairs (a, b) that ``choose`` finds in each node; rows: node, sketch, and whole numbers that it takes."""
+    """Distinct pairs (a, b) of numbers that ``choose`` finds in each node; rows: node, sketch, and whole numbers that it takes."""
     names = [c for c in rows.columns if c not in ("node", "sketch")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,8 +210,8 @@ def node_pairs(rows: DataFrame, choose: Callable[..., tuple[np.ndarray, np.ndarr
         if held:
             yield from compare(True)
 
-    dealt = rows.select("node", "sketch", *names).repartition(partitions(rows.sparkSession), "node").sortWithinPartitions("node")
-    return map_batches(dealt, run, "a long, b long").distinct()
+    together = rows.select("node", "sketch", *names).repartition(partitions(rows.sparkSession), "node").sortWithinPartitions("node")
+    return map_batches(together, run, "a long, b long").distinct()
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -193,15 +232,48 @@ def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return map_batches(both.select("a", "b", "text_a", "text_b"), run, "a long, b long")
 
 
+def joining_pairs(ids: np.ndarray, groups: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Pairs whose full shingle sets are similar enough, but for those that groups and earlier pairs join already."""
+    codes = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    sizes, groups, found = np.array([len(x) for x in sets]), groups.copy(), []
+    starts = np.cumsum(sizes) - sizes
+    for k in range(len(ids)):
+        has = np.zeros(codes.max() + 1, np.int64)
+        has[codes[starts[k] : starts[k] + sizes[k]]] = 1
+        common = np.add.reduceat(has[codes], starts)
+        for j in np.flatnonzero((100 * common >= SIMILAR * (sizes[k] + sizes - common)) & (groups != groups[k])):
+            if groups[j] != groups[k]:
+                found.append((int(ids[k]), int(ids[j])))
+                groups[groups == groups[j]] = groups[k]
+    return found
+
+
+def compared(places: DataFrame) -> DataFrame:
+    """Pairs (a, b) that join the similar texts of each place; places: node, id, group, text."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = ((*row, shingles(data)) for batch in batches for *row, data in zip(*(batch.column(k).to_pylist() for k in range(3)), byte_rows(batch.column(3)), strict=True))
+        for _, place in groupby(rows, itemgetter(0)):
+            _, ids, groups, sets = zip(*[row for row in place if len(row[3])] or [(0, 0, 0, np.zeros(0))], strict=True)
+            found = joining_pairs(np.array(ids), np.array(groups), list(sets)) if len(ids) > 1 else []
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found, strict=True)], ["a", "b"])
+
+    together = places.select("node", "id", "group", "text").repartition(partitions(places.sparkSession), "node").sortWithinPartitions("node")
+    return map_batches(together, run, "a long, b long")
+
+
 def similar_pairs(signed: DataFrame, texts: DataFrame) -> DataFrame:
     """Confirmed pairs (a, b) that join all similar texts: those of the first pass, and what they leave open."""
     nodes, sketches = stored(leaves(signed)), signed.select("id", "sketch")
-    first = stored(node_pairs(nodes.join(sketches, "id"), likely_pairs))
+    first = stored(node_pairs(dealt(nodes).join(sketches, "id"), likely_pairs))
     links = stored(confirmed(first, texts))
     joined = components(links).select(F.col("key").alias("id"), "component_id")
-    grouped = sketches.join(joined, "id", "left").select("id", "sketch", F.coalesce("component_id", "id").alias("group"))
-    rest = node_pairs(nodes.join(grouped, "id"), open_pairs).join(first, ["a", "b"], "left_anti")
-    return links.union(confirmed(stored(rest), texts))
+    grouped = stored(sketches.join(joined, "id", "left").select("id", "sketch", F.coalesce("component_id", "id").alias("group")))
+    groups = grouped.select("id", "group").distinct()
+    met = meetings(nodes, groups).join(grouped, "id").select("node", "sketch", "id", "group", "part", F.col("node").alias("place"))
+    places = stored(node_pairs(met, open_texts).toDF("node", "id"))
+    return links.union(compared(places.join(groups, "id").join(texts, "id")))
 
 
 def group_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -107,6 +107,12 @@ def test_copies_among_pages_of_one_template(spark):
     assert found == {k: k % 300 for k in range(600)}
 
 
+def test_copies_between_parts_of_a_crowded_node(spark, monkeypatch):
+    monkeypatch.setattr(nearcopies, "LEAF", 32)
+    found = {r.doc_id: r.component_id for r in nearcopies.group_copies(documents(spark, template_pages(200, 42, 600))).collect()}
+    assert found == {k: k % 300 for k in range(600)}
+
+
 def test_mix_meets_targets_and_reruns_agree(spark):
     data = [(k, "w " * (1 + k % 9), None, "abc"[k % 3] if k % 7 else None, None, None, None) for k in range(900)]
     docs = documents(spark, data).withColumn("size", mixture.word_count("text"))
