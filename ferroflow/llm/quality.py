@@ -122,7 +122,7 @@ def judge(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     """doc_id, perplexity (per byte), lowest, highest (the bounds for this document) and good for each document.
 
     labels: doc_id, quality and toxic; documents of quality 1 that are not toxic are trusted. Bounds are those of the
-    language and length class, or of the length class alone where trusted documents are few, or of all. Without trusted documents
+    language and length class; where trusted documents are few, of the language over all lengths, then of the length class, then of all. Without trusted documents
     every text is good. A null or empty text is never good. Rows that repeat a key are judged one by one.
     """
     trusted = labels.where("quality = 1 and coalesce(toxic, 0) = 0").select(F.col("doc_id").alias("trusted")).distinct()
@@ -139,10 +139,12 @@ def judge(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     own = own.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
     shared = scored.withColumn("share", F.pmod(F.xxhash64("doc_id", "bits"), F.lit(SHARES)).cast("int"))
     wide = spread("grade").select("grade", F.col("ends").alias("wide"))
+    tongue = spread("lang").where(F.col("n") >= LEAST_GROUP).select("lang", F.col("ends").alias("tongue"))
     every = known.agg(ends.alias("ends")).first()["ends"] or [None, None]
     every = F.array(*[F.lit(x).cast("double") for x in every])
-    # There are at most 15 length classes, so their bounds can go to every worker.
-    bounded = shared.join(own, ["lang", "grade", "share"], "left").join(F.broadcast(wide), "grade", "left").withColumn("ends", F.coalesce("own", "wide", every))
+    # There are at most 15 length classes and few languages, so their bounds can go to every worker.
+    bounded = shared.join(own, ["lang", "grade", "share"], "left").join(F.broadcast(tongue), "lang", "left").join(F.broadcast(wide), "grade", "left")
+    bounded = bounded.withColumn("ends", F.coalesce("own", "tongue", "wide", every))
     slack = 0.25 * (F.col("ends")[1] - F.col("ends")[0])
     lowest, highest = F.pow(2.0, F.col("ends")[0] - slack), F.pow(2.0, F.col("ends")[1] + slack)
     bounded = bounded.select("doc_id", F.pow(2.0, "bits").alias("perplexity"), lowest.alias("lowest"), highest.alias("highest"))

@@ -168,6 +168,15 @@ def test_quality_tells_shouting_from_prose(spark):
     assert np.allclose(np.exp2(-table.reshape(-1, 256)).sum(axis=1), 1, atol=1e-3)
 
 
+def test_a_language_keeps_its_own_bounds_where_length_classes_are_small(spark, monkeypatch):
+    monkeypatch.setattr(quality, "LEAST_GROUP", 60)
+    good = [(k, *r[1:]) for k, r in enumerate(rows(seed=5, count=200)[:200])]
+    labels = spark.createDataFrame([(k, 1, 0) for k in range(200)], "doc_id long, quality int, toxic int")
+    judged = quality.judge(documents(spark, good), labels).collect()
+    bounds = {lang: {(r.lowest, r.highest) for r in judged if good[r.doc_id][2] == lang} for lang in ("en", "fr")}
+    assert len(bounds["en"]) == len(bounds["fr"]) == 1 and bounds["en"] != bounds["fr"]
+
+
 def test_empty_tables(spark):
     empty = documents(spark, [])
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
