@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferroflow.llm import language, mixture, nearcopies, nearest, personal, quality, repeats, tokens
+from ferroflow.llm import importance, language, mixture, nearcopies, nearest, personal, quality, repeats, tokens
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,3 +69,8 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     """How well a model of trusted text predicts every document, and whether it passes for good text."""
     return quality.judge(documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
+
+
+def resample_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's importance weight against the benchmark texts, and the rank of those drawn by it."""
+    return importance.resample(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
