@@ -1,7 +1,7 @@
 """Mixing sources to target weights by systematic sampling.
 
 Every document of a source is expected the same number of times. Walking through a source in a fixed
-order, the expected copies are added up from one random offset, and a document is taken once for each whole
+order, the expected copies are added up from one random offset for each source, and a document is taken once for each whole
 number that the sum passes. So a source's total is met to within one document, and documents in order of
 size make the words taken come near the target too. Sums are whole numbers of 2**-20 copies: exact, and the
 same in every run.
@@ -44,11 +44,11 @@ def targets(sources: DataFrame, weights: Sequence[int] = (5, 2, 1), most: int =
     return levels.select("source", "source_size", target.alias("target"))
 
 
-def with_copies(docs: DataFrame, source: str = "source", size: str | Column = "size", key: str = "doc_id", weights: Sequence[int] = (5, 2, 1), most: int = 3, offset: float = 0.5) -> DataFrame:
+def with_copies(docs: DataFrame, source: str = "source", size: str | Column = "size", key: str = "doc_id", weights: Sequence[int] = (5, 2, 1), most: int = 3, seed: int = 1) -> DataFrame:
     """How often the mix takes each document.
 
     docs: any columns. Returns kept_row (a struct of all of them), size, source_size, target and copies.
-    offset: the random start, 0 to 1. A source without any words has target 0 and is not taken. Rows that
+    seed: together with the source's name it gives the source's random offset, so reruns agree. A source without any words has target 0 and is not taken. Rows that
     repeat a key are documents of their own. A source's documents are numbered in blocks by size and key, so
     that a source of any share is spread over many tasks.
     """
@@ -67,5 +67,6 @@ def with_copies(docs: DataFrame, source: str = "source", size: str | Column = "s
     placed = rows.alias("r").join(starts, same).select("r.*", "before", "source_size", "target")
     place = F.col("before") + F.row_number().over(Window.partitionBy("source", "grade", "block").orderBy("size", "key"))
     each = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") * UNIT)).otherwise(0).cast("long")
-    passed = [F.shiftright(each * n + int(offset * UNIT), 20) for n in (place, place - 1)]
+    offset = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(UNIT))
+    passed = [F.shiftright(each * n + offset, 20) for n in (place, place - 1)]
     return placed.select("kept_row", "size", "source_size", "target", (passed[0] - passed[1]).cast("int").alias("copies"))

@@ -16,8 +16,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ferroflow.llm.storage import stored
-
 KINDS = ["email", "ip", "card", "phone"]
 LOCAL = "[A-Za-z0-9._%+-]"
 EMAIL = rf"(?:\G|(?<!{LOCAL})){LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
@@ -143,15 +141,10 @@ def train(patterns: list[tuple[int, tuple[int, ...], int, int]], rounds: int = 5
     return fitted(LABELERS + 1)
 
 
-def find_personal(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """doc_id and spans (start, kind, stop, value, before, sure) of each document, in order.
-
-    Positions count code points from 0; stop is exclusive; kind is an index into KINDS; sure marks what the
-    exact rules found. A null text counts as empty. Rows that repeat a key are documents of their own.
-    """
-    found = stored(docs.select(F.col(key).alias("doc_id"), candidates(F.coalesce(text, F.lit(""))).alias("spans")))
+def learn_acceptance(spans: DataFrame) -> Callable[[Column], Column]:
+    """Which spans count, by a classifier trained on the votes over the lists in column spans."""
     span = F.col("span")
-    seen = found.where(F.size("spans") > 0).select(F.explode("spans").alias("span"))
+    seen = spans.select(F.explode("spans").alias("span"))
     counted = seen.groupBy(span["kind"].alias("kind"), F.array(*votes(span)).alias("votes"), size_class(span).alias("size")).count()
     patterns = [(r["kind"], tuple(r["votes"]), r["size"], r["count"]) for r in counted.collect()]
     base, added = train(sorted(patterns))
@@ -162,7 +155,34 @@ def find_personal(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
         parts = [F.coalesce(F.try_element_at(weights, F.concat_ws(" ", F.lit(f), span["kind"], v)), F.lit(0.0)) for f, v in enumerate(values)]
         return span["sure"] | (sum(parts, F.element_at(F.array(*map(F.lit, base)), span["kind"] + 1)) > 0)
 
-    return found.select("doc_id", F.filter("spans", accepted).alias("spans"))
+    return accepted
+
+
+def find_personal(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """doc_id and spans (start, kind, stop, value, before, sure) of each document, in order.
+
+    Positions count code points from 0; stop is exclusive; kind is an index into KINDS; sure marks what the
+    exact rules found. A null text counts as empty. Rows that repeat a key are documents of their own. Texts are
+    searched twice, to train and to mark, so that no personal data is written to scratch folders.
+    """
+    found = candidates(F.coalesce(text, F.lit("")))
+    accepted = learn_acceptance(docs.select(found.alias("spans")))
+    return docs.select(F.col(key).alias("doc_id"), F.filter(found, accepted).alias("spans"))
+
+
+def mask_personal(docs: DataFrame, text: str = "text", length: str = "n_chars") -> DataFrame:
+    """The rows of docs with personal data replaced by its kind, and the length of the new text where it changed.
+
+    Rows stay where they are and are never matched by key. A null text stays null; other columns stay as they are.
+    """
+    found = candidates(F.coalesce(F.col(text), F.lit("")))
+    accepted = learn_acceptance(docs.select(found.alias("spans")))
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    rows = docs.select(whole.alias("kept"), F.filter(found, accepted).alias("spans"))
+    new = F.when(F.size("spans") > 0, masked(F.col("kept")[text], F.col("spans"))).otherwise(F.col("kept")[text])
+    rows = rows.select("kept", new.alias("new"), (F.size("spans") > 0).alias("changed"))
+    size = F.when(F.col("changed"), F.length("new").cast("long")).otherwise(F.col("kept")[length])
+    return rows.select(*[{text: F.col("new"), length: size}.get(c, F.col("kept")[c]).alias(c) for c in docs.columns])
 
 
 def written(spans: Column) -> Column:

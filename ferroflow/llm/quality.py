@@ -13,18 +13,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ferroflow.llm.columns import byte_rows, map_batches
 from ferroflow.llm.storage import stored
 
 ORDER = 3
-GATHER = 1 << 22
+GATHER = 1 << 20
 #: Quantiles of trusted documents that bound good ones, and how many such documents a group needs for its own.
 LOWEST, HIGHEST, LEAST_GROUP = 0.002, 0.998, 500
-#: How many tasks share the documents of one language and length class.
-SHARES = 32
+#: The class of the longest texts.
+LONGEST = 14
+#: Least and most bits per byte, by language and length class.
+Bounds = dict[tuple[str | None, int], tuple[float, float]]
 
 
 def codes(data: np.ndarray) -> np.ndarray:
@@ -99,6 +101,11 @@ def learn(trusted: DataFrame, text: str = "text") -> np.ndarray:
     return -np.log2(table, out=table)
 
 
+def total_bits(data: np.ndarray, costs: np.ndarray) -> float:
+    """What all bytes of a text cost."""
+    return sum(float(costs[codes(data[max(0, k - 2) : k + GATHER])[2 * (k > 0) :]].sum(dtype=np.float64)) for k in range(0, len(data), GATHER))
+
+
 def score(docs: DataFrame, costs: np.ndarray, text: str = "text", *keep: str | Column) -> DataFrame:
     """The columns ``keep``, n_bytes, and bits: the mean cost of a byte of the whole text, null for an empty or null one."""
     rows = docs.select(F.col(text).alias("text"), F.struct(*keep).alias("kept"))
@@ -109,44 +116,88 @@ def score(docs: DataFrame, costs: np.ndarray, text: str = "text", *keep: str | C
         for batch in batches:
             sizes, bits = [], []
             for data in byte_rows(batch.column(0)):
-                total = sum(float(costs[codes(data[max(0, k - 2) : k + GATHER])[2 * (k > 0) :]].sum(dtype=np.float64)) for k in range(0, len(data), GATHER))
                 sizes.append(len(data))
-                bits.append(total / len(data) if len(data) else None)
+                bits.append(total_bits(data, costs) / len(data) if len(data) else None)
             yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(sizes, pa.int64()), pa.array(bits, pa.float64())], ["kept", "n_bytes", "bits"])
 
     kept = rows.schema["kept"].dataType.simpleString()
     return map_batches(rows, run, f"kept {kept}, n_bytes long, bits double").select("kept.*", "n_bytes", "bits")
 
 
+def length_class(size: int) -> int:
+    """The class of a text by its bytes: the power of two below, up to 2**14."""
+    return min(max(size, 1).bit_length() - 1, LONGEST)
+
+
+def learn_bounds(known: DataFrame) -> Bounds:
+    """The least and most bits per byte of good texts for each language and length class, from trusted ones (lang, grade, bits).
+
+    A class with few texts has the bounds of its language over all lengths, however few there are, and the fewer, the
+    wider. The language None stands for texts of no or an unknown language; its bounds are those of all languages.
+    """
+    ends = F.percentile_approx("bits", F.array(F.lit(LOWEST), F.lit(HIGHEST)), 10000)
+    # One row for each language and length class at most.
+    rows = known.select("lang", "grade", "bits").cube("lang", "grade").agg(ends.alias("ends"), F.count("*").alias("n"), F.grouping_id().alias("over")).collect()
+
+    def widened(row: Row) -> tuple[float, float]:
+        low, high = row.ends
+        slack = 0.25 * (high - low) + 1 / row.n
+        return low - slack, high + slack
+
+    # grouping_id: 0 a language and class, 1 a language, 2 a class, 3 all texts.
+    own, tongue, wide, every = ([row for row in rows if row.over == k] for k in range(4))
+    if not known.take(1):
+        return {}
+    found = {(None, k): widened(every[0]) for k in range(LONGEST + 1)} | {(None, row.grade): widened(row) for row in wide}
+    found |= {(row.lang, k): widened(row) for row in tongue if row.lang for k in range(LONGEST + 1)}
+    return found | {(row.lang, row.grade): widened(row) for row in own if row.lang and row.n >= LEAST_GROUP}
+
+
+def learn_model(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, Bounds, DataFrame]:
+    """The costs of bytes, the bounds of good texts, and the scores of all rows (doc_id, text, lang)."""
+    trusted = labels.where("quality = 1 and coalesce(toxic, 0) = 0").select(F.col("doc_id").alias("trusted")).distinct()
+    # Trusted documents grow with all others, so their keys are dealt out with the texts, not sent to every worker.
+    costs = learn(docs.join(trusted.hint("shuffle_hash"), F.col("doc_id") == F.col("trusted"), "left_semi"))
+    grade = F.least(F.length(F.bin("n_bytes")) - 1, F.lit(LONGEST))
+    scored = stored(score(docs, costs, "text", "doc_id", "lang").withColumn("grade", grade))
+    known = scored.where("bits is not null").join(trusted, F.col("doc_id") == F.col("trusted"), "left_semi")
+    return costs, learn_bounds(known), scored
+
+
 def judge(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang") -> DataFrame:
     """doc_id, perplexity (per byte), lowest, highest (the bounds for this document) and good for each document.
 
-    labels: doc_id, quality and toxic; documents of quality 1 that are not toxic are trusted. Bounds are those of the
-    language and length class; where trusted documents are few, of the language over all lengths, then of the length class, then of all. Without trusted documents
+    labels: doc_id, quality and toxic; documents of quality 1 that are not toxic are trusted. Without trusted documents
     every text is good. A null or empty text is never good. Rows that repeat a key are judged one by one.
     """
-    trusted = labels.where("quality = 1 and coalesce(toxic, 0) = 0").select(F.col("doc_id").alias("trusted")).distinct()
     keyed = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"), F.col(language).alias("lang"))
-    # Trusted documents grow with all others, so their keys are dealt out with the texts, not sent to every worker.
-    costs = learn(keyed.join(trusted.hint("shuffle_hash"), F.col("doc_id") == F.col("trusted"), "left_semi"))
-    grade = F.least(F.floor(F.log2(F.greatest("n_bytes", F.lit(1)))), F.lit(14)).cast("int")
-    scored = stored(score(keyed, costs, "text", "doc_id", "lang").withColumn("grade", grade))
-    known = scored.where("bits is not null").join(trusted, F.col("doc_id") == F.col("trusted"), "left_semi")
-    ends = F.percentile_approx("bits", F.array(F.lit(LOWEST), F.lit(HIGHEST)), 10000)
-    spread = lambda *by: known.groupBy(*by).agg(ends.alias("ends"), F.count("*").alias("n"))
-    own = spread("lang", "grade").where(F.col("n") >= LEAST_GROUP).select("lang", "grade", F.col("ends").alias("own"))
-    # One language may hold most documents: they are dealt to several tasks, each with its copy of the bounds.
-    own = own.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
-    shared = scored.withColumn("share", F.pmod(F.xxhash64("doc_id", "bits"), F.lit(SHARES)).cast("int"))
-    wide = spread("grade").select("grade", F.col("ends").alias("wide"))
-    tongue = spread("lang").where(F.col("n") >= LEAST_GROUP).select("lang", F.col("ends").alias("tongue"))
-    every = known.agg(ends.alias("ends")).first()["ends"] or [None, None]
-    every = F.array(*[F.lit(x).cast("double") for x in every])
-    # There are at most 15 length classes and few languages, so their bounds can go to every worker.
-    bounded = shared.join(own, ["lang", "grade", "share"], "left").join(F.broadcast(tongue), "lang", "left").join(F.broadcast(wide), "grade", "left")
-    bounded = bounded.withColumn("ends", F.coalesce("own", "tongue", "wide", every))
-    slack = 0.25 * (F.col("ends")[1] - F.col("ends")[0])
-    lowest, highest = F.pow(2.0, F.col("ends")[0] - slack), F.pow(2.0, F.col("ends")[1] + slack)
-    bounded = bounded.select("doc_id", F.pow(2.0, "bits").alias("perplexity"), lowest.alias("lowest"), highest.alias("highest"))
+    _, bounds, scored = learn_model(keyed, labels)
+    languages = sorted({lang for lang, _ in bounds if lang})
+    limits = docs.sparkSession.createDataFrame([(lang or "", grade, *ends) for (lang, grade), ends in bounds.items()], "known string, grade int, low double, high double")
+    known = F.when(F.col("lang").isin(languages), F.col("lang")).otherwise("") if languages else F.lit("")
+    # One row for each language and length class, so the bounds can go to every worker.
+    bounded = scored.withColumn("known", known).join(F.broadcast(limits), ["known", "grade"], "left")
+    bounded = bounded.select("doc_id", F.pow(2.0, "bits").alias("perplexity"), F.pow(2.0, "low").alias("lowest"), F.pow(2.0, "high").alias("highest"))
     good = F.col("perplexity").isNotNull() & F.coalesce(F.col("perplexity").between(F.col("lowest"), F.col("highest")), F.lit(True))
     return bounded.withColumn("good", good)
+
+
+def good_rows(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang") -> DataFrame:
+    """The rows of docs, all columns unchanged, whose text is good by the rules of ``judge``.
+
+    Rows are scored again where they lie and kept or dropped at once, so nothing is joined back by key.
+    """
+    costs, bounds, _ = learn_model(docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"), F.col(language).alias("lang")), labels)
+    shared = docs.sparkSession.sparkContext.broadcast(costs)
+    at_text, at_language = docs.columns.index(text), docs.columns.index(language)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            good = []
+            for lang, data in zip(batch.column(at_language).to_pylist(), byte_rows(batch.column(at_text)), strict=True):
+                grade = length_class(len(data))
+                low, high = bounds.get((lang, grade)) or bounds.get((None, grade)) or (-np.inf, np.inf)
+                good.append(len(data) > 0 and low <= total_bits(data, shared.value) / len(data) <= high)
+            yield batch.filter(pa.array(good, pa.bool_()))
+
+    return map_batches(docs, run, docs.schema)

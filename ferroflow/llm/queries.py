@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ferroflow.llm import importance, language, mixture, nearcopies, nearest, personal, quality, repeats, tokens
+from ferroflow.llm import importance, jaccard, language, mixture, nearcopies, nearest, personal, quality, repeats, tokens
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,3 +74,8 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
 def resample_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's importance weight against the benchmark texts, and the rank of those drawn by it."""
     return importance.resample(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def join_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's component of texts that share most of their four-word shingles."""
+    return jaccard.join_similar(documents(spark, folder))

@@ -11,27 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ferroflow.llm import mixture, nearcopies, personal, quality, tokens
+from ferroflow.llm.storage import numbered
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the quality model passes."""
-    judged = quality.judge(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return docs.join(judged.where("good").select("doc_id").distinct(), "doc_id", "left_semi")
+    """Documents that the quality model passes. Null and empty texts go; every row is judged by itself, whatever its doc_id."""
+    return quality.good_rows(docs, spark.read.parquet(f"{folder}/labels.parquet"))
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies."""
-    kept = nearcopies.group_copies(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """One document of each group of near copies, also where doc_id is null or repeated. Texts without words all stay."""
+    rows = numbered(docs, "row to keep")
+    kept = nearcopies.group_copies(rows, "row to keep").where("kept").select(F.col("doc_id").alias("row to keep"))
+    return rows.join(kept, "row to keep", "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with personal data replaced by its kind; n_chars is that of the new text."""
-    found = personal.find_personal(docs).where(F.size("spans") > 0).select(F.col("doc_id").alias("found_in"), "spans").dropDuplicates(["found_in"])
-    joined = docs.join(found, F.col("doc_id") == F.col("found_in"), "left")
-    text = F.when(F.size("spans") > 0, personal.masked(F.col("text"), F.col("spans"))).otherwise(F.col("text"))
-    changed = {"text": text, "n_chars": F.when(F.size("spans") > 0, F.length(text).cast("long")).otherwise(F.col("n_chars"))}
-    return joined.select(*[changed.get(c, F.col(f"`{c}`")).alias(c) for c in docs.columns])
+    return personal.mask_personal(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

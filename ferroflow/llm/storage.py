@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -22,3 +23,8 @@ def stored(rows: DataFrame) -> DataFrame:
     path = f"{shared_folder(spark)}/stored-{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def numbered(rows: DataFrame, name: str) -> DataFrame:
+    """The same rows, stored, with a column that numbers them, so that each row can be found again whatever it holds."""
+    return stored(rows.withColumn(name, F.monotonically_increasing_id()))
