@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ferroflow.config import DEFAULT
-from ferroflow.plans import history, ingest, overrides, reports, rounds, sheets
+from ferroflow.plans import forecast, history, ingest, outlook, overrides, reports, rounds, sheets
 from ferroflow.plans.forecast import clean_eaf_ratios as _eaf_rows
 from ferroflow.plans.inputs import Inputs
 from ferroflow.plans.publish import store_root
@@ -63,8 +63,9 @@ def fallback_by_flag(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def swip_index_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """A growth-indexed fallback forecast for flagged countries over the horizon."""
-    return _m(spark, folder).swip_index_forecast
+    """Fallback countries carried along the steel-weighted production index, over the horizon."""
+    i = Inputs(spark, folder)
+    return forecast.swip_index_forecast(i.model().fallback_forecast, history.latest_history(i.history), i.swip_index)
 
 
 def crude_forecast(spark: SparkSession, folder: str) -> DataFrame:
@@ -402,3 +403,58 @@ def round_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Bias and errors of each round's current forecasts against reported output, per scenario."""
     i = Inputs(spark, folder)
     return history.round_accuracy(_current_rows(i, rounds.select_current_workbooks(i.workbooks)), history.latest_history(i.history))
+
+
+def explain_forecast_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each revision between rounds split into the effects of data, of parameters and of other changes."""
+    i = Inputs(spark, folder)
+    current = rounds.select_current_workbooks(i.workbooks)
+    model = i.model().for_workbooks(current)
+    sources = forecast.modeled_forecast(model.clean_indicators, model.clean_parameters, ("indicator", "value"))
+    return rounds.explain_forecast_revisions(rounds.current_round_dashboard(model.steel_dashboard, current), current, sources)
+
+
+# ---------------------------------------------------------------- tests of the method
+
+
+def walk_forward_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecasts of models fitted only to output reported before each workbook's upload, beside later reports."""
+    i = Inputs(spark, folder)
+    return history.walk_forward_forecast(i.model().clean_indicators, i.workbooks, i.history)
+
+
+def accuracy_by_horizon(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast errors by years ahead of the workbook's upload."""
+    return history.accuracy_by_horizon(forecast_vs_actual(spark, folder), Inputs(spark, folder).workbooks)
+
+
+def furnace_share_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each workbook's electric-arc shares against the reported split of output."""
+    i = Inputs(spark, folder)
+    model = i.model()
+    return history.furnace_share_backtest(model.steel_dashboard, model.clean_eaf_ratios, i.furnace_history)
+
+
+# ---------------------------------------------------------------- what readers see
+
+
+def fill_forecast_years(spark: SparkSession, folder: str) -> DataFrame:
+    """The dashboard with missing years inside each country's series filled along straight lines."""
+    return outlook.fill_forecast_years(steel_dashboard(spark, folder))
+
+
+def outlook_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The printed outlook of each current forecast: countries, regional totals and the world, with line numbers."""
+    return outlook.outlook_report(current_round_dashboard(spark, folder))
+
+
+def published_forecast_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Which forecast stood for each scenario, country and year, from when to when."""
+    i = Inputs(spark, folder)
+    return outlook.published_forecast_history(_dashboard_of(i, rounds.final_workbooks(i.workbooks)), i.workbooks)
+
+
+def strict_parameter_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Which workbooks a strict load of parameters accepts, and the first bad cell of the others."""
+    model = _m(spark, folder)
+    return ingest.strict_parameter_load(model.clean_parameters, model.parameter_quarantine)

@@ -1,32 +1,23 @@
 """DataFrame operators shared by the forecast jobs: reshaping, de-duplication, merging, series."""
 
 from ferroflow.operators.combine import (
-    all_not_null,
-    exclude_keys,
-    join_facts,
     join_with_default,
-    key_set,
     lookup_table,
     map_to_group,
     merge_by_priority,
     ordered,
-    union_all,
 )
 from ferroflow.operators.dedup import collapse_copies, first_copies, latest_per_key
 from ferroflow.operators.reshape import pivot_years, unpivot_positions, unpivot_years, year_columns
 from ferroflow.operators.series import change, distinct_years, growth, previous, ratio, route_by_threshold
 
 __all__ = [
-    "all_not_null",
     "change",
     "distinct_years",
     "collapse_copies",
     "first_copies",
-    "exclude_keys",
     "growth",
-    "join_facts",
     "join_with_default",
-    "key_set",
     "latest_per_key",
     "lookup_table",
     "map_to_group",
@@ -36,7 +27,6 @@ __all__ = [
     "previous",
     "ratio",
     "route_by_threshold",
-    "union_all",
     "unpivot_positions",
     "unpivot_years",
     "year_columns",

@@ -8,23 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def key_set(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Distinct non-NULL keys of ``df``: a partial aggregate, small next to the rows it stands for."""
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & F.col(k).isNotNull()
-    return df.select(*keys).where(cond).distinct()
-
-
-def exclude_keys(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``df`` whose key does not occur in ``other``; a NULL key matches nothing.
-
-    A left anti join, which Spark can run as a broadcast or shuffled hash join and whose skewed
-    partitions adaptive execution splits; never a nested-loop ``NOT IN``.
-    """
-    return df.join(key_set(other, keys), list(keys), "left_anti")
-
-
 def merge_by_priority(tiers: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """Per key, every row of the first tier that holds the key; rows of later tiers are dropped.
 
@@ -61,35 +44,12 @@ def map_to_group(df: DataFrame, lookup: DataFrame, key: str, label: str, default
     return joined.withColumn(label, F.coalesce(F.col("_label"), F.lit(default))).drop("_label")
 
 
-def all_not_null(cols: Sequence[str]) -> Column:
-    cond = F.lit(True)
-    for c in cols:
-        cond = cond & F.col(c).isNotNull()
-    return cond
-
-
 def join_with_default(df: DataFrame, other: DataFrame, keys: Sequence[str], defaults: dict) -> DataFrame:
     """Left equi-join that fills the joined columns with ``defaults`` where nothing matched."""
     joined = df.join(other, list(keys), "left")
     return joined.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()})
 
 
-def join_facts(base: DataFrame, others: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """Chain left equi-joins of several fact tables onto ``base``; missing measures stay NULL."""
-    out = base
-    for other in others:
-        out = out.join(other, list(keys), "left")
-    return out
-
-
-def union_all(dfs: Sequence[DataFrame]) -> DataFrame:
-    """Bag union by column name."""
-    out = dfs[0]
-    for df in dfs[1:]:
-        out = out.unionByName(df)
-    return out
-
-
 def ordered(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Ascending presentation order with NULLs last; use only on final, small outputs."""
     return df.orderBy(*[F.col(k).asc_nulls_last() for k in keys])

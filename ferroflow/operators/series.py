@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
@@ -29,6 +30,20 @@ def ratio(num: Column, den: Column) -> Column:
     return F.when(den > 0, num.cast("double") / den.cast("double"))
 
 
+def exact_quotient(num: Column, den: Column) -> Column:
+    """``num / den`` for whole numbers, given in millionths: exact, then rounded half away from zero to a quantity.
+
+    ``den`` must be above 0. Decimal division would round twice.
+    """
+    whole = F.call_function("div", 2 * F.abs(num) + den, 2 * den).cast("decimal(19,0)")
+    return (F.when(num < 0, -whole).otherwise(whole) * F.lit(Decimal("0.000001"))).try_cast(DEC)
+
+
+def millionths(value: Column) -> Column:
+    """A quantity as a whole number of millionths."""
+    return (value * 1_000_000).cast("decimal(19,0)")
+
+
 def route_by_threshold(value, threshold, above: str, below: str) -> Column:
     """``above`` when ``value`` is at least ``threshold``, else ``below`` (also for NULL)."""
     v = F.col(value) if isinstance(value, str) else value

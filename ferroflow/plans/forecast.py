@@ -28,7 +28,7 @@ from ferroflow.operators import (
     merge_by_priority,
     unpivot_years,
 )
-from ferroflow.operators.series import change, growth, previous, route_by_threshold
+from ferroflow.operators.series import change, exact_quotient, growth, millionths, previous, route_by_threshold
 from ferroflow.sources.tables import bind_by_position
 
 KEY = ["workbook_id", "country", "year"]
@@ -173,9 +173,11 @@ def clean_eaf_ratios(
 # ---------------------------------------------------------------- gold
 
 
-def modeled_forecast(indicators: DataFrame, parameters: DataFrame) -> DataFrame:
+def modeled_forecast(indicators: DataFrame, parameters: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """``slope * value + intercept`` for each indicator row paired with a modeled parameter row.
 
+    ``keep`` names columns of the pair (``indicator``, ``value``) that are added, to tell where a forecast comes from.
+
     The pairing is an inner equi-join on workbook, country and indicator; repeated series or
     parameter rows multiply, as analysts' sheets do. The product is exact and rounds once.
     """
@@ -196,6 +198,7 @@ def modeled_forecast(indicators: DataFrame, parameters: DataFrame) -> DataFrame:
         F.lit(C.MODEL_METHOD).alias("method"),
         "slope",
         "intercept",
+        *keep,
     )
 
 
@@ -257,28 +260,37 @@ def fallback_by_flag(parameters: DataFrame, settings: Settings = DEFAULT) -> Dat
     return placeholder_forecast(parameters, F.col("swip_flag") == C.FALLBACK_ROUTE, settings)
 
 
-def swip_index_forecast(parameters: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """A growth-indexed fallback for countries the sheet flags as ``SWIP``, instead of a flat value.
+def swip_index_forecast(fallback: DataFrame, latest: DataFrame, index: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Fallback rows carried along the steel-weighted production index instead of standing for one year.
 
-    The sheets carry no separate index series, so the index is built from what the flagged row
-    states: the placeholder level in the placeholder year, compounded by the row's growth rate
-    (``cagr``) for every horizon year, ``level * (1 + cagr) ^ (year - base_year)``. A row without a
-    growth rate stays at the placeholder level. One row per flagged row with a country and year.
+    fallback: the placeholder forecast. latest: the latest reported output. index: editions of the index. Of each
+    index year the latest edition with a value counts, equal times by the larger value. Every fallback row becomes one
+    row per horizon year of its country's index: the output reported for the fallback year (else the placeholder)
+    times the index of the year over that of the fallback year. Without an index above 0 in the fallback year the
+    row stays as it is, so no fallback country loses its forecast. Repeated rows repeat.
     """
-    lo, hi = settings.horizon
-    chosen = parameters.where((F.col("swip_flag") == C.FALLBACK_ROUTE) & F.col("country").isNotNull())
-    years = chosen.select(
-        "workbook_id", "country", "cagr", F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("year")
+    start = settings.fallback_year
+    values = (
+        index.where(F.col("index_value").isNotNull() & in_horizon("year", settings))
+        .groupBy(F.trim("country").alias("country"), "year")
+        .agg(F.max(F.struct("published_at", "index_value"))["index_value"].alias("index_value"))
     )
-    rate = F.coalesce(F.col("cagr").cast("double"), F.lit(0.0))
-    level = F.lit(float(settings.fallback_value)) * F.pow(F.lit(1.0) + rate, F.col("year") - F.lit(settings.fallback_year))
-    return years.select(
+    # One row per country with its few index years, so the joins cannot multiply fallback rows.
+    series = values.groupBy("country").agg(
+        F.max(F.when(F.col("year") == start, F.col("index_value"))).alias("start"),
+        F.collect_list(F.struct("year", "index_value")).alias("points"),
+    )
+    reported = latest.where(F.col("year") == start).select("country", F.col("crude_steel_kt").alias("reported"))
+    rows = fallback.join(series.where(F.col("start") > 0), "country", "left").join(reported, "country", "left")
+    base = F.coalesce(F.col("reported"), F.lit(settings.fallback_value).cast(DEC))
+    rows = rows.withColumns({"base": base, "point": F.explode_outer("points")})
+    carried = exact_quotient(millionths(F.col("base")) * millionths(F.col("point.index_value")), millionths(F.col("start")))
+    return rows.select(
         "workbook_id",
         "country",
-        "year",
-        level.try_cast(DEC).alias("crude_steel_tons_thousands"),
-        F.lit("SWIP_INDEX").alias("method"),
-        "cagr",
+        F.coalesce("point.year", "year").alias("year"),
+        F.when(F.col("point").isNull(), F.col("crude_steel_tons_thousands")).otherwise(carried).alias("crude_steel_tons_thousands"),
+        "method",
     )
 
 
@@ -489,10 +501,6 @@ class ForecastModel:
     def fallback_by_flag(self) -> DataFrame:
         return fallback_by_flag(self.clean_parameters, self.settings)
 
-    @cached_property
-    def swip_index_forecast(self) -> DataFrame:
-        return swip_index_forecast(self.clean_parameters, self.settings)
-
     @cached_property
     def manual_tier(self) -> DataFrame:
         return override_tier(self.overrides)

@@ -7,7 +7,7 @@ Spark turns into broadcast joins from measured size and whose skew adaptive exec
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ferroflow import config as C
@@ -78,10 +78,14 @@ def fit_indicator_regressions(indicators: DataFrame, latest: DataFrame, min_poin
     Each sheet row is a series; its points are its years with a reported value for the same
     country and year. The moments are partial aggregates, so a series never has to be gathered.
     """
-    y = latest.select("country", "year", F.col("crude_steel_kt").cast("double").alias("y"))
-    points = indicators.select(
-        "workbook_id", "row_no", "country", "indicator", "sector", "year", F.col("value").cast("double").alias("x")
-    ).join(y, ["country", "year"], "inner")
+    reported = latest.select("country", "year", F.col("crude_steel_kt").alias("reported"))
+    return fit_lines(indicators.join(reported, ["country", "year"], "inner"), min_points)
+
+
+def fit_lines(rows: DataFrame, min_points: int = 3) -> DataFrame:
+    """The fits of :func:`fit_indicator_regressions` for indicator rows that carry the output ``reported`` for their year."""
+    x, y = F.col("value").cast("double").alias("x"), F.col("reported").cast("double").alias("y")
+    points = rows.select("workbook_id", "row_no", "country", "indicator", "sector", x, y)
     # Country, indicator and sector belong to the sheet row, so grouping by them changes no group.
     agg = points.groupBy("workbook_id", "row_no", "country", "indicator", "sector").agg(
         F.count(F.lit(1)).alias("points"),
@@ -102,14 +106,19 @@ def fit_indicator_regressions(indicators: DataFrame, latest: DataFrame, min_poin
     )
 
 
-def select_best_indicator(fits: DataFrame, min_points: int = 5, threshold: float = 0.7) -> DataFrame:
-    """Per workbook and country, the best-correlated series as a parameter row (ties: lower row)."""
+def best_fits(fits: DataFrame, min_points: int = 5) -> DataFrame:
+    """Per workbook and country, the fit of the best-correlated series (ties: lower row)."""
     usable = fits.where(F.col("correlation").isNotNull() & (F.col("points") >= min_points))
-    best = latest_per_key(
-        usable.select("workbook_id", "country", "row_no", "indicator", "correlation", "slope", "intercept"),
+    return latest_per_key(
+        usable.select("workbook_id", "country", "row_no", "indicator", "correlation", "slope", "intercept", "points"),
         ["workbook_id", "country"],
         [F.col("correlation"), -F.col("row_no")],
     )
+
+
+def select_best_indicator(fits: DataFrame, min_points: int = 5, threshold: float = 0.7) -> DataFrame:
+    """Per workbook and country, the best-correlated series as a parameter row (ties: lower row)."""
+    best = best_fits(fits, min_points)
     return best.select(
         "workbook_id", "country", "row_no",
         F.col("indicator").alias("indicator_used"),
@@ -189,3 +198,74 @@ def round_accuracy(current_rows: DataFrame, latest: DataFrame) -> DataFrame:
         F.avg(F.abs(err)).alias("mae"),
         F.avg(ape).alias("mape"),
     )
+
+
+def output_as_known(history: DataFrame) -> DataFrame:
+    """What was known of each country and year, and when: one row per report with a value, valid from just after
+    ``since`` up to and including ``until`` (NULL: still). Of reports made at one time the larger value counts."""
+    reports = (
+        _reports(history)
+        .where(F.col("crude_steel_kt").isNotNull())
+        .groupBy("country", "year", F.col("reported_at").alias("since"))
+        .agg(F.max("crude_steel_kt").alias("reported"))
+    )
+    return reports.withColumn("until", F.lead("since").over(Window.partitionBy("country", "year").orderBy("since")))
+
+
+def walk_forward_forecast(indicators: DataFrame, workbooks: DataFrame, history: DataFrame, threshold: float = 0.7) -> DataFrame:
+    """Forecasts of models that saw only output reported before their workbook's upload, beside what was reported later.
+
+    Each series is fitted to the output known at the upload, and the best one per country forecasts every year not
+    yet known then. Later reports appear in ``actual`` alone. The history is a small table, so its join on country, year
+    and time is broadcast from measured size; indicator rows are matched once and serve both fits and forecasts.
+    """
+    known = output_as_known(history).alias("k")
+    rows = indicators.join(workbooks.select("workbook_id", "uploaded_at"), "workbook_id").alias("i")
+    standing = (F.col("k.since") < F.col("i.uploaded_at")) & (F.col("k.until").isNull() | (F.col("k.until") >= F.col("i.uploaded_at")))
+    same = (F.col("i.country") == F.col("k.country")) & (F.col("i.year") == F.col("k.year"))
+    rows = rows.join(known, same & standing, "left").select("i.*", "k.reported")
+    best = best_fits(fit_lines(rows.where(F.col("reported").isNotNull()))).where(F.col("correlation") >= threshold)
+    chosen = best.select("workbook_id", "row_no", "points", "correlation", "slope", "intercept")
+    actual = latest_history(history).select("country", "year", F.col("crude_steel_kt").alias("actual"))
+    ahead = rows.where(F.col("reported").isNull()).join(chosen, ["workbook_id", "row_no"]).join(actual, ["country", "year"], "left")
+    forecast = F.col("slope") * F.col("value").cast("double") + F.col("intercept")
+    return ahead.select("workbook_id", "country", "year", "row_no", "indicator", "points", "correlation", forecast.alias("forecast"), "actual")
+
+
+def accuracy_by_horizon(pairs: DataFrame, workbooks: DataFrame) -> DataFrame:
+    """Errors of forecasts paired with reported output, by years from the upload's calendar year to the forecast's."""
+    rows = pairs.join(workbooks.select("workbook_id", "uploaded_at"), "workbook_id")
+    error = (F.col("forecast") - F.col("actual")).cast("double")
+    return rows.groupBy((F.col("year") - F.year("uploaded_at")).alias("years_ahead")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("workbook_id").alias("workbooks"),
+        F.avg(error).alias("bias"),
+        F.avg(F.abs(error)).alias("mae"),
+        F.avg(F.when(F.col("actual") > 0, F.abs(error) / F.col("actual").cast("double"))).alias("mape"),
+    )
+
+
+def furnace_share_backtest(dashboard: DataFrame, ratios: DataFrame, furnace_history: DataFrame) -> DataFrame:
+    """How far each workbook's electric-arc shares lie from the reported ones, and how many years it had none for.
+
+    Years without a share in the workbook count apart: the dashboard takes them as 0, which says nothing of the sheet.
+    """
+    total = F.col("bof_kt") + F.col("eaf_kt")
+    share = F.when(total > 0, F.col("eaf_kt").cast("double") / total.cast("double"))
+    reported = (
+        furnace_history.select(F.trim("country").alias("country"), "year", "reported_at", share.alias("share"))
+        .where(F.col("share").isNotNull())
+        .groupBy("country", "year")
+        .agg(F.max(F.struct("reported_at", "share"))["share"].alias("reported"))
+    )
+    stated = ratios.select("workbook_id", "country", "year", F.lit(True).alias("stated"))
+    pairs = dashboard.select("workbook_id", "country", "year", "eaf_ratio").join(reported, ["country", "year"])
+    # A dashboard key has one share row at most; keys with more are set aside before.
+    pairs = pairs.join(stated, ["workbook_id", "country", "year"], "left")
+    gap = F.when(F.col("stated"), F.col("eaf_ratio").cast("double") - F.col("reported"))
+    return pairs.groupBy("workbook_id", "country").agg(
+        F.count(F.lit(1)).alias("years"),
+        F.count_if(F.col("stated").isNull()).alias("years_defaulted"),
+        F.avg(gap).alias("bias"),
+        F.avg(F.abs(gap)).alias("mae"),
+    )

@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from ferroflow.config import PARAMETER_COLUMNS, SHEET_LABELS, SHEET_YEARS
 from ferroflow.operators import collapse_copies
-from ferroflow.sources.store import write_table
+from ferroflow.sources.store import new_scratch, shared_root, upsert_rows, write_table
 from ferroflow.sources.tables import bind_by_position, check_sheet_header
 
+#: The table of parameters from workbooks whose every coefficient could be read.
+STRICT_PARAMETERS = "strict_parameters"
 SHEET_CELLS = list(SHEET_LABELS) + [f"y{y}" for y in SHEET_YEARS]
 
 
@@ -74,6 +76,32 @@ def validate_overrides(overrides: DataFrame, workbooks: DataFrame, horizon: tupl
     )
 
 
+def strict_parameter_load(parameters: DataFrame, problems: DataFrame) -> DataFrame:
+    """Per workbook with parameters, whether all its coefficients can be read, and else its first bad cell.
+
+    parameters: cleaned rows. problems: the cells that are neither a number nor a known token for a missing value.
+    The first bad cell is that of the lowest row and, within it, of the first of the columns as listed.
+    """
+    place = F.array_position(F.array(*map(F.lit, ("corr", "slope", "intercept", "cagr"))), F.col("column_name"))
+    first = F.min(F.struct("row_no", place.alias("place"), "column_name", "cell"))
+    bad = problems.groupBy("workbook_id").agg(F.count(F.lit(1)).alias("bad_cells"), first.alias("first"))
+    loaded = parameters.groupBy("workbook_id").agg(F.count(F.lit(1)).alias("rows")).join(bad, "workbook_id", "left")
+    return loaded.select(
+        "workbook_id", F.col("bad_cells").isNull().alias("accepted"), "rows",
+        F.coalesce("bad_cells", F.lit(0).cast("bigint")).alias("bad_cells"),
+        F.col("first.row_no").alias("first_row_no"), F.col("first.column_name").alias("first_column"), F.col("first.cell").alias("first_cell"),
+    )
+
+
+def write_accepted_parameters(parameters: DataFrame, loads: DataFrame, root: str) -> None:
+    """Replace the strictly loaded rows of every accepted workbook; what is stored for rejected ones stays."""
+    spark = parameters.sparkSession
+    shared_root(spark)
+    accepted = loads.where("accepted").select("workbook_id").checkpoint(eager=True)
+    rows = parameters.join(accepted, "workbook_id", "left_semi")
+    upsert_rows(spark, rows, root, "silver", STRICT_PARAMETERS, ["workbook_id"], new_scratch(spark, "strict"), replaced=accepted)
+
+
 def write_validated_overrides(validated: DataFrame, root: str) -> None:
     write_table(validated.where(F.col("problem").isNull()), root, "silver", "validated_overrides")
     write_table(validated.where(F.col("problem").isNotNull()), root, "silver", "override_quarantine")

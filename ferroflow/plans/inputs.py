@@ -11,7 +11,7 @@ from ferroflow.sources.tables import read_table
 
 
 class Inputs:
-    """The five delivered tables of a folder, read with their declared schemas."""
+    """The delivered tables of a folder, read with their declared schemas."""
 
     def __init__(self, spark: SparkSession, folder: str):
         configure(spark)
@@ -45,6 +45,14 @@ class Inputs:
     def history(self) -> DataFrame:
         return self.table("steel_output_history")
 
+    @property
+    def furnace_history(self) -> DataFrame:
+        return self.table("furnace_output_history")
+
+    @property
+    def swip_index(self) -> DataFrame:
+        return self.table("swip_index")
+
     def model(self, settings: Settings = DEFAULT) -> ForecastModel:
         return ForecastModel(self.indicator_sheet, self.parameter_sheet, self.overrides, settings)
 

@@ -16,6 +16,7 @@ from ferroflow.config import DEFAULT, Settings
 from ferroflow.plans.forecast import KEY, ForecastModel
 from ferroflow.plans.inputs import Inputs
 from ferroflow.sources.store import (
+    block_range,
     new_scratch,
     read_state,
     read_stored,
@@ -131,6 +132,12 @@ def delivery_times(model: ForecastModel) -> DataFrame:
     )
 
 
+def _stored_part(part: ForecastModel, root: str, name: str, workbooks: DataFrame) -> DataFrame:
+    """The stored rows of a few workbooks; only the blocks that hold them are read."""
+    rows = read_stored(part.spark, root, _layer(name), name, getattr(part, name).schema, block_range(workbooks))
+    return rows.join(workbooks, "workbook_id", "left_semi")
+
+
 def refresh_changed_workbooks(model: ForecastModel, root: str, settings: Settings = DEFAULT) -> DataFrame:
     """Re-run the nine tables only for workbooks with rows delivered since the stored watermark.
 
@@ -162,6 +169,8 @@ def refresh_changed_workbooks(model: ForecastModel, root: str, settings: Setting
                     spark, getattr(part, name), root, _layer(name), name, ["workbook_id"],
                     f"{run}/{name}", replaced=changed,
                 )
+            # The next tables start from the rows just stored, not from the raw sheets again.
+            part = part.with_tables(**{n: _stored_part(part, root, n, changed) for n in step})
     if newest is not None:
         write_state(spark, state_path, {"watermark": newest})
     return read_stored(spark, root, "marts", "steel_dashboard", model.steel_dashboard.schema)

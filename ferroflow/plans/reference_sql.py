@@ -84,6 +84,15 @@ READS: dict[str, tuple[str, ...]] = {
         "crude_forecast", "furnace_split", "raw_material_demand", "steel_dashboard",
     ),
     "publish_roundtrip": ("publish_forecast_tables",),
+    "swip_index_forecast": ("fallback_forecast", "latest_history"),
+    "walk_forward_forecast": ("clean_indicators", "latest_history"),
+    "published_forecast_history": ("steel_dashboard",),
+    "strict_parameter_load": ("clean_parameters", "parameter_problems"),
+    "fill_forecast_years": ("steel_dashboard",),
+    "outlook_report": ("current_round_dashboard",),
+    "explain_forecast_revisions": ("forecast_revisions", "current_round_dashboard", "clean_indicators", "clean_parameters"),
+    "accuracy_by_horizon": ("forecast_vs_actual",),
+    "furnace_share_backtest": ("steel_dashboard", "clean_eaf_ratios"),
     "override_audit": ("validate_overrides",),
     "round_accuracy": ("current_round_dashboard", "latest_history"),
 }

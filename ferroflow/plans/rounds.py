@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ferroflow.config import SUM_DEC
+from ferroflow.config import DEC, MODELED_TIER, SUM_DEC
 from ferroflow.sources.store import shared_root
 from ferroflow.operators.series import ratio
 from ferroflow.plans.forecast import DASHBOARD_COLUMNS
@@ -37,8 +37,8 @@ def current_round_dashboard(dashboard: DataFrame, current: DataFrame) -> DataFra
     return dashboard.join(chosen, "workbook_id", "inner").select("forecast_round", "scenario", *DASHBOARD_COLUMNS)
 
 
-def forecast_revisions(current_rows: DataFrame, current: DataFrame) -> DataFrame:
-    """Current forecast against the previous round's of the same scenario, per country and year.
+def paired_rounds(current_rows: DataFrame, current: DataFrame, state: F.Column) -> DataFrame:
+    """``state`` of each country and year in a round (``new``) and in the previous one of the same scenario (``old``).
 
     Rounds sort chronologically as text; the previous round is the greatest earlier round with a
     current workbook of the same scenario (NULL scenarios match each other).
@@ -47,9 +47,8 @@ def forecast_revisions(current_rows: DataFrame, current: DataFrame) -> DataFrame
     rounds = current.select(
         "forecast_round", "scenario", F.lag("forecast_round").over(order).alias("previous_round")
     ).where(F.col("previous_round").isNotNull()).alias("r")
-    value = F.col("crude_steel_tons_thousands")
-    now = current_rows.select("forecast_round", "scenario", "country", "year", value.alias("current_value")).alias("n")
-    before = current_rows.select("forecast_round", "scenario", "country", "year", value.alias("previous_value")).alias("p")
+    now = current_rows.select("forecast_round", "scenario", "country", "year", state.alias("new")).alias("n")
+    before = current_rows.select("forecast_round", "scenario", "country", "year", state.alias("old")).alias("p")
     paired = now.join(
         rounds,
         (F.col("n.forecast_round") == F.col("r.forecast_round")) & F.col("n.scenario").eqNullSafe(F.col("r.scenario")),
@@ -62,17 +61,49 @@ def forecast_revisions(current_rows: DataFrame, current: DataFrame) -> DataFrame
         & (F.col("n.year") == F.col("p.year")),
         "inner",
     )
-    revision = (F.col("current_value") - F.col("previous_value")).try_cast("decimal(18,6)")
+    return paired.select("n.forecast_round", "n.scenario", "n.country", "n.year", "r.previous_round", "old", "new")
+
+
+def forecast_revisions(current_rows: DataFrame, current: DataFrame) -> DataFrame:
+    """Current forecast against the previous round's of the same scenario, per country and year."""
+    paired = paired_rounds(current_rows, current, F.col("crude_steel_tons_thousands"))
+    revision = (F.col("new") - F.col("old")).try_cast(DEC)
+    return paired.select(
+        "forecast_round", "scenario", "country", "year", "previous_round",
+        F.col("old").alias("previous_value"), F.col("new").alias("current_value"),
+        revision.alias("revision"), ratio(revision, F.col("old")).alias("revision_rate"),
+    )
+
+
+def explain_forecast_revisions(current_rows: DataFrame, current: DataFrame, modeled: DataFrame) -> DataFrame:
+    """Every revision split into the effects of new indicator data, of new parameters and of anything else.
+
+    modeled: modeled forecast rows with their ``indicator`` and ``value``. A modeled dashboard row comes from exactly one
+    of them. Between two modeled rows of one indicator the old slope times the change of the indicator is the data's
+    effect and the rest the parameters'. In all other cases the revision is one effect, named by its cause. The three
+    effects add up to the revision exactly.
+    """
+    sources = modeled.where(F.col("crude_steel_tons_thousands").isNotNull()).select(
+        "workbook_id", "country", "year", F.lit(MODELED_TIER).alias("forecast_method"), "indicator", "value", "slope"
+    )
+    rows = current_rows.join(sources, ["workbook_id", "country", "year", "forecast_method"], "left")
+    state = F.struct(F.col("crude_steel_tons_thousands").alias("crude"), F.col("forecast_method").alias("method"), "indicator", "value", "slope")
+    paired = paired_rounds(rows, current, state)
+    both = (F.col("old.method") == MODELED_TIER) & (F.col("new.method") == MODELED_TIER)
+    cause = (
+        F.when(both & (F.col("old.indicator") == F.col("new.indicator")), "model")
+        .when(both, "indicator")
+        .when(F.col("old.method") != F.col("new.method"), "method")
+        .otherwise(F.col("new.method"))
+    )
+    data = (F.col("old.slope") * (F.col("new.value") - F.col("old.value"))).try_cast(DEC)
+    paired = paired.withColumns({"revision": (F.col("new.crude") - F.col("old.crude")).try_cast(DEC), "cause": cause, "data": data})
+    none, modeled_effect = F.lit(0).cast(DEC), F.col("cause") == "model"
     return paired.select(
-        F.col("n.forecast_round").alias("forecast_round"),
-        F.col("n.scenario").alias("scenario"),
-        F.col("n.country").alias("country"),
-        F.col("n.year").alias("year"),
-        F.col("r.previous_round").alias("previous_round"),
-        "previous_value",
-        "current_value",
-        revision.alias("revision"),
-        ratio(revision, F.col("previous_value")).alias("revision_rate"),
+        "forecast_round", "scenario", "country", "year", "previous_round", "revision", "cause",
+        F.when(modeled_effect, F.col("data")).otherwise(none).alias("data_effect"),
+        F.when(modeled_effect, (F.col("revision") - F.col("data")).try_cast(DEC)).otherwise(none).alias("parameter_effect"),
+        F.when(modeled_effect, none).otherwise(F.col("revision")).alias("other_effect"),
     )
 
 

@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ferroflow import jobs
 from ferroflow.config import DEFAULT
+from ferroflow.operators import ordered
 from ferroflow.plans import ingest
 from ferroflow.plans.inputs import Inputs
 from ferroflow.plans.publish import LAYERS, store_root
@@ -104,3 +106,22 @@ def validate_overrides(spark: SparkSession, folder: str) -> DataFrame:
     ingest.write_validated_overrides(checked, root)
     valid, faulty = (read_stored(spark, root, "silver", n, checked.schema) for n in ("validated_overrides", "override_quarantine"))
     return valid.unionByName(faulty)
+
+
+def strict_parameter_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the parameters of every workbook without unreadable coefficients; return what became of each workbook."""
+    model, root = Inputs(spark, folder).model(), store_root(spark, folder)
+    loads = _store(ingest.strict_parameter_load(model.clean_parameters, model.parameter_quarantine), root, "silver", "parameter_loads")
+    ingest.write_accepted_parameters(model.clean_parameters, loads, root)
+    return loads
+
+
+def published_forecast_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Store which forecast stood for each scenario, country and year, from when to when."""
+    return _store(jobs.published_forecast_history(spark, folder), store_root(spark, folder), "marts", "published_forecast_history")
+
+
+def outlook_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the printed outlook; its files hold the lines in the order in which they are printed."""
+    lines = ordered(jobs.outlook_report(spark, folder), ["forecast_round", "scenario", "year", "line_no"])
+    return _store(lines, store_root(spark, folder), "marts", "outlook_report")

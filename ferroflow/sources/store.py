@@ -74,9 +74,13 @@ def write_table(
 ) -> str:
     """Store ``df`` in full, replacing earlier contents; partitioned by workbook block.
 
-    ``written`` is given the number of ``rows`` that the writing tasks took in.
+    ``written`` is given the number of ``rows`` that the writing tasks took in. A block swap that stopped earlier
+    is forgotten first: its blocks are older than the new contents and must never be swapped in later.
     """
     path = table_dir(root, layer, name)
+    note = _pending_path(root, layer, name)
+    if read_state(df.sparkSession, note):
+        write_state(df.sparkSession, note, {"staging": None})
     blocked = "workbook_id" in df.columns
     # Large blocks are split and small ones merged, so a block gets few files whatever the shuffle.
     out = with_bucket(df, block).hint("rebalance", BUCKET_COL) if blocked else df

@@ -32,6 +32,10 @@ SCHEMAS = {
     "steel_output_history": (
         "country string, year int, crude_steel_kt decimal(18,6), reported_at timestamp, publisher string"
     ),
+    "furnace_output_history": (
+        "country string, year int, bof_kt decimal(18,6), eaf_kt decimal(18,6), reported_at timestamp, publisher string"
+    ),
+    "swip_index": "country string, year int, index_value decimal(18,6), published_at timestamp",
 }
 
 

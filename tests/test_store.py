@@ -106,6 +106,23 @@ def test_stop_inside_a_swap_loses_no_rows(spark, scratch, monkeypatch):
     assert got == [(1, 3, "z"), (2, 1, "b"), (2001, 1, "c")]
 
 
+def test_a_full_replacement_forgets_a_stopped_swap(spark, scratch, monkeypatch):
+    schema = "workbook_id bigint, v string"
+    one, real = spark.createDataFrame([(1,)], "workbook_id bigint"), store.replace_buckets
+    write_table(spark.createDataFrame([(1, "old"), (2, "old")], schema), scratch, "gold", "t")
+
+    def stopping(*args):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(store, "replace_buckets", stopping)
+    with pytest.raises(RuntimeError, match="stopped"):
+        upsert_rows(spark, spark.createDataFrame([(1, "new")], schema), scratch, "gold", "t", ["workbook_id"], f"{scratch}/staging/1", replaced=one)
+    monkeypatch.setattr(store, "replace_buckets", real)
+    write_table(spark.createDataFrame([(1, "published"), (2, "published")], schema), scratch, "gold", "t")
+    upsert_rows(spark, spark.createDataFrame([(1, "newest")], schema), scratch, "gold", "t", ["workbook_id"], f"{scratch}/staging/2", replaced=one)
+    assert {tuple(r) for r in read_stored(spark, scratch, "gold", "t").collect()} == {(1, "newest"), (2, "published")}
+
+
 def test_publish_builds_each_layer_from_the_stored_one(spark, data_dir, scratch, monkeypatch):
     inputs = {}
     real = publish.write_table
