@@ -2,8 +2,8 @@
 
 The model is an interpolated n-gram model over bytes with modified Kneser-Ney smoothing. Counts of all trusted
 text are gathered and joined with the totals of their contexts and with the next shorter n-grams, sharded by
-context. With three bytes there are at most 2**24 n-grams however much text is counted, so the finished
-probabilities are sent to the workers, and documents are scored where they lie. A document is good if its
+context. With three bytes there are at most 2**24 n-grams however much text is counted, so those seen
+are sent to the workers, and documents are scored where they lie. A document is good if its
 bits per byte lie between two quantiles of trusted documents of its language and about its length.
 """
 
@@ -25,6 +25,8 @@ GATHER = 1 << 20
 LOWEST, HIGHEST, LEAST_GROUP = 0.002, 0.998, 500
 #: The class of the longest texts.
 LONGEST = 14
+#: For each length of n-gram, the rests of contexts, the n-grams and their probabilities.
+Model = list[tuple[np.ndarray, np.ndarray, np.ndarray]]
 #: Least and most bits per byte, by language and length class.
 Bounds = dict[tuple[str | None, int], tuple[float, float]]
 
@@ -83,22 +85,32 @@ def smoothed(counts: DataFrame, shorter: DataFrame | None, symbols: int) -> tupl
     return joined.select("gram", ((F.col("n") - taken) / F.col("total") + rest * lower).alias("p")), totals.select("context", rest.alias("rest"))
 
 
-def learn(trusted: DataFrame, text: str = "text") -> np.ndarray:
-    """Bits that each byte costs after each two bytes: a table indexed by ``codes``. Without text, all cost 8."""
+def learn(trusted: DataFrame, text: str = "text") -> Model:
+    """The model of all texts of a column: for one, two and three bytes, what each context leaves to shorter ones, and the
+    n-grams seen with their probabilities. Only this is gathered; workers make the whole table of costs from it."""
     counts = [stored(count_grams(trusted.select(text)))]
     for size in (2, 1):
         counts.insert(0, counts[0].groupBy(F.col("gram").bitwiseAND((1 << 8 * size) - 1).alias("gram")).agg(F.count("*").alias("n")))
-    table, shorter = np.full(1, 1 / 256, np.float32), None
+    model, shorter = [], None
     for size, level in enumerate(counts, 1):
         grams, rests = smoothed(level, shorter, 1 << 8 * max(1, size - 1))
         shorter = stored(grams)
         rest = np.ones(1 << 8 * (size - 1), np.float32)
         known, found = rests.toArrow(), shorter.toArrow()
         rest[known["context"].to_numpy()] = known["rest"].to_numpy()
-        below = np.broadcast_to(table, 256) if size == 1 else np.tile(table, 256)
-        table = np.repeat(rest, 256) * below
-        table[found["gram"].to_numpy()] = found["p"].to_numpy()
-    return -np.log2(table, out=table)
+        model.append((rest, found["gram"].to_numpy(), found["p"].to_numpy().astype(np.float32)))
+    return model
+
+
+def byte_costs(model: Model) -> np.ndarray:
+    """Bits that each byte costs after each two bytes: a table indexed by ``codes``. Without text, all cost 8."""
+    table = np.full(256, 1 / 256, np.float32)
+    for size, (rest, grams, known) in enumerate(model, 1):
+        shared = 256 ** max(0, size - 2)
+        table = (rest.reshape(-1, shared, 1) * table.reshape(1, shared, 256)).reshape(-1)
+        table[grams] = known
+    np.log2(table, out=table)
+    return np.negative(table, out=table)
 
 
 def total_bits(data: np.ndarray, costs: np.ndarray) -> float:
@@ -106,13 +118,13 @@ def total_bits(data: np.ndarray, costs: np.ndarray) -> float:
     return sum(float(costs[codes(data[max(0, k - 2) : k + GATHER])[2 * (k > 0) :]].sum(dtype=np.float64)) for k in range(0, len(data), GATHER))
 
 
-def score(docs: DataFrame, costs: np.ndarray, text: str = "text", *keep: str | Column) -> DataFrame:
+def score(docs: DataFrame, model: Model, text: str = "text", *keep: str | Column) -> DataFrame:
     """The columns ``keep``, n_bytes, and bits: the mean cost of a byte of the whole text, null for an empty or null one."""
     rows = docs.select(F.col(text).alias("text"), F.struct(*keep).alias("kept"))
-    shared = docs.sparkSession.sparkContext.broadcast(costs)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        costs = shared.value
+        costs = byte_costs(shared.value)
         for batch in batches:
             sizes, bits = [], []
             for data in byte_rows(batch.column(0)):
@@ -153,15 +165,15 @@ def learn_bounds(known: DataFrame) -> Bounds:
     return found | {(row.lang, row.grade): widened(row) for row in own if row.lang and row.n >= LEAST_GROUP}
 
 
-def learn_model(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, Bounds, DataFrame]:
-    """The costs of bytes, the bounds of good texts, and the scores of all rows (doc_id, text, lang)."""
+def learn_model(docs: DataFrame, labels: DataFrame) -> tuple[Model, Bounds, DataFrame]:
+    """The model of trusted text, the bounds of good texts, and the scores of all rows (doc_id, text, lang)."""
     trusted = labels.where("quality = 1 and coalesce(toxic, 0) = 0").select(F.col("doc_id").alias("trusted")).distinct()
     # Trusted documents grow with all others, so their keys are dealt out with the texts, not sent to every worker.
-    costs = learn(docs.join(trusted.hint("shuffle_hash"), F.col("doc_id") == F.col("trusted"), "left_semi"))
+    model = learn(docs.join(trusted.hint("shuffle_hash"), F.col("doc_id") == F.col("trusted"), "left_semi"))
     grade = F.least(F.length(F.bin("n_bytes")) - 1, F.lit(LONGEST))
-    scored = stored(score(docs, costs, "text", "doc_id", "lang").withColumn("grade", grade))
+    scored = stored(score(docs, model, "text", "doc_id", "lang").withColumn("grade", grade))
     known = scored.where("bits is not null").join(trusted, F.col("doc_id") == F.col("trusted"), "left_semi")
-    return costs, learn_bounds(known), scored
+    return model, learn_bounds(known), scored
 
 
 def judge(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang") -> DataFrame:
@@ -187,17 +199,18 @@ def good_rows(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str
 
     Rows are scored again where they lie and kept or dropped at once, so nothing is joined back by key.
     """
-    costs, bounds, _ = learn_model(docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"), F.col(language).alias("lang")), labels)
-    shared = docs.sparkSession.sparkContext.broadcast(costs)
+    model, bounds, _ = learn_model(docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"), F.col(language).alias("lang")), labels)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
     at_text, at_language = docs.columns.index(text), docs.columns.index(language)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        costs = byte_costs(shared.value)
         for batch in batches:
             good = []
             for lang, data in zip(batch.column(at_language).to_pylist(), byte_rows(batch.column(at_text)), strict=True):
                 grade = length_class(len(data))
                 low, high = bounds.get((lang, grade)) or bounds.get((None, grade)) or (-np.inf, np.inf)
-                good.append(len(data) > 0 and low <= total_bits(data, shared.value) / len(data) <= high)
+                good.append(len(data) > 0 and low <= total_bits(data, costs) / len(data) <= high)
             yield batch.filter(pa.array(good, pa.bool_()))
 
     return map_batches(docs, run, docs.schema)

@@ -164,7 +164,7 @@ def test_quality_tells_shouting_from_prose(spark):
     judged = {r.doc_id: r.good for r in quality.judge(documents(spark, good + bad + [(2000, None, *[None] * 5)]), labels).collect()}
     assert np.mean([judged[k] for k in range(1, 400, 2)]) > 0.95
     assert np.mean([judged[r[0]] for r in bad]) < 0.1 and not judged[2000]
-    table = quality.learn(documents(spark, good[:50]))
+    table = quality.byte_costs(quality.learn(documents(spark, good[:50])))
     assert np.allclose(np.exp2(-table.reshape(-1, 256)).sum(axis=1), 1, atol=1e-3)
 
 
