@@ -33,11 +33,15 @@ def grams(data: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Filters:
-    """The languages in order, and a mask for each position; languages beyond 64 use further rows of masks."""
+    """The languages in order, and a mask for each position; languages beyond 64 use further rows of masks.
+
+    usual: the language that most documents have, for texts that fit none.
+    """
 
     languages: list[str]
     masks: np.ndarray
     hashes: int
+    usual: str = UNKNOWN
 
     @classmethod
     def build(cls, languages: list[str], codes: np.ndarray, owner: np.ndarray, hashes: int = 3, bits_each: int = 16) -> Filters:
@@ -74,11 +78,11 @@ class Filters:
         return total, found
 
 
-def learn_filters(docs: DataFrame, text: str = "text", language: str = "lang", per_language: int = 4000, most_grams: int = 1_000_000) -> Filters:
+def learn_filters(docs: DataFrame, text: str = "text", language: str = "lang", per_language: int = 4000) -> Filters:
     """Fit the filters on about ``per_language`` documents of each language, chosen by a hash of their text.
 
     An n-gram belongs to each language where it is at least a third as frequent as in the language that uses
-    it most. The ``most_grams`` most frequent n-grams are kept, so what reaches the driver is bounded.
+    it most. The bounded number of documents also bounds the n-grams that reach the driver.
     Rows without text or language are passed over; without any rows there are no languages.
     """
     known = docs.select(F.col(text).alias("text"), F.col(language).alias("lang")).where("text is not null and lang is not null")
@@ -100,18 +104,19 @@ def learn_filters(docs: DataFrame, text: str = "text", language: str = "lang", p
     totals = {r["lang"]: r["n"] for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
     rate = F.col("n") / F.create_map(*[F.lit(x) for pair in totals.items() for x in pair])[F.col("lang")]
     rates = counts.where("n > 1").groupBy("gram").agg(F.collect_list(F.struct("lang", rate.alias("rate"))).alias("uses"), F.max(rate).alias("top"))
-    rates = rates.orderBy(F.desc("top"), "gram").limit(most_grams)
     belongs = rates.select("gram", F.explode(F.filter("uses", lambda u: u["rate"] * 3 >= F.col("top"))["lang"]).alias("lang")).toArrow()
     languages = sorted(totals)
     index = {name: k for k, name in enumerate(languages)}
-    return Filters.build(languages, belongs["gram"].to_numpy(), np.array([index[x] for x in belongs["lang"].to_pylist()], np.int64))
+    filters = Filters.build(languages, belongs["gram"].to_numpy(), np.array([index[x] for x in belongs["lang"].to_pylist()], np.int64))
+    filters.usual = min(sizes, key=lambda name: (-sizes[name], name))
+    return filters
 
 
 def identify(docs: DataFrame, filters: Filters, text: str = "text", *keep: str | Column) -> DataFrame:
     """The columns ``keep``, then lang_pred and score (0 to 1: the winner's part of all corrected hits).
 
-    Whole texts count. A text that is null or has no letter is ``und`` with score 0, as is one whose
-    n-grams belong to no language; ties go to the first language in order.
+    Whole texts count. A text that is null or has no letter is ``und`` with score 0. One whose
+    n-grams belong to no language gets the most frequent language, with score 0; ties go to the first language in order.
     """
     rows = docs.select(F.col(text).alias("text"), F.struct(*keep).alias("kept"))
     shared = docs.sparkSession.sparkContext.broadcast(filters)
@@ -125,6 +130,7 @@ def identify(docs: DataFrame, filters: Filters, text: str = "text", *keep: str |
             for data in byte_rows(batch.column(0)):
                 name, score = UNKNOWN, 0.0
                 if filters.languages and any(LETTER.search(data[k : k + BLOCK].tobytes().decode(errors="ignore")) for k in range(0, len(data), BLOCK)):
+                    name = filters.usual
                     total, hits = filters.hits(data)
                     likely = np.maximum(hits - total * chance, 0) / (1 - np.minimum(chance, 0.999))
                     if likely.any():

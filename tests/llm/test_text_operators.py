@@ -52,9 +52,10 @@ def test_language_of_held_out_texts(spark):
     held_out = documents(spark, [r for r in rows(seed=9) if r[1] and len(r[1]) > 40])
     found = [r for r in language.identify(held_out, filters, "text", "lang").collect() if r.lang]
     assert sum(r.lang == r.lang_pred for r in found) >= 0.95 * len(found)
-    for row in language.identify(documents(spark), filters, "text", "text").collect():
+    short = [(k, text, None, None, None, None, None) for k, text in enumerate(("a", "ok", "Ω", "?"))]
+    for row in language.identify(documents(spark, rows() + short), filters, "text", "text").collect():
         assert 0 <= row.score <= 1
-        assert (row.lang_pred == "und") >= (not re.search("[^\\W\\d_]", row.text or ""))
+        assert (row.lang_pred == "und") == (not re.search("[^\\W\\d_]", row.text or ""))
 
 
 def test_repeats_are_removed_after_their_first_document(spark):
