@@ -1,7 +1,8 @@
 """Personal data in texts, found by rules and by weak supervision, with DataFrame functions only.
 
 Exact rules find e-mail addresses, IP addresses, card and phone numbers; what they find always counts. Looser
-patterns add candidates. Labelers of three sorts vote on every candidate: pattern rules, gazetteers (lists of
+patterns add candidates: written-out addresses, phone numbers without a country, and credentials such as access
+tokens, which look like any other long code and are told apart by what stands before them. Labelers of three sorts vote on every candidate: pattern rules, gazetteers (lists of
 known endings and prefixes) and words standing before it. Expectation-maximisation over the vote counts
 estimates how reliable each labeler is and how likely each candidate is to be real. With these likelihoods as labels,
 a last classifier over votes and length is trained, and the spans it accepts are added. Both models work on a
@@ -16,22 +17,27 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-KINDS = ["email", "ip", "card", "phone"]
+KINDS = ["email", "ip", "card", "phone", "secret"]
 LOCAL = "[A-Za-z0-9._%+-]"
 EMAIL = rf"(?:\G|(?<!{LOCAL})){LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 IP = r"[0-9](?<![0-9][0-9])[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 #: Whole runs of 14 to 19 digits, single spaces or hyphens between them; other runs cannot be cards.
 CARD = r"[0-9](?<![0-9][0-9])(?<![0-9][\x20-][0-9])(?:[\x20-]?[0-9]){13,18}+(?![\x20-]?[0-9])"
-#: Looser forms: written-out addresses, and phone numbers without a country.
+#: Looser forms: written-out addresses, phone numbers without a country, and whole runs of 20 to 200 letters and digits.
 WRITTEN_EMAIL = rf"{LOCAL}{{1,64}}\x20?[(\[]at[)\]]\x20?[A-Za-z0-9-]++(?:\x20?(?:[(\[]dot[)\]]|\.)\x20?[A-Za-z0-9-]++)++"
 LOCAL_PHONE = r"(?<![0-9+.)-])(?<![0-9+.)-][\x20(])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9.-])"
-#: Gazetteers: endings of addresses, first digits of card issuers.
+CODE = r"(?<![A-Za-z0-9_+/-])(?=[A-Za-z_+/-]{0,40}+[0-9])[A-Za-z0-9_+/-]{20,200}+(?![A-Za-z0-9_+/-])"
+#: Gazetteers: endings of addresses, first digits of card issuers, how access keys of well-known services begin.
 ENDINGS = r"(?i)(com|org|net|edu|gov|info|io|de|fr|es|uk|eu|it|nl|ch|at|example)$"
 ISSUERS = r"^(4|5[1-5]|2[2-7]|3[47]|6011|65)"
+SERVICES = r"^(AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|sk-|sk_live_|rk_live_|npm_|hf_|eyJ)"
 #: Words that speak for or against personal data when they stand just before it.
 FOR = r"(?i)\b(e-?mail|mail|contact|write|call|phone|tel|fax|mobile|card|visa|pay|correo|courriel|telefon|karte|tarjeta|carte)\b"
 AGAINST = r"(?i)\b(isbn|issn|order|invoice|version|serial|article|ticket|item|no|nr|id)\b"
+SECRET = r"(?i)(token|secret|passw(or)?d|pwd|api.?key|access.?key|private.?key|credentials?|bearer|auth)"
+#: What stands right before an assigned value.
+ASSIGNED = r"[=:]\x20?[\"'`]?$|(?i)bearer\x20$"
 BEFORE = 24
 LABELERS = 4
 SPAN = "struct<start:int,kind:int,stop:int,value:string,before:string,sure:boolean>"
@@ -64,10 +70,11 @@ def small_parts(value: Column) -> Column:
 RULES: list[tuple[str, int, Callable[[Column], Column], Callable[[Column], Column], Callable[[Column], Column]]] = [
     (EMAIL, 0, lambda t: F.contains(t, F.lit("@")), lambda v: F.lit(True), lambda v: F.lit(True)),
     (IP, 1, lambda t: t.rlike(r"[0-9]\.[0-9]"), small_parts, lambda v: F.lit(True)),
-    (CARD, 2, lambda t: t.rlike(r"[0-9][\x20-]?[0-9][\x20-]?[0-9][\x20-]?[0-9]"), lambda v: F.lit(True), luhn),
+    (CARD, 2, lambda t: t.rlike(r"[0-9][\x20-]?[0-9][\x20-]?[0-9][\x20-]?[0-9]"), luhn, lambda v: F.lit(True)),
     (PHONE, 3, lambda t: F.contains(t, F.lit("+")), lambda v: length_between(v, 10, 15), lambda v: F.lit(True)),
     (WRITTEN_EMAIL, 0, lambda t: F.contains(t, F.lit("at)")) | F.contains(t, F.lit("at]")), lambda v: F.lit(True), lambda v: F.lit(False)),
     (LOCAL_PHONE, 3, lambda t: t.rlike("[0-9]{3}[\\x20.-][0-9]{4}"), lambda v: F.lit(True), lambda v: F.lit(False)),
+    (CODE, 4, lambda t: t.rlike("[0-9][A-Za-z]|[A-Za-z][0-9]"), lambda v: v.rlike("[A-Za-z]") & v.rlike("[0-9]"), lambda v: F.lit(False)),
 ]
 
 
@@ -100,13 +107,22 @@ def candidates(text: Column) -> Column:
 
 
 def votes(span: Column) -> list[Column]:
-    """For each labeler 1 (personal), 0 (not) or -1 (no opinion)."""
+    """For each labeler 1 (personal), 0 (not) or -1 (no opinion).
+
+    A code is a secret by rule if it has the many different characters of a random one, by context if a word such as
+    "token" stands before it, and by place if it is assigned to something; commit ids and file names are not.
+    """
     value, kind, before = span["value"], span["kind"], span["before"]
-    rule = span["sure"].cast("int")
-    gazetteer = F.when(kind == 0, value.rlike(ENDINGS).cast("int")).when(kind == 2, digits(value).rlike(ISSUERS).cast("int")).otherwise(-1)
-    context = F.when(before.rlike(AGAINST), 0).when(before.rlike(FOR), 1).otherwise(-1)
-    whole = F.when(before.rlike(r"[\p{L}\p{N}_=/#]$"), 0).otherwise(1)
-    return [rule, gazetteer, context, whole]
+    secret = kind == 4
+    mixed = F.size(F.array_distinct(F.split(F.lower(value), ""))) >= 10
+    rule = F.when(secret, mixed.cast("int")).otherwise(span["sure"].cast("int"))
+    gazetteer = (
+        F.when(kind == 0, value.rlike(ENDINGS).cast("int")).when(kind == 2, digits(value).rlike(ISSUERS).cast("int"))
+        .when(secret & value.rlike(SERVICES), 1).otherwise(-1)
+    )
+    context = F.when(secret, before.rlike(SECRET).cast("int")).when(before.rlike(AGAINST), 0).when(before.rlike(FOR), 1).otherwise(-1)
+    place = F.when(secret, before.rlike(ASSIGNED).cast("int")).when(before.rlike(r"[\p{L}\p{N}_=/#]$"), 0).otherwise(1)
+    return [rule, gazetteer, context, place]
 
 
 def size_class(span: Column) -> Column:
@@ -119,7 +135,8 @@ def train(patterns: list[tuple[int, tuple[int, ...], int, int]], rounds: int = 5
     patterns: (kind, votes, size class, count). Returns a starting score per kind, and what each
     (feature, kind, value) adds to it; a score above 0 is personal data. Features are the labelers, then size.
     """
-    real = [[0.9, 0.1][sum(v == 0 for v in seen) > sum(v == 1 for v in seen)] for _, seen, _, _ in patterns]
+    # Until reliabilities are known, the majority decides.
+    real = [0.5 + 0.4 * ((seen.count(1) > seen.count(0)) - (seen.count(1) < seen.count(0))) for _, seen, _, _ in patterns]
 
     def fitted(width: int) -> tuple[list[float], dict[tuple[int, int, int], float]]:
         sums: dict[tuple, float] = {}

@@ -59,11 +59,11 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Personal data of every document: counts and a digest of what the exact rules find, and all spans."""
+    """Personal data of every document: counts and a digest of what the exact rules find, all spans, and their number."""
     found = personal.find_personal(documents(spark, folder))
     sure = F.filter("spans", lambda s: s["sure"])
     count = lambda kind: F.size(F.filter("spans", lambda s: s["sure"] & (s["kind"] == kind))).cast("long").alias(f"n_{personal.KINDS[kind]}")
-    return found.select("doc_id", *map(count, range(4)), F.sha2(personal.written(sure), 256).alias("base_sha256"), personal.written(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *map(count, range(4)), F.sha2(personal.written(sure), 256).alias("base_sha256"), personal.written(F.col("spans")).alias("spans"), F.size("spans").cast("long").alias("n_spans"))
 
 
 def score_quality(spark: SparkSession, folder: str) -> DataFrame:

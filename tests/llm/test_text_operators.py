@@ -157,6 +157,16 @@ def test_personal_data(spark):
     assert hidden.where("doc_id = 0").first().hidden == "mail <email><email>, <phone>."
 
 
+def test_credentials_are_told_from_other_codes(spark):
+    # Credentials and commit ids made up for the test.
+    codes = [f"{k * 7919 + 13:05d}abcdef{k * 104729 + 7:09d}fedcba{k:04d}90e1" for k in range(40)]
+    forms = ['the token = "{}" in it', "api_key: {}", "see commit {} for it", "files/{} are new", "Authorization: Bearer {}"]
+    texts = [forms[k % 5].format(code) for k, code in enumerate(codes)] + ["Rechtsschutzversicherungsgesellschaften 4111 1111 1111 1112"]
+    for row in personal.find_personal(documents(spark, [(k, t, *[None] * 5) for k, t in enumerate(texts)])).collect():
+        code = codes[row.doc_id] if row.doc_id < 40 and row.doc_id % 5 in (0, 1, 4) else None
+        assert [(s.kind, s.value) for s in row.spans] == ([(4, code)] if code else [])
+
+
 def test_quality_tells_shouting_from_prose(spark):
     good = rows(seed=5, count=400)[:400]
     bad = [(1000 + k, " ".join(f"{w.upper()}!!" for w in r[1].split()), *r[2:]) for k, r in enumerate(good) if len(r[1]) > 200][:40]
