@@ -1,9 +1,11 @@
 """Nearest vectors by cosine with an inverted multi-index.
 
 Each vector is cut into halves, and each half is given its nearest centroid. A pair of centroids is a cell.
-A query visits cells in order of the summed distance of both halves, taken from a heap, until they hold a
-set share of all vectors. Cells lie in blocks of bounded size (a crowded cell is spread over several), and
-the vectors of every block visited are ranked by their exact cosine.
+A query visits cells in order of the summed distance of both halves, taken from a heap, until they hold the
+share of all vectors that the wanted recall takes; this share is measured on the sample that the centroids are
+fitted on, so clustered vectors need few visits. Cells lie in blocks of bounded size (a crowded cell is spread over
+several). Queries of neighbouring cells are searched together: a block goes only to the groups of queries that
+visit it, and there its vectors are ranked by their exact cosine.
 """
 
 from __future__ import annotations
@@ -19,19 +21,52 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ferroflow.llm.columns import map_batches
+from ferroflow.llm.storage import stored
 
 BLOCK = 4096
 QUERIES_AT_ONCE = 2048
+#: Sampled vectors whose nearest neighbours tell how much must be visited.
+PROBES = 256
+
+
+@dataclass
+class Layout:
+    """For each cell, its first block and over how many blocks it is spread."""
+
+    block: np.ndarray
+    spread: np.ndarray
+
+    def places(self, ids: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """The block of each row; rows of a crowded cell are dealt out by their key."""
+        return self.block[cells] + np.abs(ids) % self.spread[cells]
+
+
+def arranged(counts: np.ndarray, size: int) -> Layout:
+    """Neighbouring cells share blocks of about ``size`` rows; larger cells get several blocks."""
+    spread = np.maximum(1, -(-counts // size))
+    block = np.zeros(len(counts), np.int64)
+    at = held = 0
+    for cell, count in enumerate(counts.tolist()):
+        if held and held + count > size:
+            at, held = at + 1, 0
+        block[cell] = at
+        held += count
+        if spread[cell] > 1:
+            at, held = at + int(spread[cell]), 0
+    return Layout(block, spread)
 
 
 @dataclass
 class MultiIndex:
-    """The centroids of both halves, the block of each cell, and over how many blocks it is spread."""
+    """The centroids of both halves, how many vectors each cell holds, and where they lie."""
 
     centroids: list[np.ndarray]
     counts: np.ndarray | None = None
-    block: np.ndarray | None = None
-    spread: np.ndarray | None = None
+    layout: Layout | None = None
+
+    @property
+    def size(self) -> int:
+        return len(self.centroids[0]) * len(self.centroids[1])
 
     def distances(self, vectors: np.ndarray) -> list[np.ndarray]:
         """Squared distance of each unit vector's halves to their centroids, without the part common to all."""
@@ -42,21 +77,6 @@ class MultiIndex:
         first, second = self.distances(vectors)
         return first.argmin(1) * len(self.centroids[1]) + second.argmin(1)
 
-    def arrange(self, counts: dict[int, int]) -> None:
-        """Put neighbouring cells into blocks of about BLOCK vectors; larger cells get several blocks."""
-        self.counts = np.zeros(len(self.centroids[0]) * len(self.centroids[1]), np.int64)
-        self.counts[list(counts)] = list(counts.values())
-        self.spread = np.maximum(1, -(-self.counts // BLOCK))
-        self.block = np.zeros(len(self.counts), np.int64)
-        at = held = 0
-        for cell, count in enumerate(self.counts.tolist()):
-            if held and held + count > BLOCK:
-                at, held = at + 1, 0
-            self.block[cell] = at
-            held += count
-            if self.spread[cell] > 1:
-                at, held = at + int(self.spread[cell]), 0
-
     def visited(self, first: np.ndarray, second: np.ndarray, least: float) -> set[int]:
         """Blocks of the nearest cells that together hold ``least`` vectors, for one query's distances."""
         rows, columns = np.argsort(first, kind="stable").tolist(), np.argsort(second, kind="stable").tolist()
@@ -67,7 +87,7 @@ class MultiIndex:
             cell = rows[i] * width + columns[j]
             if count := int(self.counts[cell]):
                 reached += count
-                blocks.update(range(int(self.block[cell]), int(self.block[cell] + self.spread[cell])))
+                blocks.update(range(int(self.layout.block[cell]), int(self.layout.block[cell] + self.layout.spread[cell])))
             if j + 1 < width:
                 heapq.heappush(heap, (a[i] + b[j + 1], i, j + 1))
             if j == 0 and i + 1 < len(a):
@@ -98,14 +118,37 @@ def fit(sample: np.ndarray, centroids: int, rounds: int = 12) -> MultiIndex:
     return MultiIndex(found)
 
 
-def search(vectors: DataFrame, queries: DataFrame, key: str = "vec_id", vector: str = "embedding", nearest: int = 5, share: float = 0.5, centroids: int = 64, sample: int = 16384) -> DataFrame:
+def share_for(index: MultiIndex, sample: np.ndarray, nearest: int, recall: float) -> float:
+    """The share of all vectors that cells must hold for this part of the nearest neighbours to be among them.
+
+    Measured within the sample. Neighbours there are farther away than among all vectors, so this errs on the safe side.
+    """
+    sample = sample / np.linalg.norm(sample, axis=1, keepdims=True)
+    owners = [d.argmin(1) for d in index.distances(sample)]
+    needed = []
+    for k in range(0, len(sample), max(1, len(sample) // PROBES)):
+        cosines = sample @ sample[k]
+        cosines[k] = -np.inf
+        best = np.argsort(-cosines, kind="stable")[: min(nearest, len(sample) - 1)]
+        first, second = index.distances(sample[k : k + 1])
+        costs = first[0][owners[0]] + second[0][owners[1]]
+        needed += [float((costs <= costs[j]).mean()) for j in best]
+    return float(np.quantile(needed, recall)) if needed else 1.0
+
+
+def search(
+    vectors: DataFrame, queries: DataFrame, key: str = "vec_id", vector: str = "embedding", nearest: int = 5,
+    recall: float = 0.95, share: float | None = None, centroids: int | None = None, sample: int = 16384,
+) -> DataFrame:
     """The ``nearest`` vectors by cosine of each query: query_id, rank, vec_id, score.
 
     vectors, queries: a whole-number key and an array of numbers; other columns are ignored. A query is not
     compared with rows of its own key; a key repeated among the queries is searched once. Null and zero
     vectors, those with null or non-finite components, and those of another length than most take no part.
-    Ties go to the smaller key. share: the part of all vectors that a query's cells must hold; 1 is exact.
-    sample: vectors, chosen by a hash of their key, that the centroids are fitted on. All vectors are indexed.
+    Ties go to the smaller key. recall: the part of the true nearest vectors to find. share: the part of all vectors
+    that a query's cells must hold, in place of the measured one; 1 is exact. centroids: for each half; by default
+    they grow with the vectors, from 64 to 512. sample: vectors, chosen by a hash of their key, that the centroids
+    are fitted on. All vectors are indexed.
     """
     spark, result = vectors.sparkSession, "query_id long, rank int, vec_id long, score double"
     chosen = lambda rows: rows.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("v")).where(usable("v") & F.col("id").isNotNull())
@@ -116,7 +159,9 @@ def search(vectors: DataFrame, queries: DataFrame, key: str = "vec_id", vector:
     rows, asked = (chosen(x).where(F.size("v") == width) for x in (vectors, queries))
     part = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(min(1.0, sample / total) * (1 << 30))
     fitted = rows.where(part).select("v").limit(2 * sample).toArrow()["v"].to_pylist() or [r.v for r in rows.limit(sample).collect()]
-    index = fit(np.array(fitted), centroids)
+    fitted = np.array(fitted)
+    index = fit(fitted, centroids or min(512, max(64, 1 << (total // 64).bit_length() // 2)))
+    least = total * (share_for(index, fitted, nearest, recall) if share is None else share)
     shared = spark.sparkContext.broadcast(index)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -125,30 +170,35 @@ def search(vectors: DataFrame, queries: DataFrame, key: str = "vec_id", vector:
                 cells = shared.value.cells(matrix(batch.column(1)))
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cells)], ["id", "v", "cell"])
 
-    placed = map_batches(rows, place, "id long, v array<double>, cell long")
-    index.arrange({r.cell: r["count"] for r in placed.groupBy("cell").count().collect()})
-    arranged = spark.sparkContext.broadcast(index)
-    groups = max(1, -(-asked.count() // QUERIES_AT_ONCE))
-    group = F.pmod(F.xxhash64("id"), F.lit(groups)).cast("long")
+    def held(placed: DataFrame) -> np.ndarray:
+        counts = np.zeros(index.size, np.int64)
+        for row in placed.groupBy("cell").count().collect():  # a row for each cell at most
+            counts[row.cell] = row["count"]
+        return counts
+
+    placed, wanted = (map_batches(x, place, "id long, v array<double>, cell long") for x in (rows, stored(asked.dropDuplicates(["id"]))))
+    counts = held(placed)
+    ready = spark.sparkContext.broadcast((MultiIndex(index.centroids, counts, arranged(counts, BLOCK)), arranged(held(wanted), QUERIES_AT_ONCE)))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = arranged.value
         for batch in batches:
             if len(batch):
-                ids, cells = batch.column(0).to_numpy(), batch.column(2).to_numpy()
-                spots = index.block[cells] + np.abs(ids) % index.spread[cells]
+                spots = ready.value[0].layout.places(batch.column(0).to_numpy(), batch.column(2).to_numpy())
                 yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(spots)], ["id", "v", "block"])
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = arranged.value
+        index, groups = ready.value
         for batch in batches:
             if len(batch):
-                pairs = [sorted(index.visited(a, b, share * total)) for a, b in zip(*index.distances(matrix(batch.column(1))), strict=True)]
-                again = pa.array(np.repeat(np.arange(len(batch)), [len(p) for p in pairs]))
-                yield pa.RecordBatch.from_arrays([*[c.take(again) for c in batch.columns], pa.array(np.concatenate(pairs).astype(np.int64))], ["id", "v", "part", "block"])
-
-    blocks = map_batches(placed, deal, "id long, v array<double>, block long").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(groups - 1).cast("long"))))
-    visits = map_batches(asked.dropDuplicates(["id"]).withColumn("part", group), ask, "id long, v array<double>, part long, block long")
+                parts = groups.places(batch.column(0).to_numpy(), batch.column(2).to_numpy())
+                blocks = [sorted(index.visited(a, b, least)) for a, b in zip(*index.distances(matrix(batch.column(1))), strict=True)]
+                yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(parts), pa.array(blocks, pa.list_(pa.int64()))], ["id", "v", "part", "blocks"])
+
+    visits = stored(map_batches(wanted, ask, "id long, v array<double>, part long, blocks array<long>"))
+    visits = visits.select("id", "v", "part", F.explode("blocks").alias("block"))
+    routes = visits.select(F.col("part").alias("to"), F.col("block").alias("visited")).distinct()
+    dealt = map_batches(placed, deal, "id long, v array<double>, block long")
+    blocks = dealt.join(routes, F.col("block") == F.col("visited")).select("id", "v", F.col("to").alias("part"), F.col("visited").alias("block"))
 
     def rank(candidates: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
         found = []

@@ -9,6 +9,23 @@ import numpy as np
 from ferroflow.llm import nearest, webarchive
 
 
+def test_clustered_vectors_need_few_visits(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    centres = rng.normal(size=(40, 16))
+    vectors = centres[rng.integers(0, 40, 2000)] + rng.normal(size=(2000, 16)) / 20
+    assert nearest.share_for(nearest.fit(vectors, 32), vectors, 5, 0.95) < 0.2
+    # Small blocks and groups, so that crowded cells of vectors and of queries are spread.
+    monkeypatch.setattr(nearest, "BLOCK", 30)
+    monkeypatch.setattr(nearest, "QUERIES_AT_ONCE", 4)
+    rows = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in nearest.search(rows, rows.where("vec_id % 20 = 0"), centroids=32).collect()}
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines = units[::20] @ units.T
+    cosines[np.arange(100), np.arange(0, 2000, 20)] = -1
+    exact = {(20 * k, int(j)) for k, row in enumerate(np.argsort(-cosines, axis=1)[:, :5]) for j in row}
+    assert len(found) == len(exact) and len(found & exact) >= 0.9 * len(exact)
+
+
 def test_search_equals_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(600, 8)).astype(np.float32)
