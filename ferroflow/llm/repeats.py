@@ -1,10 +1,9 @@
-"""Passages that an earlier document already has, found by relative Lempel-Ziv parsing.
+"""Passages that an earlier document already has, found by joining hashes of word windows.
 
-Documents are the reference for each other. The index holds *anchors*: of every window of words, the four
-consecutive words with the smallest hash. Equal windows have equal anchors, so only about every fifth place is
-indexed and yet no repeat is missed. Each document is then factored against all documents that share an
-anchor with it: a factor runs on while its windows start in an earlier document, and the windows across its
-ends are checked one by one. Factors of at least a window's length are repeats.
+Of every window of words, the four consecutive words with the smallest hash are its *anchor*. Equal windows have
+equal anchors, so only about every fifth place is indexed and yet no repeat is missed. Windows whose anchor
+stands in two different texts are hashed and joined; a window that an earlier document has is a repeat, and all
+its words go.
 """
 
 from __future__ import annotations
@@ -70,7 +69,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     routes = anchors.join(shared, "anchor").groupBy("digest").agg(F.collect_set("anchor").alias("anchors"))
     routes = stored(routes.join(firsts, "digest").select(F.col("first").alias("id"), "digest", "anchors"))
 
-    def factor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def windows_at(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for data, known in zip(byte_rows(batch.column(1)), lists(batch.column(2)), strict=True):
@@ -79,7 +78,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
             yield numbered(batch.column(0), found, ["window", "id"])
 
     held = texts.join(routes, "id").where(digest == F.col("digest")).select("id", "text", "anchors")
-    windows = map_batches(held, factor, "window long, id long")
+    windows = map_batches(held, windows_at, "window long, id long")
     earliest = windows.groupBy("window").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("window", "a")
     repeated = windows.join(earliest, "window").where("id > a").groupBy("id").agg(F.collect_set("window").alias("windows"))
     copies = texts.select("id", digest.alias("digest")).join(firsts, "digest").where("id > first").select("id", F.col("digest").alias("copied")).distinct()
