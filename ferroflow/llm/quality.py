@@ -1,10 +1,10 @@
 """Text quality by how well a model of trusted text predicts a document.
 
-The model is an interpolated n-gram model over bytes with modified Kneser-Ney smoothing. Counts of all trusted
-text are gathered and joined with the totals of their contexts and with the next shorter n-grams, sharded by
-context. With three bytes there are at most 2**24 n-grams however much text is counted, so those seen
-are sent to the workers, and documents are scored where they lie. A document is good if its
-bits per byte lie between two quantiles of trusted documents of its language and about its length.
+The model is an interpolated n-gram model over bytes with modified Kneser-Ney smoothing. Its counts are Spark tables
+that grow with the trusted text and are never gathered. Texts are dealt into blocks; each block asks once for every
+n-gram that occurs in it. Spark joins the n-grams asked for with their counts, the totals of their contexts and the next
+shorter n-grams, and sends each block the costs of its own. A document is good if its bits per byte lie between two
+quantiles of trusted documents of its language and about its length.
 """
 
 from __future__ import annotations
@@ -16,132 +16,190 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from ferroflow.llm.columns import byte_rows, map_batches
+from ferroflow.llm.columns import Batches, byte_rows, map_batches
 from ferroflow.llm.storage import stored
 
-ORDER = 3
-GATHER = 1 << 20
+#: Bytes in the longest n-grams.
+ORDER = 5
+#: About how many bytes of text a block holds, how many are counted at a time, and how many n-grams a worker gathers.
+BLOCK, GATHER, MOST_GRAMS = 1 << 25, 1 << 20, 1 << 22
 #: Quantiles of trusted documents that bound good ones, and how many such documents a group needs for its own.
 LOWEST, HIGHEST, LEAST_GROUP = 0.002, 0.998, 500
 #: The class of the longest texts.
 LONGEST = 14
-#: For each length of n-gram, the rests of contexts, the n-grams and their probabilities.
-Model = list[tuple[np.ndarray, np.ndarray, np.ndarray]]
-#: Least and most bits per byte, by language and length class.
-Bounds = dict[tuple[str | None, int], tuple[float, float]]
 
 
-def codes(data: np.ndarray) -> np.ndarray:
-    """Each byte with the two before it, in one number; line ends stand before the first."""
-    padded = np.full(len(data) + 2, 10, np.uint32)
-    padded[2:] = data
-    return padded[:-2] << np.uint32(16) | padded[1:-1] << np.uint32(8) | padded[2:]
+def codes(data: np.ndarray) -> Iterator[np.ndarray]:
+    """Each byte with those before it, in one number, piece by piece; line ends stand before the first."""
+    before = ORDER - 1
+    for start in range(0, len(data), GATHER):
+        piece = data[max(0, start - before) : start + GATHER]
+        missing = max(0, before - start)
+        padded = np.concatenate([np.full(missing, 10, np.int64), piece.astype(np.int64)])
+        found = padded[: len(padded) - before].copy()
+        for k in range(1, ORDER):
+            found <<= 8
+            found |= padded[k : len(padded) - before + k]
+        yield found
 
 
-def count_grams(texts: DataFrame) -> DataFrame:
-    """gram and n over one text column."""
+def tail(size: int) -> Column:
+    """The last bytes of an n-gram."""
+    return F.col("gram").bitwiseAND(F.lit((1 << 8 * size) - 1).cast("long"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size = [], 0
 
-        def flush() -> pa.RecordBatch:
-            grams, counts = np.unique(np.concatenate([np.zeros(0, np.uint32), *waiting]), return_counts=True)
-            waiting.clear()
-            return pa.RecordBatch.from_arrays([pa.array(grams.astype(np.int32)), pa.array(counts.astype(np.int64))], ["gram", "n"])
+def by_block(first: DataFrame, texts: DataFrame, blocks: int) -> DataFrame:
+    """Both tables, block after block, the rows of ``first`` before the texts of their block."""
+    both = first.withColumn("late", F.lit(False)).unionByName(texts.withColumn("late", F.lit(True)), allowMissingColumns=True)
+    return both.repartition(blocks, "block").sortWithinPartitions("block", "late")
 
-        for batch in batches:
-            for data in byte_rows(batch.column(0)):
-                for k in range(0, len(data), GATHER):
-                    waiting.append(codes(data[max(0, k - 2) : k + GATHER])[2 * (k > 0) :])
-                    size += len(waiting[-1])
-                    if size >= GATHER:
-                        yield flush()
-                        size = 0
-        yield flush()
 
-    return map_batches(texts, run, "gram int, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+def runs(batches: Batches) -> Iterator[tuple[int, bool, pa.RecordBatch]]:
+    """The rows of ``by_block`` in runs of one block and one table."""
+    for batch in batches:
+        if not len(batch):
+            continue
+        place = batch["block"].to_numpy() * 2 + batch["late"].to_numpy(zero_copy_only=False)
+        edges = [0, *(np.flatnonzero(np.diff(place)) + 1).tolist(), len(place)]
+        for start, end in zip(edges[:-1], edges[1:], strict=True):
+            yield int(place[start]) // 2, bool(place[start] % 2), batch.slice(start, end - start)
 
 
-def smoothed(counts: DataFrame, shorter: DataFrame | None, symbols: int) -> tuple[DataFrame, DataFrame]:
-    """Probabilities of n-grams from their counts: (gram, p), and (context, rest), the part left to shorter ones.
+def count_grams(trusted: DataFrame, texts: DataFrame, blocks: int) -> DataFrame:
+    """block, gram and n: the n-grams of each block's texts, and how often its trusted texts hold them.
 
-    counts: gram, n. A gram's last byte follows its context, gram >> 8. shorter: the same two tables one byte
-    shorter, as (gram, p); its gram is the last bytes of the longer one.
+    trusted: block, key. texts: block, key, text. An n-gram may have several rows in a block.
     """
-    few = counts.agg(*[F.count(F.when(F.col("n") == k, 1)).alias(f"n{k}") for k in (1, 2, 3, 4)]).first()
+
+    def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        grams, at = np.unique(np.concatenate([g for g, _ in parts]), return_inverse=True)
+        return grams, np.bincount(at, np.concatenate([n for _, n in parts])).astype(np.int64)
+
+    def run(batches: Batches) -> Batches:
+        current, keys = None, set()
+        waiting: dict[bool, list[np.ndarray]] = {False: [], True: []}
+        parts: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def squeeze() -> None:
+            for known, pieces in waiting.items():
+                if pieces:
+                    grams, counts = np.unique(np.concatenate(pieces), return_counts=True)
+                    parts.append((grams, counts * known))
+                    pieces.clear()
+
+        def flush() -> Batches:
+            squeeze()
+            if parts:
+                grams, counts = merged(parts)
+                parts.clear()
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(grams), current, np.int32)), pa.array(grams), pa.array(counts)], ["block", "gram", "n"])
+
+        for block, late, rows in runs(batches):
+            if block != current:
+                yield from flush()
+                current, keys = block, set()
+            if not late:
+                keys.update(rows["key"].to_pylist())
+                continue
+            for key, data in zip(rows["key"].to_pylist(), byte_rows(rows["text"]), strict=True):
+                for grams in codes(data):
+                    waiting[key in keys].append(grams)
+                    if sum(map(len, waiting[False])) + sum(map(len, waiting[True])) >= GATHER:
+                        squeeze()
+                        if sum(len(g) for g, _ in parts) >= MOST_GRAMS:
+                            parts[:] = [merged(parts)]
+                            if len(parts[0][0]) >= MOST_GRAMS // 2:
+                                yield from flush()
+        yield from flush()
+
+    return map_batches(by_block(trusted, texts.select("block", "key", "text"), blocks), run, "block int, gram long, n long")
+
+
+def discounts(counts: DataFrame) -> list[float]:
+    """What is taken from n-grams seen once, twice, and more often."""
+    few = counts.agg(*[F.count(F.when(F.col("n") == k, 1)) for k in (1, 2, 3, 4)]).first()
     n1, n2, n3, n4 = (max(1, x) for x in few)
     scale = n1 / (n1 + 2 * n2)
-    off = [min(k, max(0.1, k - (k + 1) * scale * b / a)) for k, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
-    taken = F.when(F.col("n") == 1, off[0]).when(F.col("n") == 2, off[1]).otherwise(off[2])
-    context = F.shiftright("gram", 8)
-    totals = counts.groupBy(context.alias("context")).agg(F.sum("n").alias("total"), F.sum(taken).alias("freed"))
-    joined = counts.withColumn("context", context).join(totals, "context")
-    rest = F.col("freed") / F.col("total")
-    if shorter is None:
-        lower = F.lit(1.0 / symbols)
-    else:
-        joined = joined.withColumn("tail", F.col("gram").bitwiseAND(symbols - 1)).join(shorter.select(F.col("gram").alias("tail"), F.col("p").alias("lower")), "tail")
-        lower = F.col("lower")
-    return joined.select("gram", ((F.col("n") - taken) / F.col("total") + rest * lower).alias("p")), totals.select("context", rest.alias("rest"))
-
-
-def learn(trusted: DataFrame, text: str = "text") -> Model:
-    """The model of all texts of a column: for one, two and three bytes, what each context leaves to shorter ones, and the
-    n-grams seen with their probabilities. Only this is gathered; workers make the whole table of costs from it."""
-    counts = [stored(count_grams(trusted.select(text)))]
-    for size in (2, 1):
-        counts.insert(0, counts[0].groupBy(F.col("gram").bitwiseAND((1 << 8 * size) - 1).alias("gram")).agg(F.count("*").alias("n")))
-    model, shorter = [], None
-    for size, level in enumerate(counts, 1):
-        grams, rests = smoothed(level, shorter, 1 << 8 * max(1, size - 1))
-        shorter = stored(grams)
-        rest = np.ones(1 << 8 * (size - 1), np.float32)
-        known, found = rests.toArrow(), shorter.toArrow()
-        rest[known["context"].to_numpy()] = known["rest"].to_numpy()
-        model.append((rest, found["gram"].to_numpy(), found["p"].to_numpy().astype(np.float32)))
-    return model
-
-
-def byte_costs(model: Model) -> np.ndarray:
-    """Bits that each byte costs after each two bytes: a table indexed by ``codes``. Without text, all cost 8."""
-    table = np.full(256, 1 / 256, np.float32)
-    for size, (rest, grams, known) in enumerate(model, 1):
-        shared = 256 ** max(0, size - 2)
-        table = (rest.reshape(-1, shared, 1) * table.reshape(1, shared, 256)).reshape(-1)
-        table[grams] = known
-    np.log2(table, out=table)
-    return np.negative(table, out=table)
-
-
-def total_bits(data: np.ndarray, costs: np.ndarray) -> float:
-    """What all bytes of a text cost."""
-    return sum(float(costs[codes(data[max(0, k - 2) : k + GATHER])[2 * (k > 0) :]].sum(dtype=np.float64)) for k in range(0, len(data), GATHER))
-
-
-def score(docs: DataFrame, model: Model, text: str = "text", *keep: str | Column) -> DataFrame:
-    """The columns ``keep``, n_bytes, and bits: the mean cost of a byte of the whole text, null for an empty or null one."""
-    rows = docs.select(F.col(text).alias("text"), F.struct(*keep).alias("kept"))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        costs = byte_costs(shared.value)
-        for batch in batches:
-            sizes, bits = [], []
-            for data in byte_rows(batch.column(0)):
+    return [min(k, max(0.1, k - (k + 1) * scale * b / a)) for k, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
+
+
+def price(asked: DataFrame, counts: DataFrame) -> DataFrame:
+    """gram and p, the probability of its last byte after the others, for each distinct n-gram asked for.
+
+    asked: gram. counts: gram, n, the n-grams of trusted text. Shorter n-grams count the different bytes before them.
+    """
+    levels = [stored(counts)]
+    for size in range(ORDER - 1, 0, -1):
+        levels.insert(0, stored(levels[0].groupBy(tail(size).alias("gram")).agg(F.count("*").alias("n"))))
+    shorter = None
+    for size, level in enumerate(levels, 1):
+        once, twice, often = discounts(level)
+        taken = F.when(F.col("n") == 1, once).when(F.col("n") == 2, twice).otherwise(often)
+        context = F.shiftright("gram", 8).alias("context")
+        totals = level.groupBy(context).agg(F.sum("n").alias("total"), F.sum(taken).alias("freed"))
+        rows = asked.select(tail(size).alias("gram")).distinct().join(level, "gram", "left")
+        rows = rows.select("gram", context, tail(size - 1).alias("rest"), (F.col("n") - taken).alias("own")).join(totals, "context", "left")
+        rows = rows.withColumn("lower", F.lit(1 / 256)) if shorter is None else rows.join(shorter, "rest")
+        p = F.coalesce(F.col("own") / F.col("total"), F.lit(0.0)) + F.coalesce(F.col("freed") / F.col("total"), F.lit(1.0)) * F.col("lower")
+        priced = rows.select("gram", p.alias("p"))
+        shorter = priced.select(F.col("gram").alias("rest"), F.col("p").alias("lower"))
+    return priced
+
+
+def add_bits(costs: DataFrame, texts: DataFrame, blocks: int, whole: bool) -> DataFrame:
+    """row, text (if ``whole``), n_bytes, and bits: the mean cost of a byte, null for an empty or null text.
+
+    costs: block, gram, bits. texts: block, text, row.
+    """
+    rows = by_block(costs, texts.select("block", "text", "row"), blocks)
+
+    def run(batches: Batches) -> Batches:
+        current, waiting, grams, bits = None, [], np.zeros(0, np.int64), np.zeros(0)
+        for block, late, part in runs(batches):
+            if block != current:
+                current, waiting = block, []
+            if not late:
+                waiting.append((part["gram"].to_numpy(), part["bits"].to_numpy()))
+                continue
+            if waiting:
+                grams, bits = (np.concatenate(column) for column in zip(*waiting, strict=True))
+                order = np.argsort(grams)
+                grams, bits, waiting = grams[order], bits[order], []
+            sizes, means = [], []
+            for data in byte_rows(part["text"]):
+                total = sum(float(bits[np.searchsorted(grams, piece)].sum(dtype=np.float64)) for piece in codes(data))
                 sizes.append(len(data))
-                bits.append(total_bits(data, costs) / len(data) if len(data) else None)
-            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(sizes, pa.int64()), pa.array(bits, pa.float64())], ["kept", "n_bytes", "bits"])
+                means.append(total / len(data) if len(data) else None)
+            kept = ["row", "text"] if whole else ["row"]
+            yield pa.RecordBatch.from_arrays([*[part[c] for c in kept], pa.array(sizes, pa.int64()), pa.array(means, pa.float64())], [*kept, "n_bytes", "bits"])
+
+    kind = rows.schema["row"].dataType.simpleString()
+    return map_batches(rows, run, f"row {kind}, {'text string, ' if whole else ''}n_bytes long, bits double")
+
 
-    kept = rows.schema["kept"].dataType.simpleString()
-    return map_batches(rows, run, f"kept {kept}, n_bytes long, bits double").select("kept.*", "n_bytes", "bits")
+def score(docs: DataFrame, trusted: DataFrame, key: str, text: str, *keep: str, whole: bool = False) -> DataFrame:
+    """row (a struct of the columns ``keep``), text (if ``whole``), n_bytes and bits of every row of docs.
+
+    trusted: the keys of trusted documents, in one column. Rows without a key are scored, never trusted.
+    """
+    size = docs.agg(F.sum(F.octet_length(F.col(f"`{text}`")))).first()[0] or 0
+    blocks = size // BLOCK + docs.sparkSession.sparkContext.defaultParallelism
+    name = F.col(f"`{key}`").cast("string")
+    dealt = lambda value: F.pmod(F.xxhash64(value), F.lit(blocks)).cast("int").alias("block")
+    texts = docs.select(dealt(F.coalesce(name, F.col(f"`{text}`"))), name.alias("key"), F.col(f"`{text}`").alias("text"), F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"))
+    sure = trusted.toDF("key").select(F.col("key").cast("string")).where("key is not null")
+    asked = stored(count_grams(sure.select(dealt(F.col("key")), "key"), texts, blocks))
+    priced = price(asked, asked.where("n > 0").groupBy("gram").agg(F.sum("n").alias("n")))
+    costs = asked.select("block", "gram").join(priced, "gram").select("block", "gram", (-F.log2("p")).cast("float").alias("bits"))
+    return add_bits(costs, texts, blocks, whole)
 
 
-def length_class(size: int) -> int:
-    """The class of a text by its bytes: the power of two below, up to 2**14."""
-    return min(max(size, 1).bit_length() - 1, LONGEST)
+def grade(size: str) -> Column:
+    """The length class of a text by its bytes: the power of two below, up to 2**14."""
+    return F.least(F.length(F.bin(F.greatest(F.col(size), F.lit(1)))) - 1, F.lit(LONGEST))
 
 
-def learn_bounds(known: DataFrame) -> Bounds:
+def learn_bounds(known: DataFrame) -> dict[tuple[str | None, int], tuple[float, float]]:
     """The least and most bits per byte of good texts for each language and length class, from trusted ones (lang, grade, bits).
 
     A class with few texts has the bounds of its language over all lengths, however few there are, and the fewer, the
@@ -165,15 +223,22 @@ def learn_bounds(known: DataFrame) -> Bounds:
     return found | {(row.lang, row.grade): widened(row) for row in own if row.lang and row.n >= LEAST_GROUP}
 
 
-def learn_model(docs: DataFrame, labels: DataFrame) -> tuple[Model, Bounds, DataFrame]:
-    """The model of trusted text, the bounds of good texts, and the scores of all rows (doc_id, text, lang)."""
-    trusted = labels.where("quality = 1 and coalesce(toxic, 0) = 0").select(F.col("doc_id").alias("trusted")).distinct()
-    # Trusted documents grow with all others, so their keys are dealt out with the texts, not sent to every worker.
-    model = learn(docs.join(trusted.hint("shuffle_hash"), F.col("doc_id") == F.col("trusted"), "left_semi"))
-    grade = F.least(F.length(F.bin("n_bytes")) - 1, F.lit(LONGEST))
-    scored = stored(score(docs, model, "text", "doc_id", "lang").withColumn("grade", grade))
-    known = scored.where("bits is not null").join(trusted, F.col("doc_id") == F.col("trusted"), "left_semi")
-    return model, learn_bounds(known), scored
+def with_bounds(scored: DataFrame, trusted: DataFrame, key: str, language: str) -> DataFrame:
+    """Scored rows with low and high, the bounds of bits for each, and good: whether its text lies between them."""
+    rows = scored.withColumn("grade", grade("n_bytes"))
+    known = rows.where("bits is not null").select(F.col(f"row.`{key}`").alias("key"), F.col(f"row.`{language}`").alias("lang"), "grade", "bits")
+    bounds = learn_bounds(known.join(trusted.toDF("key"), "key", "left_semi"))
+    languages = sorted({lang for lang, _ in bounds if lang})
+    limits = scored.sparkSession.createDataFrame([(lang or "", step, *ends) for (lang, step), ends in bounds.items()], "known string, grade int, low double, high double")
+    lang = F.col(f"row.`{language}`")
+    # One row for each language and length class, so the bounds can go to every worker.
+    found = rows.withColumn("known", F.when(lang.isin(languages), lang).otherwise("") if languages else F.lit("")).join(F.broadcast(limits), ["known", "grade"], "left")
+    return found.withColumn("good", F.col("bits").isNotNull() & F.coalesce(F.col("bits").between(F.col("low"), F.col("high")), F.lit(True)))
+
+
+def trusted_keys(labels: DataFrame) -> DataFrame:
+    """The documents of quality 1 that are not toxic."""
+    return labels.where("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id").distinct()
 
 
 def judge(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang") -> DataFrame:
@@ -182,35 +247,17 @@ def judge(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     labels: doc_id, quality and toxic; documents of quality 1 that are not toxic are trusted. Without trusted documents
     every text is good. A null or empty text is never good. Rows that repeat a key are judged one by one.
     """
-    keyed = docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"), F.col(language).alias("lang"))
-    _, bounds, scored = learn_model(keyed, labels)
-    languages = sorted({lang for lang, _ in bounds if lang})
-    limits = docs.sparkSession.createDataFrame([(lang or "", grade, *ends) for (lang, grade), ends in bounds.items()], "known string, grade int, low double, high double")
-    known = F.when(F.col("lang").isin(languages), F.col("lang")).otherwise("") if languages else F.lit("")
-    # One row for each language and length class, so the bounds can go to every worker.
-    bounded = scored.withColumn("known", known).join(F.broadcast(limits), ["known", "grade"], "left")
-    bounded = bounded.select("doc_id", F.pow(2.0, "bits").alias("perplexity"), F.pow(2.0, "low").alias("lowest"), F.pow(2.0, "high").alias("highest"))
-    good = F.col("perplexity").isNotNull() & F.coalesce(F.col("perplexity").between(F.col("lowest"), F.col("highest")), F.lit(True))
-    return bounded.withColumn("good", good)
+    trusted = trusted_keys(labels)
+    judged = with_bounds(stored(score(docs, trusted, key, text, key, language)), trusted, key, language)
+    return judged.select(F.col(f"row.`{key}`").alias("doc_id"), F.pow(2.0, "bits").alias("perplexity"), F.pow(2.0, "low").alias("lowest"), F.pow(2.0, "high").alias("highest"), "good")
 
 
 def good_rows(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang") -> DataFrame:
     """The rows of docs, all columns unchanged, whose text is good by the rules of ``judge``.
 
-    Rows are scored again where they lie and kept or dropped at once, so nothing is joined back by key.
+    Rows carry all their columns while they are scored, so nothing is joined back by key.
     """
-    model, bounds, _ = learn_model(docs.select(F.col(key).alias("doc_id"), F.col(text).alias("text"), F.col(language).alias("lang")), labels)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    at_text, at_language = docs.columns.index(text), docs.columns.index(language)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        costs = byte_costs(shared.value)
-        for batch in batches:
-            good = []
-            for lang, data in zip(batch.column(at_language).to_pylist(), byte_rows(batch.column(at_text)), strict=True):
-                grade = length_class(len(data))
-                low, high = bounds.get((lang, grade)) or bounds.get((None, grade)) or (-np.inf, np.inf)
-                good.append(len(data) > 0 and low <= total_bits(data, costs) / len(data) <= high)
-            yield batch.filter(pa.array(good, pa.bool_()))
-
-    return map_batches(docs, run, docs.schema)
+    trusted = trusted_keys(labels)
+    others = [c for c in docs.columns if c != text]
+    judged = with_bounds(stored(score(docs, trusted, key, text, *others, whole=True)), trusted, key, language)
+    return judged.where("good").select(*[F.col("text").alias(c) if c == text else F.col(f"row.`{c}`").alias(c) for c in docs.columns])

@@ -1,5 +1,6 @@
 """Each text operator against a plain Python version on small texts, odd rows and empty tables."""
 
+import math
 import os
 import re
 from collections import Counter
@@ -175,8 +176,47 @@ def test_quality_tells_shouting_from_prose(spark):
     judged = {r.doc_id: r.good for r in quality.judge(documents(spark, good + bad + [(2000, None, *[None] * 5)]), labels).collect()}
     assert np.mean([judged[k] for k in range(1, 400, 2)]) > 0.95
     assert np.mean([judged[r[0]] for r in bad]) < 0.1 and not judged[2000]
-    table = quality.byte_costs(quality.learn(documents(spark, good[:50])))
-    assert np.allclose(np.exp2(-table.reshape(-1, 256)).sum(axis=1), 1, atol=1e-3)
+
+
+def plain_model(texts):
+    """The probability of a byte after those before it, by a model of whole texts in plain Python."""
+    grams = Counter(padded[k : k + 5] for padded in (b"\n" * 4 + t.encode() for t in texts) for k in range(len(padded) - 4))
+    levels = [grams]
+    while len(levels) < 5:
+        levels.insert(0, Counter(g[1:] for g in levels[0]))
+    tables = []
+    for level in levels:
+        n1, n2, n3, n4 = (max(1, sum(n == k for n in level.values())) for k in (1, 2, 3, 4))
+        scale = n1 / (n1 + 2 * n2)
+        off = [0] + [min(k, max(0.1, k - (k + 1) * scale * b / a)) for k, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4))]
+        total, freed = Counter(), Counter()
+        for gram, n in level.items():
+            total[gram[:-1]] += n
+            freed[gram[:-1]] += off[min(n, 3)]
+        tables.append((level, off, total, freed))
+
+    def chance(gram):
+        if not gram:
+            return 1 / 256
+        level, off, total, freed = tables[len(gram) - 1]
+        lower, n = chance(gram[1:]), level[gram]
+        return (n - off[min(n, 3)] + freed[gram[:-1]] * lower) / total[gram[:-1]] if total[gram[:-1]] else lower
+
+    return chance
+
+
+def test_quality_equals_a_plain_model(spark, monkeypatch):
+    monkeypatch.setattr(quality, "GATHER", 1000)
+    monkeypatch.setattr(quality, "MOST_GRAMS", 3000)
+    data = [(k, *r[1:]) for k, r in enumerate(rows(seed=3, count=60)[:60])] + [(60, "ü", *[None] * 5), (61, "", *[None] * 5), (None, "no key", *[None] * 5), (62, "long text " * 900, *[None] * 5)]
+    labels = spark.createDataFrame([(k, 1, 0) for k in range(0, 60, 3)] + [(1, 1, 1), (2, 0, 0), (None, 1, 0)], "doc_id long, quality int, toxic int")
+    chance = plain_model([r[1] or "" for r in data[:60:3]])
+    judged = {r.doc_id: r.perplexity for r in quality.judge(documents(spark, data), labels).collect()}
+    assert len(judged) == len(data)
+    for key, text, *_ in data:
+        padded = b"\n" * 4 + (text or "").encode()
+        bits = [-math.log2(chance(padded[k : k + 5])) for k in range(len(padded) - 4)]
+        assert judged[key] == (pytest.approx(2 ** (sum(bits) / len(bits)), rel=1e-4) if bits else None)
 
 
 def test_a_language_keeps_its_own_bounds_where_length_classes_are_small(spark, monkeypatch):
