@@ -5,6 +5,7 @@ that grow with the trusted text and are never gathered. Texts are dealt into blo
 n-gram that occurs in it. Spark joins the n-grams asked for with their counts, the totals of their contexts and the next
 shorter n-grams, and sends each block the costs of its own. A document is good if its bits per byte lie between two
 quantiles of trusted documents of its language and about its length.
+A quarter of the trusted documents is not counted: a model predicts texts that it learned from better than new ones.
 """
 
 from __future__ import annotations
@@ -22,13 +23,18 @@ from ferroflow.llm.storage import stored
 #: Bytes in the longest n-grams.
 ORDER = 5
 #: About how many bytes of text a block holds, how many are counted at a time, and how many n-grams a worker gathers.
-BLOCK, GATHER, MOST_GRAMS = 1 << 25, 1 << 20, 1 << 22
-#: Quantiles of trusted documents that bound good ones, and how many such documents a group needs for its own.
-LOWEST, HIGHEST, LEAST_GROUP = 0.002, 0.998, 500
+BLOCK, GATHER, MOST_GRAMS = 1 << 26, 1 << 20, 1 << 22
+#: Quantiles of trusted documents that bound good ones, and how many uncounted ones a group needs for its own.
+LOWEST, HIGHEST, LEAST_GROUP = 0.002, 0.998, 50
 #: The class of the longest texts.
 LONGEST = 14
 
 
+def uncounted(key: str) -> Column:
+    """Whether a trusted document only serves to set bounds."""
+    return F.crc32(F.col(key).cast("string")) % 4 == 0
+
+
 def codes(data: np.ndarray) -> Iterator[np.ndarray]:
     """Each byte with those before it, in one number, piece by piece; line ends stand before the first."""
     before = ORDER - 1
@@ -51,7 +57,7 @@ def tail(size: int) -> Column:
 def by_block(first: DataFrame, texts: DataFrame, blocks: int) -> DataFrame:
     """Both tables, block after block, the rows of ``first`` before the texts of their block."""
     both = first.withColumn("late", F.lit(False)).unionByName(texts.withColumn("late", F.lit(True)), allowMissingColumns=True)
-    return both.repartition(blocks, "block").sortWithinPartitions("block", "late")
+    return both.repartitionById(blocks, F.col("block")).sortWithinPartitions("block", "late")
 
 
 def runs(batches: Batches) -> Iterator[tuple[int, bool, pa.RecordBatch]]:
@@ -187,7 +193,7 @@ def score(docs: DataFrame, trusted: DataFrame, key: str, text: str, *keep: str,
     name = F.col(f"`{key}`").cast("string")
     dealt = lambda value: F.pmod(F.xxhash64(value), F.lit(blocks)).cast("int").alias("block")
     texts = docs.select(dealt(F.coalesce(name, F.col(f"`{text}`"))), name.alias("key"), F.col(f"`{text}`").alias("text"), F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"))
-    sure = trusted.toDF("key").select(F.col("key").cast("string")).where("key is not null")
+    sure = trusted.toDF("key").select(F.col("key").cast("string")).where(~uncounted("key"))
     asked = stored(count_grams(sure.select(dealt(F.col("key")), "key"), texts, blocks))
     priced = price(asked, asked.where("n > 0").groupBy("gram").agg(F.sum("n").alias("n")))
     costs = asked.select("block", "gram").join(priced, "gram").select("block", "gram", (-F.log2("p")).cast("float").alias("bits"))
@@ -200,27 +206,33 @@ def grade(size: str) -> Column:
 
 
 def learn_bounds(known: DataFrame) -> dict[tuple[str | None, int], tuple[float, float]]:
-    """The least and most bits per byte of good texts for each language and length class, from trusted ones (lang, grade, bits).
+    """The least and most bits per byte of good texts for each language and length class, from trusted ones (key, lang, grade, bits).
 
-    A class with few texts has the bounds of its language over all lengths, however few there are, and the fewer, the
-    wider. The language None stands for texts of no or an unknown language; its bounds are those of all languages.
+    A class with few texts has the bounds of the next shorter class of its language that has enough, or else of its
+    language over all lengths, however few there are: shorter texts vary more. The fewer there are, the wider the
+    bounds. The language None stands for texts of no or an unknown language; its bounds are those of all languages.
     """
-    ends = F.percentile_approx("bits", F.array(F.lit(LOWEST), F.lit(HIGHEST)), 10000)
+    new = F.when(uncounted("key"), F.col("bits"))
+    low, high, any_high = F.percentile_approx("bits", LOWEST, 10000), F.percentile_approx(new, HIGHEST, 10000), F.percentile_approx("bits", HIGHEST, 10000)
     # One row for each language and length class at most.
-    rows = known.select("lang", "grade", "bits").cube("lang", "grade").agg(ends.alias("ends"), F.count("*").alias("n"), F.grouping_id().alias("over")).collect()
+    rows = known.cube("lang", "grade").agg(low.alias("low"), F.coalesce(high, any_high).alias("high"), F.count(new).alias("n"), F.grouping_id().alias("over")).collect()
 
     def widened(row: Row) -> tuple[float, float]:
-        low, high = row.ends
-        slack = 0.25 * (high - low) + 1 / row.n
-        return low - slack, high + slack
+        slack = 0.25 * (row.high - row.low) + 1 / max(1, row.n)
+        return row.low - slack, row.high + slack
 
     # grouping_id: 0 a language and class, 1 a language, 2 a class, 3 all texts.
-    own, tongue, wide, every = ([row for row in rows if row.over == k] for k in range(4))
-    if not known.take(1):
+    own, tongues, wide, every = ({(row.lang, row.grade): row for row in rows if row.over == k} for k in range(4))
+    if not own:
         return {}
-    found = {(None, k): widened(every[0]) for k in range(LONGEST + 1)} | {(None, row.grade): widened(row) for row in wide}
-    found |= {(row.lang, k): widened(row) for row in tongue if row.lang for k in range(LONGEST + 1)}
-    return found | {(row.lang, row.grade): widened(row) for row in own if row.lang and row.n >= LEAST_GROUP}
+    found = {}
+    for lang in {None, *(lang for lang, _ in tongues)}:
+        last = tongues[lang, None] if lang else every[None, None]
+        for k in range(LONGEST + 1):
+            row = own.get((lang, k)) if lang else wide.get((None, k))
+            last = row if row and row.n >= LEAST_GROUP else last
+            found[lang, k] = widened(last)
+    return found
 
 
 def with_bounds(scored: DataFrame, trusted: DataFrame, key: str, language: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import math
 import os
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -210,7 +211,7 @@ def test_quality_equals_a_plain_model(spark, monkeypatch):
     monkeypatch.setattr(quality, "MOST_GRAMS", 3000)
     data = [(k, *r[1:]) for k, r in enumerate(rows(seed=3, count=60)[:60])] + [(60, "ü", *[None] * 5), (61, "", *[None] * 5), (None, "no key", *[None] * 5), (62, "long text " * 900, *[None] * 5)]
     labels = spark.createDataFrame([(k, 1, 0) for k in range(0, 60, 3)] + [(1, 1, 1), (2, 0, 0), (None, 1, 0)], "doc_id long, quality int, toxic int")
-    chance = plain_model([r[1] or "" for r in data[:60:3]])
+    chance = plain_model([r[1] or "" for r in data[:60:3] if zlib.crc32(str(r[0]).encode()) % 4])
     judged = {r.doc_id: r.perplexity for r in quality.judge(documents(spark, data), labels).collect()}
     assert len(judged) == len(data)
     for key, text, *_ in data:
@@ -219,8 +220,22 @@ def test_quality_equals_a_plain_model(spark, monkeypatch):
         assert judged[key] == (pytest.approx(2 ** (sum(bits) / len(bits)), rel=1e-4) if bits else None)
 
 
+def test_quality_tells_shuffled_and_repeated_words_from_prose(spark):
+    # Sentences made up for the test, from a few hundred invented words.
+    dice = np.random.default_rng(4)
+    vocabulary = ["".join(dice.choice(["ta", "ri", "mo", "shen", "lo", "ver", "ki"], dice.integers(1, 4))) for _ in range(300)]
+    sentence = lambda: " ".join(dice.choice(vocabulary, dice.integers(5, 12))).capitalize() + "."
+    good = [" ".join(sentence() for _ in range(20)) for _ in range(600)]
+    shuffled = [" ".join(dice.permutation(t.split())) for t in good[:100]]
+    repeated = [" ".join(t.split()[:2] * 80) for t in good[:100]]
+    labels = spark.createDataFrame([(k, 1, 0) for k in range(0, 600, 2)], "doc_id long, quality int, toxic int")
+    judged = {r.doc_id: r.good for r in quality.judge(documents(spark, [(k, t, "en", *[None] * 4) for k, t in enumerate(good + shuffled + repeated)]), labels).collect()}
+    passed = [np.mean([judged[k] for k in group]) for group in (range(1, 600, 2), range(600, 700), range(700, 800))]
+    assert passed[0] > 0.97 and max(passed[1:]) < 0.2, passed
+
+
 def test_a_language_keeps_its_own_bounds_where_length_classes_are_small(spark, monkeypatch):
-    monkeypatch.setattr(quality, "LEAST_GROUP", 60)
+    monkeypatch.setattr(quality, "LEAST_GROUP", 201)
     good = [(k, *r[1:]) for k, r in enumerate(rows(seed=5, count=200)[:200])]
     labels = spark.createDataFrame([(k, 1, 0) for k in range(200)], "doc_id long, quality int, toxic int")
     judged = quality.judge(documents(spark, good), labels).collect()
