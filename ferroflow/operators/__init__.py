@@ -8,7 +8,15 @@ from ferroflow.operators.combine import (
     ordered,
 )
 from ferroflow.operators.dedup import collapse_copies, first_copies, latest_per_key
-from ferroflow.operators.reshape import pivot_years, unpivot_positions, unpivot_years, year_columns
+from ferroflow.operators.reshape import (
+    pivot_years,
+    read_cells,
+    read_years,
+    unpivot_positions,
+    unpivot_years,
+    year_cells,
+    year_columns,
+)
 from ferroflow.operators.series import change, distinct_years, growth, previous, ratio, route_by_threshold
 
 __all__ = [
@@ -26,8 +34,11 @@ __all__ = [
     "pivot_years",
     "previous",
     "ratio",
+    "read_cells",
+    "read_years",
     "route_by_threshold",
     "unpivot_positions",
     "unpivot_years",
+    "year_cells",
     "year_columns",
 ]
