@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ferroflow.config import DEFAULT, Settings
-from ferroflow.plans.forecast import KEY, ForecastModel
+from ferroflow.operators import first_copies
+from ferroflow.operators.dedup import SHEET_KEY
+from ferroflow.plans.forecast import KEY, ForecastModel, indicator_rows
 from ferroflow.plans.inputs import Inputs
 from ferroflow.sources.store import (
     block_range,
@@ -51,6 +53,8 @@ STEPS = (
     ("furnace_split", "steel_dashboard", "dashboard_quarantine"),
     ("raw_material_demand",),
 )
+# Tables whose rows each come from one stored sheet row, so they are as gathered by workbook block as those are.
+ROW_BY_ROW = ("clean_indicators", "clean_eaf_ratios")
 SUMMARY_SCHEMA = "layer string, table_name string, rows bigint"
 
 
@@ -58,6 +62,16 @@ def _layer(name: str) -> str:
     return LAYERS.get(name) or QUARANTINES.get(name) or WORKING[name]
 
 
+def _to_store(model: ForecastModel, name: str) -> tuple[DataFrame, bool]:
+    """The rows of a table, and whether each task holds only few workbook blocks of them.
+
+    The sheet is shuffled once, by ranges of its key: that brings copies together and gathers the blocks.
+    """
+    if name != "sheet_rows":
+        return getattr(model, name), name in ROW_BY_ROW
+    return first_copies(indicator_rows(model.indicator_sheet, model.settings).repartitionByRange(*SHEET_KEY)), True
+
+
 def store_layers(model: ForecastModel, root: str) -> dict[str, int]:
     """Store all tables under ``root``, each built from those stored before; returns the rows written to each."""
     spark, written = model.spark, {}
@@ -65,7 +79,8 @@ def store_layers(model: ForecastModel, root: str) -> dict[str, int]:
     for step in STEPS:
         for name in step:
             seen = Observation()
-            write_table(getattr(model, name), root, _layer(name), name, written=seen)
+            rows, gathered = _to_store(model, name)
+            write_table(rows, root, _layer(name), name, written=seen, gathered=gathered)
             written[name] = seen.get["rows"]
         model = model.with_tables(**{n: read_stored(spark, root, _layer(n), n, schemas[n]) for n in step})
     return written
@@ -165,9 +180,10 @@ def refresh_changed_workbooks(model: ForecastModel, root: str, settings: Setting
         run = f"{root}/_staging/" + "".join(ch for ch in state["watermark"] if ch.isalnum())
         for step in STEPS:
             for name in step:
+                rows, gathered = _to_store(part, name)
                 upsert_rows(
-                    spark, getattr(part, name), root, _layer(name), name, ["workbook_id"],
-                    f"{run}/{name}", replaced=changed,
+                    spark, rows, root, _layer(name), name, ["workbook_id"],
+                    f"{run}/{name}", replaced=changed, gathered=gathered,
                 )
             # The next tables start from the rows just stored, not from the raw sheets again.
             part = part.with_tables(**{n: _stored_part(part, root, n, changed) for n in step})

@@ -23,6 +23,8 @@ DEFAULT_BLOCK = 1000
 # Storage-only marker: each rewritten block carries one marker row, so a block whose new content is
 # empty still replaces the old one. Readers drop marker rows.
 MARK_COL = "_block_marker"
+# Smaller files than with the default codec: stored tables are read and copied more often than computed.
+CODEC = "zstd"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -70,12 +72,19 @@ def in_blocks(stored: DataFrame, blocks: tuple[int, int]) -> DataFrame:
 
 
 def write_table(
-    df: DataFrame, root: str, layer: str, name: str, block: int = DEFAULT_BLOCK, written: Observation | None = None
+    df: DataFrame,
+    root: str,
+    layer: str,
+    name: str,
+    block: int = DEFAULT_BLOCK,
+    written: Observation | None = None,
+    gathered: bool = False,
 ) -> str:
     """Store ``df`` in full, replacing earlier contents; partitioned by workbook block.
 
     ``written`` is given the number of ``rows`` that the writing tasks took in. A block swap that stopped earlier
     is forgotten first: its blocks are older than the new contents and must never be swapped in later.
+    Rows that are already ``gathered``, each task holding few blocks, are written without another shuffle.
     """
     path = table_dir(root, layer, name)
     note = _pending_path(root, layer, name)
@@ -83,10 +92,12 @@ def write_table(
         write_state(df.sparkSession, note, {"staging": None})
     blocked = "workbook_id" in df.columns
     # Large blocks are split and small ones merged, so a block gets few files whatever the shuffle.
-    out = with_bucket(df, block).hint("rebalance", BUCKET_COL) if blocked else df
+    out = with_bucket(df, block) if blocked else df
+    if blocked and not gathered:
+        out = out.hint("rebalance", BUCKET_COL)
     if written is not None:
         out = out.observe(written, F.count(F.lit(1)).alias("rows"))
-    writer = out.write.mode("overwrite")
+    writer = out.write.mode("overwrite").option("compression", CODEC)
     (writer.partitionBy(BUCKET_COL) if blocked else writer).parquet(path)
     return path
 
@@ -96,6 +107,7 @@ def replace_buckets(df: DataFrame, root: str, layer: str, name: str) -> str:
     path = table_dir(root, layer, name)
     (
         df.write.mode("overwrite")
+        .option("compression", CODEC)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET_COL)
         .parquet(path)
@@ -196,6 +208,7 @@ def upsert_rows(
     staging: str,
     replaced: DataFrame | None = None,
     block: int = DEFAULT_BLOCK,
+    gathered: bool = False,
 ) -> None:
     """Replace the stored rows of the ``replaced`` keys (default: those in ``new_rows``).
 
@@ -204,7 +217,7 @@ def upsert_rows(
     dynamic partition overwrite, so the live table is never read and overwritten by one job.
     A swap deletes an old block before the new one is in place. So the staging folder is noted first, and
     the next replacement finishes a swap that stopped before it reads the live table. Running the same
-    replacement again, after a stop at any point or not, leaves the same table.
+    replacement again, after a stop at any point or not, leaves the same table. ``gathered`` is that of ``write_table``.
     """
     finish_swap(spark, root, layer, name, new_rows.schema)
     replaced = (replaced if replaced is not None else new_rows).select(*keys).distinct()
@@ -229,7 +242,9 @@ def upsert_rows(
         columns = fresh.columns
         content = fresh
     content = content.unionByName(marks, allowMissingColumns=True).select(*columns)
-    content.hint("rebalance", BUCKET_COL).write.mode("overwrite").partitionBy(BUCKET_COL).parquet(staging)
+    if not gathered:
+        content = content.hint("rebalance", BUCKET_COL)
+    content.write.mode("overwrite").option("compression", CODEC).partitionBy(BUCKET_COL).parquet(staging)
     # An explicit schema lets an empty replacement (nothing changed) read back as no rows.
     staged = spark.read.schema(content.schema).parquet(staging).select(*columns)
     if exists:
@@ -238,4 +253,4 @@ def upsert_rows(
         replace_buckets(staged, root, layer, name)
         write_state(spark, note, {"staging": None})
     else:
-        staged.write.mode("overwrite").partitionBy(BUCKET_COL).parquet(table_dir(root, layer, name))
+        staged.write.mode("overwrite").option("compression", CODEC).partitionBy(BUCKET_COL).parquet(table_dir(root, layer, name))

@@ -1,6 +1,7 @@
 """How often jobs compute, shuffle and write rows: what decides whether they get through large deliveries."""
 
 from ferroflow import jobs
+from ferroflow.sources.store import read_stored, table_dir, write_table
 
 
 def plan_of(df) -> str:
@@ -10,3 +11,10 @@ def plan_of(df) -> str:
 def test_cells_are_read_once(spark, data_dir):
     plan = plan_of(jobs.clean_indicators(spark, str(data_dir / "sf0.001")))
     assert not [line for line in plan.splitlines() if "Filter" in line and "RLIKE" in line]
+
+
+def test_gathered_rows_are_written_where_they_are(spark, scratch):
+    rows = spark.range(0, 4000, 1, 4).withColumnRenamed("id", "workbook_id")
+    write_table(rows, scratch, "silver", "t", gathered=True)
+    assert len(spark.read.parquet(table_dir(scratch, "silver", "t")).inputFiles()) == 4
+    assert read_stored(spark, scratch, "silver", "t", rows.schema).count() == 4000
