@@ -18,3 +18,8 @@ def test_gathered_rows_are_written_where_they_are(spark, scratch):
     write_table(rows, scratch, "silver", "t", gathered=True)
     assert len(spark.read.parquet(table_dir(scratch, "silver", "t")).inputFiles()) == 4
     assert read_stored(spark, scratch, "silver", "t", rows.schema).count() == 4000
+
+
+def test_coverage_gaps_shuffle_no_cells(spark, data_dir):
+    plan = plan_of(jobs.country_coverage_gaps(spark, str(data_dir / "sf0.001")))
+    assert "Expand" not in plan and "Generate" not in plan
