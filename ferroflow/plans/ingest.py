@@ -8,11 +8,14 @@ leaves the same table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ferroflow.config import PARAMETER_COLUMNS, SHEET_LABELS, SHEET_YEARS
 from ferroflow.operators import collapse_copies
+from ferroflow.operators.dedup import SHEET_KEY
 from ferroflow.sources.store import new_scratch, shared_root, upsert_rows, write_table
 from ferroflow.sources.tables import bind_by_position, check_sheet_header
 
@@ -26,6 +29,12 @@ def _split_known(rows: DataFrame, workbooks: DataFrame) -> tuple[DataFrame, Data
     return rows.join(known, "workbook_id", "left_semi"), rows.join(known, "workbook_id", "left_anti")
 
 
+def _one_per_row(delivered: DataFrame, cells: Sequence[str]) -> DataFrame:
+    """One row per sheet row. Ranges of its key bring copies together and gather each workbook block for writing."""
+    rows = collapse_copies(delivered.repartitionByRange(*SHEET_KEY), SHEET_KEY, "loaded_at")
+    return rows.select(*SHEET_KEY, *cells, "first_loaded_at", "copies")
+
+
 def ingest_indicator_sheets(delivery: DataFrame, workbooks: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Bronze indicator sheet and quarantine of rows whose workbook is unknown.
 
@@ -33,22 +42,21 @@ def ingest_indicator_sheets(delivery: DataFrame, workbooks: DataFrame) -> tuple[
     ``HeaderError`` naming the first wrong column.
     """
     checked = check_sheet_header(delivery)
-    rows = collapse_copies(checked, ["workbook_id", "row_no"], "loaded_at")
-    rows = rows.select("workbook_id", "row_no", *SHEET_CELLS, "first_loaded_at", "copies")
-    return _split_known(rows, workbooks)
+    known, unknown = (_one_per_row(rows, SHEET_CELLS) for rows in _split_known(checked, workbooks))
+    return known, unknown
 
 
 def ingest_parameter_sheets(delivery: DataFrame, workbooks: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Bronze parameter sheet (seven columns bound by position) and its unknown-workbook quarantine."""
     bound = bind_by_position(delivery)
-    rows = collapse_copies(bound, ["workbook_id", "row_no"], "loaded_at")
-    rows = rows.select("workbook_id", "row_no", *PARAMETER_COLUMNS, "first_loaded_at", "copies")
-    return _split_known(rows, workbooks)
+    known, unknown = (_one_per_row(rows, PARAMETER_COLUMNS) for rows in _split_known(bound, workbooks))
+    return known, unknown
 
 
 def write_bronze(bronze: DataFrame, quarantine: DataFrame, root: str, name: str) -> None:
-    write_table(bronze, root, "bronze", name)
-    write_table(quarantine, root, "bronze", f"{name}_quarantine")
+    """Store what an ingest function returned, whose tasks hold few workbook blocks each."""
+    write_table(bronze, root, "bronze", name, gathered=True)
+    write_table(quarantine, root, "bronze", f"{name}_quarantine", gathered=True)
 
 
 def validate_overrides(overrides: DataFrame, workbooks: DataFrame, horizon: tuple[int, int] = (2003, 2033)) -> DataFrame:

@@ -1,6 +1,8 @@
 """How often jobs compute, shuffle and write rows: what decides whether they get through large deliveries."""
 
 from ferroflow import jobs
+from ferroflow.plans import ingest
+from ferroflow.plans.inputs import Inputs
 from ferroflow.sources.store import read_stored, table_dir, write_table
 
 
@@ -23,3 +25,10 @@ def test_gathered_rows_are_written_where_they_are(spark, scratch):
 def test_coverage_gaps_shuffle_no_cells(spark, data_dir):
     plan = plan_of(jobs.country_coverage_gaps(spark, str(data_dir / "sf0.001")))
     assert "Expand" not in plan and "Generate" not in plan
+
+
+def test_rows_of_unknown_workbooks_are_set_aside_before_copies_are_compared(spark, data_dir):
+    tables = Inputs(spark, str(data_dir / "sf0.001"))
+    for rows in ingest.ingest_indicator_sheets(tables.table_undeclared("indicator_sheet"), tables.workbooks):
+        plan = plan_of(rows)
+        assert plan.index("Window") < plan.index("Join")
