@@ -1,7 +1,9 @@
 """How often jobs compute, shuffle and write rows: what decides whether they get through large deliveries."""
 
+from pyspark.sql import functions as F
+
 from ferroflow import jobs
-from ferroflow.plans import ingest
+from ferroflow.plans import ingest, publish
 from ferroflow.plans.inputs import Inputs
 from ferroflow.sources.store import read_stored, table_dir, write_table
 
@@ -32,3 +34,17 @@ def test_rows_of_unknown_workbooks_are_set_aside_before_copies_are_compared(spar
     for rows in ingest.ingest_indicator_sheets(tables.table_undeclared("indicator_sheet"), tables.workbooks):
         plan = plan_of(rows)
         assert plan.index("Window") < plan.index("Join")
+
+
+def test_a_stored_table_is_compared_in_one_pass(spark):
+    runs = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        runs.add(1)
+        yield from batches
+
+    rows = spark.createDataFrame([(1, None), (1, None), (2, "b")], "k long, v string").coalesce(1)
+    assert publish.stored_equals(rows.mapInArrow(counted, rows.schema), rows)
+    assert runs.value == 1
+    assert not publish.stored_equals(rows, rows.distinct())
+    assert not publish.stored_equals(rows, rows.withColumn("v", F.coalesce("v", F.lit(""))))
