@@ -7,6 +7,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Stored results hold whole texts and are read few times, so small files count for more than quick ones.
+CODEC = "zstd"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder (``spark.checkpoint.dir``, or what setCheckpointDir was given).
@@ -21,7 +24,7 @@ def stored(rows: DataFrame) -> DataFrame:
     """The same rows, written once to the shared folder and read from there, so that nothing is computed twice."""
     spark = rows.sparkSession
     path = f"{shared_folder(spark)}/stored-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.option("compression", CODEC).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
