@@ -3,9 +3,11 @@
 from pyspark.sql import functions as F
 
 from ferroflow import jobs
+from ferroflow.operators import first_copies, first_copies_in_place, key_marks, with_mark
 from ferroflow.plans import ingest, publish
 from ferroflow.plans.inputs import Inputs
-from ferroflow.sources.store import read_stored, table_dir, write_table
+from ferroflow.session import joins_where_rows_are
+from ferroflow.sources.store import read_stored, table_dir, workbook_group, write_table
 
 
 def plan_of(df) -> str:
@@ -48,3 +50,36 @@ def test_a_stored_table_is_compared_in_one_pass(spark):
     assert runs.value == 1
     assert not publish.stored_equals(rows, rows.distinct())
     assert not publish.stored_equals(rows, rows.withColumn("v", F.coalesce("v", F.lit(""))))
+
+
+def test_marked_keys_are_never_missed(spark):
+    rows = spark.range(0, 40_000).selectExpr("id", "cast(id as string) as text")
+    found = with_mark(rows, key_marks(rows.where("id % 4 = 0"), ["id", "text"]), ["id", "text"])
+    assert found.where("id % 4 = 0 and not _marked").count() == 0
+    assert found.where("id % 4 > 0 and _marked").count() < 300
+
+
+def test_only_rows_with_copies_are_shuffled_to_be_compared(spark):
+    rows = spark.range(0, 3000, 1, 4).selectExpr(
+        "id % 1000 as workbook_id", "cast(if(id < 2500, id, id - 1000) as int) as row_no", "id as loaded_at", "id as cell"
+    )
+    kept = first_copies_in_place(rows, workbook_group())
+    assert sorted(kept.collect()) == sorted(first_copies(rows).collect())
+    assert kept.count() == 2500
+
+
+def test_stored_tables_are_shuffled_once_each(spark, data_dir):
+    model = Inputs(spark, str(data_dir / "sf0.001")).model()
+    # Tables as read back between two steps of a publish, too large to be sent to every task. Overrides are reduced to distinct rows first.
+    stored = {n: spark.createDataFrame([], getattr(model, n).schema) for n in ("sheet_rows", *publish.LAYERS)}
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for name, sources in {"crude_forecast": 2, "furnace_split": 2, "steel_dashboard": 1, "raw_material_demand": 0}.items():
+            given = {n: rows for n, rows in stored.items() if n != name}
+            with joins_where_rows_are(spark):
+                plan = plan_of(publish._to_store(model.with_tables(**given), name))
+            shuffles = plan.count("Exchange rangepartitioning") + plan.count("Exchange hashpartitioning")
+            assert shuffles == sources, (name, plan)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
