@@ -7,7 +7,7 @@ from ferroflow.operators import first_copies, first_copies_in_place, key_marks,
 from ferroflow.plans import ingest, publish
 from ferroflow.plans.inputs import Inputs
 from ferroflow.session import joins_where_rows_are
-from ferroflow.sources.store import read_stored, table_dir, workbook_group, write_table
+from ferroflow.sources.store import read_stored, table_dir, upsert_rows, workbook_group, write_table
 
 
 def plan_of(df) -> str:
@@ -83,3 +83,19 @@ def test_stored_tables_are_shuffled_once_each(spark, data_dir):
             assert shuffles == sources, (name, plan)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_rows_of_unchanged_workbooks_are_not_shuffled(spark, scratch):
+    rows = spark.range(0, 900, 1, 4).withColumnRenamed("id", "workbook_id").withColumn("v", F.lit("old"))
+    write_table(rows, scratch, "gold", "t", gathered=True)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        new = rows.where("workbook_id = 7").withColumn("v", F.lit("new"))
+        upsert_rows(spark, new, scratch, "gold", "t", ["workbook_id"], f"{scratch}/staging", gathered=True)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    stored = read_stored(spark, scratch, "gold", "t", rows.schema)
+    assert [r.workbook_id for r in stored.where("v = 'new'").collect()] == [7] and stored.count() == 900
+    # Each of the four files was copied by the task that read it.
+    assert len(spark.read.parquet(f"{scratch}/staging").where("v = 'old'").select(F.input_file_name()).distinct().collect()) == 4
