@@ -12,12 +12,16 @@ blocks it touches.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
-from ferroflow.config import DEFAULT, Settings
+from ferroflow.config import DEFAULT, SHEET_YEARS, Settings
 from ferroflow.operators import first_copies
+from ferroflow.operators.reshape import PACKED_COL, pack_years
 from ferroflow.plans import sheets
 from ferroflow.plans.forecast import (
     KEY,
@@ -163,41 +167,23 @@ def stream_cell_quality(
 
 
 DASHBOARD_INPUTS = ("indicator_sheet", "parameter_sheet", "steel_overrides")
+# Names the table that a row of several was delivered for.
+TABLE_COL = "_table"
 
 
 def _block(col: str = "workbook_id", block: int = DEFAULT_BLOCK):
     return F.floor(F.col(col) / F.lit(block)).cast("bigint")
 
 
-def _superset_schema(names) -> list[tuple[str, str]]:
-    """All columns of the named delivered tables, each once (shared names share a type)."""
-    seen: dict[str, str] = {}
-    for name in names:
-        for part in SCHEMAS[name].split(", "):
-            col, dtype = part.split(" ", 1)
-            seen.setdefault(col, dtype)
-    return list(seen.items())
-
-
-def _tagged_union(spark: SparkSession, landings: dict[str, str], names, files_per_batch: int | None) -> DataFrame:
-    """One stream of rows from several landing folders, tagged with their table, in one schema."""
-    columns = _superset_schema(names)
-    out = None
-    for name in names:
-        src = read_deliveries(spark, name, landings[name], files_per_batch)
-        own = set(src.columns)
-        row = src.select(
-            F.lit(name).alias("_table"),
-            *[F.col(c) if c in own else F.lit(None).cast(t).alias(c) for c, t in columns],
-        )
-        out = row if out is None else out.unionByName(row)
-    return out
+def _packed_sheet(rows: DataFrame) -> DataFrame:
+    """What the dashboard needs of sheet rows, with all year cells in one text."""
+    return rows.select("workbook_id", "row_no", "location", "indicator", pack_years(rows, SHEET_YEARS).alias(PACKED_COL), "loaded_at")
 
 
-def keep_batch(rows: DataFrame, bronze: str, batch_id: int, block: int = DEFAULT_BLOCK) -> None:
-    """Append one batch's delivered rows to a bronze store partitioned by workbook block and batch."""
+def keep_batch(rows: DataFrame, bronze: str, batch_id: int, block: int = DEFAULT_BLOCK, by: tuple[str, ...] = ()) -> None:
+    """Append one batch's delivered rows to a bronze store partitioned by workbook block and batch, and by ``by`` first."""
     out = rows.withColumns({BUCKET_COL: _block(block=block), "batch_id": F.lit(batch_id)})
-    _write_batch(out, bronze, [BUCKET_COL, "batch_id"])
+    _write_batch(out, bronze, [*by, BUCKET_COL, "batch_id"])
 
 
 def read_blocks(spark: SparkSession, bronze: str, schema: str, blocks: tuple[int, int], upto_batch: int) -> DataFrame:
@@ -224,27 +210,31 @@ def stream_dashboard_refresh(
     landing folders, read as one tagged stream so batches are applied in order. Each batch's rows
     are kept in a bronze store partitioned by workbook block; a touched workbook is recomputed from
     everything kept for its block so far, so rows arriving late for a workbook already shown are
-    folded in, and a batch reads only the blocks it touches.
+    folded in, and a batch reads only the blocks it touches. The batch itself is read once, into that
+    store; its workbooks and their rows are then taken from there.
     """
-    stream = _tagged_union(spark, landings, DASHBOARD_INPUTS, files_per_batch)
-    bronze = {n: f"{checkpoint}/bronze/{n}" for n in DASHBOARD_INPUTS}
+    landed = {n: read_deliveries(spark, n, landings[n], files_per_batch) for n in DASHBOARD_INPUTS}
+    landed["indicator_sheet"] = _packed_sheet(landed["indicator_sheet"])
+    tagged = [rows.withColumn(TABLE_COL, F.lit(name)) for name, rows in landed.items()]
+    stream = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
+    bronze = f"{checkpoint}/bronze"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        batch = batch.persist()
-        for name in DASHBOARD_INPUTS:
-            cols = [c.split(" ", 1)[0] for c in SCHEMAS[name].split(", ")]
-            keep_batch(batch.where(F.col("_table") == name).select(*cols), bronze[name], batch_id, block)
-        touched = batch.select("workbook_id").distinct()
+        keep_batch(batch, bronze, batch_id, block, (TABLE_COL,))
+        schema = StructType([*batch.schema.fields, StructField(BUCKET_COL, LongType()), StructField("batch_id", IntegerType())])
+        kept = session.read.schema(schema).parquet(bronze)
+        touched = kept.where(F.col("batch_id") == batch_id).select("workbook_id").distinct()
         blocks = block_range(touched, block)
         if blocks:
-            landed = [read_blocks(session, bronze[n], SCHEMAS[n], blocks, batch_id) for n in DASHBOARD_INPUTS]
-            model = ForecastModel(*landed, settings).for_workbooks(touched)
+            rows = in_blocks(kept, blocks).where(F.col("batch_id") <= batch_id)
+            inputs = [rows.where(F.col(TABLE_COL) == n).select(*landed[n].columns) for n in DASHBOARD_INPUTS]
+            model = ForecastModel(*inputs, settings).for_workbooks(touched)
+            model = model.with_tables(sheet_rows=first_copies(model.indicator_sheet))
             upsert_rows(
                 session, model.steel_dashboard, root, "marts", "steel_dashboard", ["workbook_id"],
                 f"{checkpoint}/staging/{batch_id}", replaced=touched, block=block,
             )
-        batch.unpersist()
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply)
     return _start(writer, trigger_once)
